@@ -27,6 +27,7 @@ from orderlens.schema import (
     DOUBLE_COLUMNS,
     EXPORT_TO_CANONICAL,
     INT_COLUMNS,
+    NUMERIC_COLUMNS,
     TEXT_COLUMNS,
 )
 

@@ -18,6 +18,7 @@ from orderlens.functions.derived import (
     shipping_efficiency,
 )
 from orderlens.functions.parsing import parse_order_time
+from orderlens.operators.cleaning import CLEAN_ORDERS_SQL
 
 
 def restore_order_time(df: DataFrame, column: str = "order_date") -> DataFrame:
@@ -61,3 +62,8 @@ SELECT *,
   CASE WHEN benefit_per_order < 0 THEN 1 ELSE 0 END AS is_loss_order
 FROM ({clean})
 """
+
+
+def over_features(template: str) -> str:
+    """Fill the ``{features}`` slot of a reference SQL template with the feature rows of the export."""
+    return template.replace("{features}", FEATURES_FROM_CLEAN_SQL.replace("{clean}", CLEAN_ORDERS_SQL))

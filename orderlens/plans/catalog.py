@@ -10,9 +10,11 @@ layers write them under the session's shared work folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlens.operators import reports
+from orderlens.operators import cleaning, dashboard, reports, requests
 from orderlens.operators.cleaning import clean_orders
+from orderlens.functions.parsing import parse_order_time
 from orderlens.operators.features import order_features
 from orderlens.sources.export import read_order_export
 
@@ -32,6 +34,47 @@ def feature_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return order_features(clean_rows(spark, source_dir))
 
 
+# --- clean stage, step by step ----------------------------------------------
+
+ROW_IDS = ["order_item_id", "exported_at"]
+
+
+def conform_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.conform_columns(export_rows(spark, source_dir))
+
+
+def trim_text_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = export_rows(spark, source_dir).select(*ROW_IDS, *cleaning.TEXT_COLUMNS)
+    return cleaning.trim_text_columns(raw)
+
+
+def cast_numeric_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    conformed = cleaning.conform_columns(export_rows(spark, source_dir), keep=ROW_IDS)
+    return cleaning.cast_numeric_columns(conformed.select(*ROW_IDS, *cleaning.NUMERIC_COLUMNS))
+
+
+def parse_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = export_rows(spark, source_dir)
+    return raw.select(
+        *ROW_IDS,
+        F.col("order_date_dateorders").alias("order_date_text"),
+        parse_order_time("order_date_dateorders").alias("order_date"),
+    )
+
+
+def drop_duplicate_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    lines = cleaning.normalise_lines(export_rows(spark, source_dir))
+    return cleaning.drop_duplicate_lines(lines)
+
+
+def drop_incomplete_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    lines = cleaning.normalise_lines(export_rows(spark, source_dir))
+    return cleaning.drop_incomplete_lines(lines)
+
+
+# --- reports -----------------------------------------------------------------
+
+
 def orders_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.orders_by_country(feature_rows(spark, source_dir))
 
@@ -46,3 +89,91 @@ def delivery_by_mode(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.monthly_sales(feature_rows(spark, source_dir))
+
+
+# --- dashboard, default page (no filter) ------------------------------------
+
+# The example selection used by ``select_orders``: two destination countries
+# (the second in composed Unicode form) in two order years.
+EXAMPLE_COUNTRIES = ["Valdoria", "M\u00e9ridia"]
+EXAMPLE_YEARS = [2016, 2017]
+
+
+def select_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.select_orders(feature_rows(spark, source_dir), EXAMPLE_COUNTRIES, [], EXAMPLE_YEARS)
+
+
+def kpi_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.kpi_totals(feature_rows(spark, source_dir))
+
+
+def country_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.country_count(feature_rows(spark, source_dir))
+
+
+def top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.top_categories(feature_rows(spark, source_dir))
+
+
+def delivery_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.delivery_status_mix(feature_rows(spark, source_dir))
+
+
+def country_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.country_performance(feature_rows(spark, source_dir))
+
+
+def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.monthly_trend(feature_rows(spark, source_dir))
+
+
+def risk_by_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.risk_by_mode(feature_rows(spark, source_dir))
+
+
+def top_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.top_order_lines(feature_rows(spark, source_dir))
+
+
+def dashboard_filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.filter_options(feature_rows(spark, source_dir))
+
+
+# --- dashboard, every stored request at once --------------------------------
+
+
+def dashboard_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dashboard's stored filter selections."""
+    return spark.read.parquet(f"{source_dir.rstrip('/')}/dashboard_requests.parquet")
+
+
+def _per_request(spark: SparkSession, source_dir: str, panel) -> DataFrame:
+    return panel(feature_rows(spark, source_dir), dashboard_requests(spark, source_dir))
+
+
+def dashboard_kpis_per_request(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _per_request(spark, source_dir, requests.kpis_per_request)
+
+
+def top_categories_per_request(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _per_request(spark, source_dir, requests.top_categories_per_request)
+
+
+def delivery_status_mix_per_request(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _per_request(spark, source_dir, requests.delivery_status_mix_per_request)
+
+
+def country_performance_per_request(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _per_request(spark, source_dir, requests.country_performance_per_request)
+
+
+def monthly_trend_per_request(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _per_request(spark, source_dir, requests.monthly_trend_per_request)
+
+
+def risk_by_mode_per_request(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _per_request(spark, source_dir, requests.risk_by_mode_per_request)
+
+
+def top_order_lines_per_request(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _per_request(spark, source_dir, requests.top_order_lines_per_request)
