@@ -12,16 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import cleaning, dashboard, reports, requests
+from orderlens.operators import cleaning, dashboard, model, quality, reports, requests
 from orderlens.operators.cleaning import clean_orders
 from orderlens.functions.parsing import parse_order_time
 from orderlens.operators.features import order_features
-from orderlens.sources.export import read_order_export
+from orderlens.plans import jobs
+from orderlens.schema import struct
+from orderlens.sources import storage
+from orderlens.sources.export import read_order_export as read_export
 
 
 def export_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw export as delivered, with its declared column types."""
-    return read_order_export(spark, f"{source_dir.rstrip('/')}/order_export.parquet")
+    return read_export(spark, f"{source_dir.rstrip('/')}/order_export.parquet")
 
 
 def clean_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -177,3 +180,141 @@ def risk_by_mode_per_request(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_order_lines_per_request(spark: SparkSession, source_dir: str) -> DataFrame:
     return _per_request(spark, source_dir, requests.top_order_lines_per_request)
+
+
+# --- audits and profiles ------------------------------------------------------
+
+
+def profile_raw_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    profile = quality.dataset_profile(export_rows(spark, source_dir))
+    profile.preview.show(5, truncate=40, vertical=True)
+    return profile.summary
+
+
+def duplicate_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_audit(cleaning.normalise_lines(export_rows(spark, source_dir)))
+
+
+def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    distinct = cleaning.drop_duplicate_lines(cleaning.normalise_lines(export_rows(spark, source_dir)))
+    return quality.null_profile(distinct)
+
+
+def clean_audit_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.clean_audit_counts(cleaning.normalise_lines(export_rows(spark, source_dir)))
+
+
+def malformed_value_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine rows, stored as their own dataset and read back from it."""
+    report = quality.malformed_values(export_rows(spark, source_dir))
+    location = storage.work_location(spark, "quarantine")
+    storage.write_dataset(report, location)
+    return storage.read_dataset(spark, location, report.schema)
+
+
+# --- stored layers ------------------------------------------------------------
+
+
+def read_order_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    return export_rows(spark, source_dir)
+
+
+def _stored_clean(spark: SparkSession, source_dir: str) -> str:
+    location = storage.work_location(spark, "orders_clean")
+    jobs.clean_orders_job(spark, f"{source_dir.rstrip('/')}/order_export.parquet", location)
+    return location
+
+
+def _stored_features(spark: SparkSession, source_dir: str, partition_by_year: bool = False) -> str:
+    location = storage.work_location(spark, "features")
+    jobs.feature_orders_job(spark, _stored_clean(spark, source_dir), location, partition_by_year=partition_by_year)
+    return location
+
+
+def clean_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the clean job and return the stored clean layer."""
+    return jobs.read_clean_layer(spark, _stored_clean(spark, source_dir))
+
+
+def read_stored_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.read_clean_layer(spark, _stored_clean(spark, source_dir))
+
+
+def feature_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the clean and feature jobs and return the stored feature layer."""
+    return jobs.read_feature_layer(spark, _stored_features(spark, source_dir))
+
+
+def write_capped_dataset(spark: SparkSession, source_dir: str, rows_per_file: int = storage.DEFAULT_ROWS_PER_FILE) -> DataFrame:
+    location = storage.work_location(spark, "features_capped")
+    written = storage.write_dataset(feature_rows(spark, source_dir), location, rows_per_file=rows_per_file)
+    per_file = storage.rows_per_file(spark, f"{location}/{written.version}")
+    return per_file.agg(F.coalesce(F.max("rows"), F.lit(0)).cast("bigint").alias("max_rows_per_file")).select(
+        F.lit(written.rows_written).cast("bigint").alias("rows_written"), "max_rows_per_file"
+    )
+
+
+def features_partitioned_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    location = _stored_features(spark, source_dir, partition_by_year=True)
+    stored = jobs.read_feature_layer(spark, location)
+    return stored.groupBy("order_year").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+
+
+def profile_feature_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    profile = quality.dataset_profile(jobs.read_feature_layer(spark, _stored_features(spark, source_dir)))
+    profile.preview.show(5, truncate=40, vertical=True)
+    return profile.summary
+
+
+def publish_analytics_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.publish_analytics_reports(spark, _stored_features(spark, source_dir), storage.work_location(spark, "analytics"))
+
+
+# --- late-delivery model ------------------------------------------------------
+
+
+def training_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    return model.training_table(feature_rows(spark, source_dir))
+
+
+def train_test_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    return model.assign_split(model.training_table(feature_rows(spark, source_dir)))
+
+
+def category_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    return model.category_index(model.training_table(feature_rows(spark, source_dir)))
+
+
+def assemble_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    return model.assemble_features(model.training_table(feature_rows(spark, source_dir)))
+
+
+def _training(spark: SparkSession, source_dir: str) -> jobs.TrainingResult:
+    root = storage.work_location(spark, "model")
+    return jobs.late_delivery_training_job(
+        spark, _stored_features(spark, source_dir), f"{root}/late_delivery_model", f"{root}/predictions"
+    )
+
+
+def late_delivery_training_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train, evaluate and store; returns the stored metrics row."""
+    result = _training(spark, source_dir)
+    return storage.read_dataset(spark, result.metrics_location, result.metrics.schema)
+
+
+def late_delivery_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train, evaluate and store; returns the stored test predictions."""
+    result = _training(spark, source_dir)
+    return storage.read_dataset(spark, result.predictions_location, PREDICTIONS_SCHEMA)
+
+
+PREDICTIONS_SCHEMA = struct(
+    [("category_name", "string"), ("order_country", "string"), ("shipping_mode", "string"),
+     ("late_delivery_risk", "int"), ("prediction", "int")]
+)
+
+
+def train_late_delivery_by_spec(spark: SparkSession, source_dir: str) -> DataFrame:
+    runs = spark.read.parquet(f"{source_dir.rstrip('/')}/model_runs.parquet")
+    features = jobs.read_feature_layer(spark, _stored_features(spark, source_dir))
+    return jobs.train_by_spec(spark, features, runs, storage.work_location(spark, "model_runs"))

@@ -21,7 +21,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -115,18 +115,17 @@ def write_dataset(
 ) -> WriteResult:
     """Store ``df`` as the new current copy at ``location``; files hold at most ``rows_per_file`` rows.
 
-    The row count is observed while writing, so no second pass is needed.  An
-    empty input still produces a complete, readable copy.
+    The rows written are counted from the committed copy itself; for Parquet
+    that reads only file footers.  An empty input still produces a complete,
+    readable copy.
     """
     version = _version_name(tag)
     target = f"{location.rstrip('/')}/{version}"
-    observation = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.format(fmt).option("maxRecordsPerFile", rows_per_file)
+    writer = df.write.format(fmt).option("maxRecordsPerFile", rows_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(target)
-    rows = observation.get.get("rows", 0) if observation.get else 0
+    rows = df.sparkSession.read.schema(df.schema).format(fmt).load(target).count()
     return WriteResult(location=location, version=version, rows_written=int(rows))
 
 
