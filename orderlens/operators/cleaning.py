@@ -174,6 +174,9 @@ FROM ({DISTINCT_LINES_SQL}) WHERE {_CRITICAL_SQL}
 CONFORMED_COLUMNS_SQL = "SELECT " + ", ".join(
     f"{src} AS {dst}" for src, dst in EXPORT_TO_CANONICAL.items()
 ) + " FROM order_export"
+CONFORMED_COLUMNS_EMPTY_AS_NULL_SQL = "SELECT " + ", ".join(
+    f"nullif({src}, '') AS {dst}" for src, dst in EXPORT_TO_CANONICAL.items()
+) + " FROM order_export"
 TRIMMED_TEXT_SQL = "SELECT order_item_id, exported_at, " + ", ".join(
     f"trim({c}, ' ') AS {c}" for c in TEXT_COLUMNS
 ) + " FROM order_export"

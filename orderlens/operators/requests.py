@@ -5,8 +5,9 @@ order_year); an empty list is a wildcard.  Instead of filtering the feature
 rows once per request, or pairing every request with every row, the work runs
 in three distributed steps:
 
-1. **Cells.**  Feature rows are pre-aggregated per (country, category, year)
-   plus the panel's own keys.  Partial aggregation happens map-side, so the
+1. **Cells.**  Feature rows are pre-aggregated once per (country, category,
+   year) and the panel keys (month, delivery status, shipping mode) into
+   partial sums and counts.  Partial aggregation happens map-side, so the
    shuffle carries one row per cell and task; the cell count is bounded by the
    dimension values, not by the number of order lines, and a hot country only
    makes its cells larger numbers.
@@ -25,12 +26,14 @@ and falls back to a sort-merge join otherwise.
 from __future__ import annotations
 
 import itertools
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.rounding import duckdb_half_up, half_up
 from orderlens.operators.dashboard import TOP_LINE_COLUMNS, top_line_order
+from orderlens.sources.storage import shared_dir
 
 SELECTION_KEYS = ["order_country", "category_name", "order_year"]
 _LISTS = {"order_country": "countries", "category_name": "categories", "order_year": "years"}
@@ -79,18 +82,15 @@ def request_membership(rows: DataFrame, requests: DataFrame) -> DataFrame:
     return shaped.join(patterns, cond, "inner").select("want.request_id", *[F.col(f"cell.{k}") for k in SELECTION_KEYS])
 
 
-def _attach(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """Rows keyed by the selection keys, paired with every request that selects their cell."""
-    members = request_membership(rows, requests).select(
-        "request_id", *[F.col(k).alias(f"_sel_{k}") for k in SELECTION_KEYS]
-    )
+def _attach(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows keyed by the selection keys, paired with every request whose membership lists their cell."""
+    renamed = members.select("request_id", *[F.col(k).alias(f"_sel_{k}") for k in SELECTION_KEYS])
     cond = [F.col(k).eqNullSafe(F.col(f"_sel_{k}")) for k in SELECTION_KEYS]
-    return rows.join(members, cond, "inner").select("request_id", *rows.columns)
+    return rows.join(renamed, cond, "inner").select("request_id", *rows.columns)
 
 
-def _selected_cells(features: DataFrame, requests: DataFrame, panel_keys: list[str], partials: list[Column]) -> DataFrame:
-    """Panel partial aggregates per cell, attached to every request that selects the cell."""
-    return _attach(features.groupBy(*SELECTION_KEYS, *panel_keys).agg(*partials), requests)
+# Finest cell grain any panel needs: the selection keys plus the panel keys.
+CELL_KEYS = SELECTION_KEYS + ["order_month", "delivery_status", "shipping_mode"]
 
 
 def _partials() -> list[Column]:
@@ -106,19 +106,63 @@ def _partials() -> list[Column]:
     ]
 
 
+_PARTIAL_NAMES = ["n", "sales_sum", "late_sum", "late_n", "delay_sum", "delay_n", "margin_sum", "margin_n"]
+
+
+def selection_cells(features: DataFrame) -> DataFrame:
+    """Partial sums and counts per finest cell; every per-request panel rolls up from these.
+
+    One aggregation with map-side combining; the result is bounded by the
+    number of dimension-value combinations, not by the number of lines.
+    """
+    return features.groupBy(*CELL_KEYS).agg(*_partials())
+
+
+@dataclass(frozen=True)
+class PreparedRequests:
+    """Shared inputs of the per-request panels: cells, request membership and top-line candidates."""
+
+    cells: DataFrame
+    members: DataFrame
+    candidates: DataFrame
+
+
+def prepare(features: DataFrame, requests: DataFrame, k_lines: int = 25, checkpoint: bool = False) -> PreparedRequests:
+    """Build the shared inputs once; with ``checkpoint`` they are materialised in the checkpoint folder.
+
+    Membership is computed from the cells, and it also serves the candidates,
+    whose cells are a subset of them.
+    """
+    cells = selection_cells(features)
+    candidates = top_line_candidates(features, k_lines)
+    if checkpoint:
+        shared_dir(features.sparkSession)
+        cells, candidates = cells.checkpoint(), candidates.checkpoint()
+    members = request_membership(cells, requests)
+    if checkpoint:
+        members = members.checkpoint()
+    return PreparedRequests(cells=cells, members=members, candidates=candidates)
+
+
+def _selected(prepared: PreparedRequests, panel_keys: list[str]) -> DataFrame:
+    """Cells rolled up to the selection keys plus ``panel_keys``, attached to every request that selects them."""
+    rolled = prepared.cells.groupBy(*SELECTION_KEYS, *panel_keys).agg(*[F.sum(c).alias(c) for c in _PARTIAL_NAMES])
+    return _attach(rolled, prepared.members)
+
+
 def _mean(total: str, n: str) -> Column:
     return F.when(F.sum(n) > 0, F.sum(total).cast("double") / F.sum(n))
 
 
-def _per_request(features: DataFrame, requests: DataFrame, panel_keys: list[str], selection_keys: list[str] = ()):
+def _per_request(features, requests, panel_keys, selection_keys=(), prepared=None):
     """Selected cells grouped per request, by the panel's own keys and any selection keys it reports."""
-    cells = _selected_cells(features, requests, panel_keys, _partials())
-    return cells.groupBy("request_id", *selection_keys, *panel_keys)
+    prepared = prepared or prepare(features, requests)
+    return _selected(prepared, panel_keys).groupBy("request_id", *selection_keys, *panel_keys)
 
 
-def kpis_per_request(features: DataFrame, requests: DataFrame) -> DataFrame:
+def kpis_per_request(features: DataFrame, requests: DataFrame, prepared: PreparedRequests | None = None) -> DataFrame:
     """Headline figures and distinct country count per request; an empty selection gives zeros."""
-    figures = _per_request(features, requests, []).agg(
+    figures = _per_request(features, requests, [], prepared=prepared).agg(
         F.sum("n").alias("total_orders"),
         half_up(F.sum("sales_sum"), 2).alias("total_sales"),
         half_up(_mean("late_sum", "late_n"), 4).alias("late_delivery_rate"),
@@ -147,9 +191,9 @@ def _top_per_request(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
     return df.withColumn("_rank", rank).filter(F.col("_rank") <= k).drop("_rank")
 
 
-def top_categories_per_request(features: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
+def top_categories_per_request(features: DataFrame, requests: DataFrame, k: int = 10, prepared: PreparedRequests | None = None) -> DataFrame:
     """Each request's k categories with the highest rounded sales; ties by name."""
-    sales = _per_request(features, requests, [], ["category_name"]).agg(
+    sales = _per_request(features, requests, [], ["category_name"], prepared=prepared).agg(
         half_up(F.sum("sales_sum"), 2).alias("sales")
     )
     return _top_per_request(sales, k, [F.desc("sales"), F.asc_nulls_first("category_name")]).select(
@@ -157,14 +201,14 @@ def top_categories_per_request(features: DataFrame, requests: DataFrame, k: int
     )
 
 
-def delivery_status_mix_per_request(features: DataFrame, requests: DataFrame) -> DataFrame:
+def delivery_status_mix_per_request(features: DataFrame, requests: DataFrame, prepared: PreparedRequests | None = None) -> DataFrame:
     """Selected lines per delivery status for each request."""
-    return _per_request(features, requests, ["delivery_status"]).agg(F.sum("n").cast("bigint").alias("orders"))
+    return _per_request(features, requests, ["delivery_status"], prepared=prepared).agg(F.sum("n").cast("bigint").alias("orders"))
 
 
-def country_performance_per_request(features: DataFrame, requests: DataFrame, k: int = 12) -> DataFrame:
+def country_performance_per_request(features: DataFrame, requests: DataFrame, k: int = 12, prepared: PreparedRequests | None = None) -> DataFrame:
     """Each request's k countries with the most selected lines, with sales and late rate."""
-    perf = _per_request(features, requests, [], ["order_country"]).agg(
+    perf = _per_request(features, requests, [], ["order_country"], prepared=prepared).agg(
         F.sum("n").cast("bigint").alias("orders"),
         half_up(F.sum("sales_sum"), 2).alias("sales"),
         half_up(_mean("late_sum", "late_n"), 4).alias("late_delivery_rate"),
@@ -172,37 +216,44 @@ def country_performance_per_request(features: DataFrame, requests: DataFrame, k:
     return _top_per_request(perf, k, [F.desc("orders"), F.asc_nulls_first("order_country")])
 
 
-def monthly_trend_per_request(features: DataFrame, requests: DataFrame) -> DataFrame:
+def monthly_trend_per_request(features: DataFrame, requests: DataFrame, prepared: PreparedRequests | None = None) -> DataFrame:
     """Selected lines and sales per order month for each request."""
-    return _per_request(features, requests, ["order_month"], ["order_year"]).agg(
+    return _per_request(features, requests, ["order_month"], ["order_year"], prepared=prepared).agg(
         F.sum("n").cast("bigint").alias("orders"), half_up(F.sum("sales_sum"), 2).alias("sales")
     ).select("request_id", "order_year", "order_month", "orders", "sales")
 
 
-def risk_by_mode_per_request(features: DataFrame, requests: DataFrame) -> DataFrame:
+def risk_by_mode_per_request(features: DataFrame, requests: DataFrame, prepared: PreparedRequests | None = None) -> DataFrame:
     """Late rate and mean delay per shipping mode for each request."""
-    return _per_request(features, requests, ["shipping_mode"]).agg(
+    return _per_request(features, requests, ["shipping_mode"], prepared=prepared).agg(
         F.sum("n").cast("bigint").alias("orders"),
         half_up(_mean("late_sum", "late_n"), 4).alias("late_delivery_rate"),
         half_up(_mean("delay_sum", "delay_n"), 2).alias("avg_delay"),
     )
 
 
-def top_order_lines_per_request(features: DataFrame, requests: DataFrame, k: int = 25) -> DataFrame:
-    """Each request's k highest-sales lines, unrounded, with the fixed tie order.
-
-    Only a cell's own k best lines can be among a request's k best, so each
-    cell is cut to k candidates first; ``row_number() <= k`` over the cell
-    lets Spark apply a partial per-task limit before the shuffle.
-    """
+def top_line_candidates(features: DataFrame, k: int = 25) -> DataFrame:
+    """Each (country, category, year) cell's own k best lines: the only lines any request's top k can hold."""
     in_cell = Window.partitionBy(*SELECTION_KEYS).orderBy(*top_line_order())
-    candidates = (
+    return (
         features.select(*dict.fromkeys(SELECTION_KEYS + TOP_LINE_COLUMNS))
         .withColumn("_cell_rank", F.row_number().over(in_cell))
         .filter(F.col("_cell_rank") <= k)
         .drop("_cell_rank")
     )
-    joined = _attach(candidates, requests)
+
+
+def top_order_lines_per_request(
+    features: DataFrame, requests: DataFrame, k: int = 25, prepared: PreparedRequests | None = None
+) -> DataFrame:
+    """Each request's k highest-sales lines, unrounded, with the fixed tie order.
+
+    Only a cell's own k best lines can be among a request's k best, so each
+    cell is cut to k candidates first; ``row_number() <= k`` over the cell
+    lets Spark apply a partial per-task limit before the shuffle.
+    """
+    prepared = prepared or prepare(features, requests, k)
+    joined = _attach(prepared.candidates, prepared.members)
     return _top_per_request(joined, k, top_line_order()).select("request_id", *TOP_LINE_COLUMNS)
 
 
@@ -274,3 +325,54 @@ SELECT request_id, order_date, category_name, order_country, shipping_mode, deli
       profit_margin ASC NULLS FIRST) AS rk
   FROM s) WHERE rk <= 25
 """
+
+
+def panel_order(panel: str) -> list[Column]:
+    """Sort order of a panel's rows within a request, as shown on the page."""
+    orders = {
+        "kpi_totals": lambda: [F.col("request_id")],
+        "top_categories": lambda: [F.desc("sales"), F.asc_nulls_first("category_name")],
+        "delivery_status_mix": lambda: [F.desc("orders"), F.asc_nulls_first("delivery_status")],
+        "country_performance": lambda: [F.desc("orders"), F.asc_nulls_first("order_country")],
+        "monthly_trend": lambda: [F.asc_nulls_first("order_year"), F.asc_nulls_first("order_month")],
+        "risk_by_mode": lambda: [F.desc("late_delivery_rate"), F.asc_nulls_first("shipping_mode")],
+        "top_order_lines": top_line_order,
+    }
+    return orders[panel]()
+
+
+def snapshot_per_request(features: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every panel of every request in long form: (request_id, panel, position, row as JSON).
+
+    The headline figures and the country count share one row (panel
+    ``kpi_totals``); each other panel keeps its own rows in display order.
+    The shared cells and top-line candidates are computed once and
+    checkpointed to the session's checkpoint folder, so the feature rows are
+    scanned twice in all rather than once per panel.
+    """
+    prepared = prepare(features, requests, checkpoint=True)
+    panels = {
+        "kpi_totals": kpis_per_request(features, requests, prepared=prepared),
+        "top_categories": top_categories_per_request(features, requests, prepared=prepared),
+        "delivery_status_mix": delivery_status_mix_per_request(features, requests, prepared=prepared),
+        "country_performance": country_performance_per_request(features, requests, prepared=prepared),
+        "monthly_trend": monthly_trend_per_request(features, requests, prepared=prepared),
+        "risk_by_mode": risk_by_mode_per_request(features, requests, prepared=prepared),
+        "top_order_lines": top_order_lines_per_request(features, requests, prepared=prepared),
+    }
+    parts = []
+    for name, table in panels.items():
+        values = [c for c in table.columns if c != "request_id"]
+        position = F.row_number().over(Window.partitionBy("request_id").orderBy(*panel_order(name)))
+        parts.append(
+            table.select(
+                "request_id",
+                F.lit(name).alias("panel"),
+                position.cast("int").alias("position"),
+                F.to_json(F.struct(*values)).alias("row"),
+            )
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

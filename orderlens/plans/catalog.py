@@ -16,7 +16,7 @@ from orderlens.operators import cleaning, dashboard, model, quality, reports, re
 from orderlens.operators.cleaning import clean_orders
 from orderlens.functions.parsing import parse_order_time
 from orderlens.operators.features import order_features
-from orderlens.plans import jobs
+from orderlens.plans import incremental, jobs, refresh
 from orderlens.schema import struct
 from orderlens.sources import storage
 from orderlens.sources.export import read_order_export as read_export
@@ -318,3 +318,27 @@ def train_late_delivery_by_spec(spark: SparkSession, source_dir: str) -> DataFra
     runs = spark.read.parquet(f"{source_dir.rstrip('/')}/model_runs.parquet")
     features = jobs.read_feature_layer(spark, _stored_features(spark, source_dir))
     return jobs.train_by_spec(spark, features, runs, storage.work_location(spark, "model_runs"))
+
+
+def dashboard_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All eight panels for every stored request, in long form."""
+    return _per_request(spark, source_dir, requests.snapshot_per_request)
+
+
+# --- restartable and incremental runs ---------------------------------------
+
+
+def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = storage.work_location(spark, "nightly")
+    return refresh.nightly_refresh(spark, f"{source_dir.rstrip('/')}/order_export.parquet", root, tag="nightly")
+
+
+# Export days merged per commit when replaying the whole export history; a
+# daily production run merges one day per commit.
+REPLAY_DAYS_PER_COMMIT = 91
+
+
+def incremental_clean_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    table = storage.work_location(spark, "incremental_clean")
+    incremental.merge_export_by_day(spark, export_rows(spark, source_dir), table, days_per_commit=REPLAY_DAYS_PER_COMMIT)
+    return incremental.read_merged_table(spark, table)
