@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from orderlens.operators import cleaning, dashboard, model, quality, reports, requests
 from orderlens.operators.cleaning import clean_orders
 from orderlens.functions.parsing import parse_order_time
-from orderlens.operators.features import order_features
 from orderlens.plans import incremental, jobs, refresh
 from orderlens.schema import struct
 from orderlens.sources import storage
@@ -33,8 +32,25 @@ def clean_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feature_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Feature rows computed from the export."""
-    return order_features(clean_rows(spark, source_dir))
+    """The stored feature layer of the export, built by the clean and feature jobs on first use.
+
+    Reports, dashboard panels and the model read features the way a
+    deployment does: from the stored layer, not by re-cleaning the export for
+    every query.  The layer is keyed by a fingerprint of the export's files,
+    so a changed export builds a new layer; it lives in the session's shared
+    work folder.
+    """
+    return jobs.read_feature_layer(spark, feature_layer(spark, source_dir))
+
+
+def feature_layer(spark: SparkSession, source_dir: str) -> str:
+    """Location of the stored feature layer for the export's current files, building it if absent."""
+    export = f"{source_dir.rstrip('/')}/order_export.parquet"
+    root = f"{storage.shared_dir(spark).rstrip('/')}/orderlens/feature_layers/{storage.fingerprint(spark, export)}"
+    if not storage.complete_copies(spark, f"{root}/features"):
+        jobs.clean_orders_job(spark, export, f"{root}/orders_clean")
+        jobs.feature_orders_job(spark, f"{root}/orders_clean", f"{root}/features")
+    return f"{root}/features"
 
 
 # --- clean stage, step by step ----------------------------------------------
@@ -255,19 +271,20 @@ def write_capped_dataset(spark: SparkSession, source_dir: str, rows_per_file: in
 
 
 def features_partitioned_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    location = _stored_features(spark, source_dir, partition_by_year=True)
+    location = storage.work_location(spark, "features_by_year")
+    storage.write_dataset(feature_rows(spark, source_dir), location, partition_by=["order_year"])
     stored = jobs.read_feature_layer(spark, location)
     return stored.groupBy("order_year").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 
 def profile_feature_layer(spark: SparkSession, source_dir: str) -> DataFrame:
-    profile = quality.dataset_profile(jobs.read_feature_layer(spark, _stored_features(spark, source_dir)))
+    profile = quality.dataset_profile(feature_rows(spark, source_dir))
     profile.preview.show(5, truncate=40, vertical=True)
     return profile.summary
 
 
 def publish_analytics_reports(spark: SparkSession, source_dir: str) -> DataFrame:
-    return jobs.publish_analytics_reports(spark, _stored_features(spark, source_dir), storage.work_location(spark, "analytics"))
+    return jobs.publish_analytics_reports(spark, feature_layer(spark, source_dir), storage.work_location(spark, "analytics"))
 
 
 # --- late-delivery model ------------------------------------------------------
@@ -292,7 +309,7 @@ def assemble_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def _training(spark: SparkSession, source_dir: str) -> jobs.TrainingResult:
     root = storage.work_location(spark, "model")
     return jobs.late_delivery_training_job(
-        spark, _stored_features(spark, source_dir), f"{root}/late_delivery_model", f"{root}/predictions"
+        spark, feature_layer(spark, source_dir), f"{root}/late_delivery_model", f"{root}/predictions"
     )
 
 
@@ -316,7 +333,7 @@ PREDICTIONS_SCHEMA = struct(
 
 def train_late_delivery_by_spec(spark: SparkSession, source_dir: str) -> DataFrame:
     runs = spark.read.parquet(f"{source_dir.rstrip('/')}/model_runs.parquet")
-    features = jobs.read_feature_layer(spark, _stored_features(spark, source_dir))
+    features = feature_rows(spark, source_dir)
     return jobs.train_by_spec(spark, features, runs, storage.work_location(spark, "model_runs"))
 
 

@@ -1,8 +1,8 @@
 """Merge the export into the stored clean layer one export day at a time.
 
 The stored table is an append log (``orderlens.sources.storage``): every merge
-commits one folder, tagged with the last export day it covers, and the table
-is the union of all committed folders.  A merge normalises and filters the new
+commits one batch folder, tagged with the last export day it covers, and the
+table is the union of all committed batches.  A merge normalises and filters the new
 rows exactly as the clean job does, removes lines already in the table with a
 null-safe anti-join on the 18 canonical columns, and commits the rest.  So:
 
@@ -12,6 +12,11 @@ null-safe anti-join on the 18 canonical columns, and commits the rest.  So:
   every line), so a rerun after a stop is harmless;
 * a restart resumes at the first day after the newest committed tag.
 
+Each commit is partitioned by order year and month.  A re-sent line keeps its
+order date, so a batch can only repeat lines of the months it touches; the
+anti-join reads just those partitions of the stored table (the month list is
+bounded by the calendar), so a daily merge does not rescan years of history.
+
 Consecutive days may be merged in one commit (``days_per_commit``) when
 catching up; the result is the same as merging them one by one.
 """
@@ -21,11 +26,12 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.cleaning import add_clean_columns, drop_duplicate_lines, drop_incomplete_lines, normalise_lines
-from orderlens.schema import CANONICAL_COLUMNS, CLEAN_SCHEMA
+from orderlens.schema import CANONICAL_COLUMNS, CLEAN_SCHEMA, struct
 from orderlens.sources import storage
 
 log = logging.getLogger("orderlens.incremental")
@@ -40,14 +46,24 @@ class MergeResult:
     rows_added: int
 
 
+MONTH_COLUMNS = ["order_year", "order_month"]
+MERGED_SCHEMA = struct(
+    [(f.name, f.dataType.simpleString()) for f in CLEAN_SCHEMA.fields] + [("order_year", "int"), ("order_month", "int")]
+)
+
+
+def _stored(spark: SparkSession, table: str) -> DataFrame:
+    return storage.read_append_log(spark, table, MERGED_SCHEMA)
+
+
 def read_merged_table(spark: SparkSession, table: str) -> DataFrame:
-    """The clean table built so far: every committed merge."""
-    return storage.read_append_log(spark, table, CLEAN_SCHEMA)
+    """The clean table built so far: every committed merge, with the 21 clean columns."""
+    return _stored(spark, table).select(*CLEAN_SCHEMA.fieldNames())
 
 
 def merged_through(spark: SparkSession, table: str) -> str | None:
     """The last export day already merged, or None for an empty table."""
-    tags = [storage.version_tag(v) for v in storage.complete_copies(spark, table)]
+    tags = [storage.version_tag(v) for v in storage.committed_batches(spark, table)]
     days = [t.split("_", 1)[1] for t in tags if t.startswith(_DAY_TAG + "_")]
     return max(days) if days else None
 
@@ -55,10 +71,21 @@ def merged_through(spark: SparkSession, table: str) -> str | None:
 def merge_rows(spark: SparkSession, raw: DataFrame, table: str, last_day: str) -> int:
     """Merge raw export rows into the table as one commit; returns the rows added."""
     new_lines = drop_incomplete_lines(drop_duplicate_lines(normalise_lines(raw), CANONICAL_COLUMNS))
-    existing = read_merged_table(spark, table).select(*[F.col(c).alias(f"_old_{c}") for c in CANONICAL_COLUMNS])
-    present = [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in CANONICAL_COLUMNS]
-    fresh = new_lines.join(existing, present, "left_anti")
-    written = storage.write_dataset(add_clean_columns(fresh), table, tag=f"{_DAY_TAG}_{last_day}")
+    new_lines = new_lines.withColumns({"order_year": F.year("order_date"), "order_month": F.month("order_date")})
+    # The batch's distinct lines feed both the month list and the anti-join.
+    new_lines = new_lines.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        month_key = F.col("order_year") * 100 + F.col("order_month")
+        months = [r["m"] for r in new_lines.select(month_key.alias("m")).distinct().collect()]
+        existing = _stored(spark, table).filter(month_key.isin(months))
+        existing = existing.select(*[F.col(c).alias(f"_old_{c}") for c in CANONICAL_COLUMNS])
+        present = [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in CANONICAL_COLUMNS]
+        fresh = add_clean_columns(new_lines.join(existing, present, "left_anti"))
+        written = storage.append_batch(
+            fresh.select(*MERGED_SCHEMA.fieldNames()), table, tag=f"{_DAY_TAG}_{last_day}", partition_by=MONTH_COLUMNS
+        )
+    finally:
+        new_lines.unpersist()
     return written.rows_written
 
 

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import model
 from orderlens.operators.cleaning import add_clean_columns, normalise_lines
-from orderlens.operators.features import order_features
+from orderlens.operators.features import order_features, over_features
 from orderlens.operators.quality import audit_measures, line_counts
-from orderlens.operators.reports import REPORTS
+from orderlens.operators.reports import REPORT_SQL, REPORTS
 from orderlens.schema import CANONICAL_COLUMNS, CLEAN_SCHEMA, CRITICAL_COLUMNS, FEATURE_SCHEMA
 from orderlens.sources import storage
 from orderlens.sources.export import read_order_export
@@ -182,4 +182,10 @@ def train_by_spec(spark: SparkSession, features: DataFrame, runs: DataFrame, met
     return spark.createDataFrame(rows, RUN_METRICS_SCHEMA)
 
 
+# Reference SQL (DuckDB): rows each published report holds.
+PUBLISHED_REPORTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS report_name, count(*) AS rows_written FROM ({over_features(sql)})"
+    for name, sql in REPORT_SQL.items()
+)
+
 RUN_METRICS_SCHEMA = "run_id bigint, train_rows bigint, test_rows bigint, accuracy double, area_under_roc double"

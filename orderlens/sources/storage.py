@@ -8,14 +8,16 @@ newest complete copy, so a rerun replaces the dataset atomically and a stop
 part-way through a write never exposes a partial one.  Nothing is removed:
 earlier copies stay until an operator prunes them.
 
-An *append log* uses the same folders, but readers take the union of every
-complete folder; the incremental clean job merges one batch per folder.
+An *append log* keeps one folder per committed batch, ``batch=<version>``,
+and readers take every complete batch; the incremental clean job merges one
+batch per commit.
 
 Listing uses Hadoop's FileSystem API, so any store Spark can write to works.
 """
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -23,7 +25,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 SUCCESS_MARKER = "_SUCCESS"
 DEFAULT_ROWS_PER_FILE = 50_000
@@ -96,6 +98,21 @@ def complete_copies(spark: SparkSession, location: str) -> list[str]:
     return sorted(names)
 
 
+def fingerprint(spark: SparkSession, location: str) -> str:
+    """A short digest of every file under ``location`` (path, size, modification time).
+
+    It changes whenever a file is added, removed or rewritten, so it can key a
+    layer derived from the files.
+    """
+    fs, path = _filesystem(spark, location)
+    files = fs.listFiles(path, True)
+    parts = []
+    while files.hasNext():
+        status = files.next()
+        parts.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:20]
+
+
 def _version_name(tag: str | None) -> str:
     return f"v-{time.time_ns():020d}-{tag or uuid.uuid4().hex[:8]}"
 
@@ -105,6 +122,16 @@ def version_tag(version: str) -> str:
     return version.split("-", 2)[2]
 
 
+def _partitioned(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Before a partitioned write, group rows by partition value so each value lands in few files.
+
+    The ``rebalance`` hint lets adaptive execution merge small groups and split
+    a value that holds too many rows, so a hot partition is written by several
+    tasks instead of one.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_dataset(
     df: DataFrame,
     location: str,
@@ -121,7 +148,7 @@ def write_dataset(
     """
     version = _version_name(tag)
     target = f"{location.rstrip('/')}/{version}"
-    writer = df.write.format(fmt).option("maxRecordsPerFile", rows_per_file)
+    writer = _partitioned(df, partition_by).write.format(fmt).option("maxRecordsPerFile", rows_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(target)
@@ -143,12 +170,56 @@ def read_dataset(spark: SparkSession, location: str, schema: StructType, fmt: st
     return spark.read.schema(schema).format(fmt).option("basePath", copy).load(copy).select(*schema.fieldNames())
 
 
+BATCH_COLUMN = "batch"
+
+
+def committed_batches(spark: SparkSession, location: str) -> list[str]:
+    """Versions of the complete batches of an append log, oldest first."""
+    fs, path = _filesystem(spark, location)
+    if not fs.exists(path):
+        return []
+    names = []
+    prefix = f"{BATCH_COLUMN}="
+    for status in fs.listStatus(path):
+        child = status.getPath()
+        name = child.getName()
+        if status.isDirectory() and name.startswith(prefix) and fs.exists(child.suffix("/" + SUCCESS_MARKER)):
+            names.append(name[len(prefix):])
+    return sorted(names)
+
+
+def append_batch(
+    df: DataFrame,
+    location: str,
+    tag: str | None = None,
+    partition_by: list[str] | None = None,
+    rows_per_file: int = DEFAULT_ROWS_PER_FILE,
+    fmt: str = "parquet",
+) -> WriteResult:
+    """Commit ``df`` as one more batch of the append log at ``location`` (folder ``batch=<version>``)."""
+    version = _version_name(tag)
+    target = f"{location.rstrip('/')}/{BATCH_COLUMN}={version}"
+    writer = _partitioned(df, partition_by).write.format(fmt).option("maxRecordsPerFile", rows_per_file)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(target)
+    rows = df.sparkSession.read.schema(df.schema).format(fmt).load(target).count()
+    return WriteResult(location=location, version=version, rows_written=int(rows))
+
+
 def read_append_log(spark: SparkSession, location: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Union of every complete write folder at ``location``; empty (with the schema) when none."""
-    folders = [f"{location.rstrip('/')}/{v}" for v in complete_copies(spark, location)]
-    if not folders:
+    """Union of every complete batch at ``location``, read as one table; empty (with the schema) when none.
+
+    The batch folder is a partition column, so batches left by a stopped write
+    are pruned by a partition filter, and filters on the other partition
+    columns prune as usual.
+    """
+    batches = committed_batches(spark, location)
+    if not batches:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).format(fmt).load(folders).select(*schema.fieldNames())
+    full = StructType(schema.fields + [StructField(BATCH_COLUMN, StringType(), True)])
+    table = spark.read.schema(full).format(fmt).option("basePath", location).load(location)
+    return table.filter(F.col(BATCH_COLUMN).isin(batches)).select(*schema.fieldNames())
 
 
 def rows_per_file(spark: SparkSession, copy: str, fmt: str = "parquet") -> DataFrame:

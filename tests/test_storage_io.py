@@ -94,3 +94,22 @@ def test_csv_missing_header_is_named(spark, scratch):
     export_rows(spark, [{}]).drop("payment_type", "exported_at").write.option("header", True).csv(path)
     with pytest.raises(ValueError, match="payment_type"):
         read_order_csv(spark, path)
+
+
+def test_append_log_ignores_uncommitted_batches_and_prunes_months(spark, scratch):
+    location = f"{scratch}/log"
+    first = spark.createDataFrame([(1, 2016, 1), (2, 2016, 2)], "v int, order_year int, order_month int")
+    storage.append_batch(first, location, tag="a", partition_by=["order_year", "order_month"])
+    # A batch folder without its commit marker is what a stopped merge leaves behind.
+    spark.createDataFrame([(9, 2016, 1)], "v int, order_year int, order_month int").write.partitionBy(
+        "order_year", "order_month"
+    ).parquet(f"{location}/batch=v-99999999999999999999-stopped")
+    import os as _os
+
+    _os.remove(f"{location}/batch=v-99999999999999999999-stopped/_SUCCESS")
+    schema = first.schema
+    assert sorted(r.v for r in storage.read_append_log(spark, location, schema).collect()) == [1, 2]
+    pruned = storage.read_append_log(spark, location, schema).filter("order_month = 2")
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "order_month" in plan
+    assert [r.v for r in pruned.collect()] == [2]
