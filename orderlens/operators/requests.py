@@ -252,8 +252,12 @@ def top_order_lines_per_request(
     cell is cut to k candidates first; ``row_number() <= k`` over the cell
     lets Spark apply a partial per-task limit before the shuffle.
     """
-    prepared = prepared or prepare(features, requests, k)
-    joined = _attach(prepared.candidates, prepared.members)
+    if prepared is None:
+        candidates = top_line_candidates(features, k)
+        members = request_membership(candidates, requests)
+    else:
+        candidates, members = prepared.candidates, prepared.members
+    joined = _attach(candidates, members)
     return _top_per_request(joined, k, top_line_order()).select("request_id", *TOP_LINE_COLUMNS)
 
 
@@ -369,7 +373,7 @@ def snapshot_per_request(features: DataFrame, requests: DataFrame) -> DataFrame:
                 "request_id",
                 F.lit(name).alias("panel"),
                 position.cast("int").alias("position"),
-                F.to_json(F.struct(*values)).alias("row"),
+                F.to_json(F.struct(*values), {"ignoreNullFields": "false"}).alias("row"),
             )
         )
     out = parts[0]

@@ -170,3 +170,31 @@ def test_feature_schema_declared(spark):
     feats = features_of(spark, [{}])
     assert [f.name for f in feats.schema] == FEATURE_SCHEMA.fieldNames()
     assert feats.first().order_date == datetime.datetime(2018, 7, 2, 1, 0)
+
+
+def test_snapshot_per_request_long_form(spark, data_dir):
+    import json
+
+    from orderlens.plans import catalog
+
+    feats = catalog.feature_rows(spark, f"{data_dir}/sf0.001")
+    reqs = catalog.dashboard_requests(spark, f"{data_dir}/sf0.001").orderBy("request_id").limit(6)
+    snap = requests.snapshot_per_request(feats, reqs).collect()
+    by_panel = {}
+    for r in snap:
+        by_panel.setdefault((r.request_id, r.panel), []).append((r.position, json.loads(r.row)))
+    for req in reqs.collect():
+        sliced = dashboard.select_orders(feats, req.countries, req.categories, req.years)
+        kpi = by_panel[(req.request_id, "kpi_totals")]
+        assert [p for p, _ in kpi] == [1]
+        assert kpi[0][1]["total_orders"] == sliced.count()
+        assert kpi[0][1]["country_count"] == dashboard.country_count(sliced).first()[0]
+        for panel in ("top_categories", "delivery_status_mix", "country_performance", "monthly_trend", "risk_by_mode", "top_order_lines"):
+            rows = sorted(by_panel.get((req.request_id, panel), []), key=lambda x: x[0])
+            assert [p for p, _ in rows] == list(range(1, len(rows) + 1))
+            expect = [r.asDict() for r in dashboard.PANELS[panel](sliced).collect()]
+            got = [row for _, row in rows]
+            if panel == "top_order_lines":
+                assert [g["sales_per_customer"] for g in got] == [e["sales_per_customer"] for e in expect]
+            else:
+                assert got == expect, panel
