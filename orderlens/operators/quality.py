@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.parsing import lenient_double, lenient_int, parse_order_time
+from orderlens.functions.rounding import duckdb_half_up
 from orderlens.operators import cleaning as c
 from orderlens.schema import CANONICAL_COLUMNS, CRITICAL_COLUMNS, DOUBLE_COLUMNS, EXPORT_TO_CANONICAL, INT_COLUMNS
 
@@ -131,6 +132,30 @@ def malformed_values(raw: DataFrame, ids: Iterable[str] = ("order_item_id", "exp
     return raw.select(*ids, F.explode(failing).alias("f")).select(*ids, "f.column_name", "f.raw_value")
 
 
+def export_lag_profile(raw: DataFrame, late_after_days: int = 20) -> DataFrame:
+    """Per order month: export rows, rows exported more than ``late_after_days`` days after the order, and the longest lag.
+
+    Every export row counts, re-sends included, because each one reaches the
+    streaming jobs; rows whose order time does not parse are left out.  The
+    longest lag says how long a month's figures can still change, which is why
+    the streaming reports never close a month.
+    """
+    rows = raw.select(parse_order_time("order_date_dateorders").alias("order_date"), "exported_at")
+    rows = rows.filter(F.col("order_date").isNotNull())
+    lag = F.datediff(F.to_date("exported_at"), F.to_date("order_date"))
+    late = lag > late_after_days
+    return (
+        rows.groupBy(F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"))
+        .agg(
+            F.count(F.lit(1)).alias("export_rows"),
+            F.count_if(late).cast("bigint").alias("late_exports"),
+            F.round(F.avg(late.cast("double")), 4).alias("late_export_share"),
+            F.max(lag).alias("max_lag_days"),
+        )
+        .orderBy("order_year", "order_month")
+    )
+
+
 # Reference SQL (DuckDB) over a view named order_export.
 def _reference_sql():
     incomplete = " OR ".join(
@@ -168,3 +193,16 @@ def _reference_sql():
 
 
 DUPLICATE_AUDIT_SQL, NULL_PROFILE_SQL, CLEAN_AUDIT_COUNTS_SQL, MALFORMED_VALUES_SQL = _reference_sql()
+
+EXPORT_LAG_PROFILE_SQL = f"""
+WITH r AS (
+  SELECT {c._sql_time('order_date_dateorders')} AS order_date, exported_at FROM order_export),
+l AS (
+  SELECT order_date, date_diff('day', CAST(order_date AS DATE), CAST(exported_at AS DATE)) AS lag
+  FROM r WHERE order_date IS NOT NULL)
+SELECT CAST(year(order_date) AS INTEGER) AS order_year, CAST(month(order_date) AS INTEGER) AS order_month,
+  count(*) AS export_rows, CAST(count(*) FILTER (WHERE lag > 20) AS BIGINT) AS late_exports,
+  {duckdb_half_up('avg(CASE WHEN lag > 20 THEN 1.0 ELSE 0.0 END)', 4)} AS late_export_share,
+  CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM l GROUP BY 1, 2
+"""

@@ -220,6 +220,10 @@ def clean_audit_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.clean_audit_counts(cleaning.normalise_lines(export_rows(spark, source_dir)))
 
 
+def export_lag_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.export_lag_profile(export_rows(spark, source_dir))
+
+
 def malformed_value_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine rows, stored as their own dataset and read back from it."""
     report = quality.malformed_values(export_rows(spark, source_dir))
