@@ -49,6 +49,20 @@ def distinct_clean_lines(raw: DataFrame) -> DataFrame:
     return add_clean_columns(complete.dropDuplicates(CANONICAL_COLUMNS))
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on executor disks instead of executor memory.
+
+    The duplicate-suppression state holds every distinct line key for the
+    life of the query, so on a cluster it belongs on disk.  This is a session
+    setting and must be made before a query's first start; a query restarted
+    from a checkpoint keeps the provider it was started with.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+
+
 def _trigger(writer, available_now: bool, processing_time: str | None):
     if available_now:
         return writer.trigger(availableNow=True)

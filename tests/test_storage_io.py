@@ -113,3 +113,24 @@ def test_append_log_ignores_uncommitted_batches_and_prunes_months(spark, scratch
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "order_month" in plan
     assert [r.v for r in pruned.collect()] == [2]
+
+
+def test_json_lines_layer_round_trip(spark, scratch):
+    clean = clean_orders(export_rows(spark, [{}, {"order_date_dateorders": "3/13/2016 2:30", "benefit_per_order": None}]))
+    storage.write_dataset(clean, f"{scratch}/json", fmt="json")
+    back = storage.read_dataset(spark, f"{scratch}/json", CLEAN_SCHEMA, fmt="json")
+    assert columns_and_types(back.schema) == columns_and_types(CLEAN_SCHEMA)
+    assert multiset(back) == multiset(clean)
+
+
+def test_csv_with_title_case_headers(spark, scratch):
+    from orderlens.schema import EXPORT_TO_CANONICAL, TITLE_CASE_HEADERS
+
+    path = f"{scratch}/title_csv"
+    src = export_rows(spark, [{"order_city": 'Gate, "North"'}, {}])
+    by_canonical = {dst: src_name for src_name, dst in EXPORT_TO_CANONICAL.items()}
+    titled = src.select(*[src[by_canonical[dst]].alias(title) for title, dst in TITLE_CASE_HEADERS.items()])
+    titled.write.option("header", True).option("escape", '"').csv(path)
+    back = read_order_csv(spark, path, headers=TITLE_CASE_HEADERS)
+    assert back.columns == list(TITLE_CASE_HEADERS.values())
+    assert sorted(r.order_city for r in back.collect()) == sorted(['Gate, "North"', "Zanre"])

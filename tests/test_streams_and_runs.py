@@ -113,3 +113,16 @@ def test_clean_job_audit_matches_standalone_audits(spark, scratch, data_dir):
     assert (result.rows_read, result.duplicates_removed, result.incomplete_dropped, result.rows_written) == tuple(audit)
     nulls = quality.null_profile(cleaning.drop_duplicate_lines(lines)).first().asDict()
     assert result.null_counts == nulls
+
+
+def test_clean_stream_with_rocksdb_state(spark, scratch):
+    raw = _history(spark)
+    _land(raw, f"{scratch}/landing")
+    old = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    try:
+        streams.use_rocksdb_state(spark)
+        q = streams.start_clean_stream(spark, f"{scratch}/landing", f"{scratch}/table", f"{scratch}/cp", max_files_per_trigger=3)
+        q.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", old)
+    assert multiset(streams.read_clean_stream_table(spark, f"{scratch}/table")) == multiset(clean_orders(raw))
