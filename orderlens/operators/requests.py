@@ -128,10 +128,10 @@ class PreparedRequests:
 
 
 def prepare(features: DataFrame, requests: DataFrame, k_lines: int = 25, checkpoint: bool = False) -> PreparedRequests:
-    """Build the shared inputs once; with ``checkpoint`` they are materialised in the checkpoint folder.
+    """Build the shared inputs once; with ``checkpoint`` the cells and candidates are materialised in the checkpoint folder.
 
-    Membership is computed from the cells, and it also serves the candidates,
-    whose cells are a subset of them.
+    Membership is computed from the cells (cheap once they are materialised),
+    and it also serves the candidates, whose cells are a subset of them.
     """
     cells = selection_cells(features)
     candidates = top_line_candidates(features, k_lines)
@@ -139,8 +139,6 @@ def prepare(features: DataFrame, requests: DataFrame, k_lines: int = 25, checkpo
         shared_dir(features.sparkSession)
         cells, candidates = cells.checkpoint(), candidates.checkpoint()
     members = request_membership(cells, requests)
-    if checkpoint:
-        members = members.checkpoint()
     return PreparedRequests(cells=cells, members=members, candidates=candidates)
 
 
