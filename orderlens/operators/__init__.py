@@ -1,0 +1 @@
+"""DataFrame -> DataFrame stages: cleaning, features, audits, reports, dashboard panels and the model."""

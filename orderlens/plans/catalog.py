@@ -245,9 +245,9 @@ def _stored_clean(spark: SparkSession, source_dir: str) -> str:
     return location
 
 
-def _stored_features(spark: SparkSession, source_dir: str, partition_by_year: bool = False) -> str:
+def _stored_features(spark: SparkSession, source_dir: str) -> str:
     location = storage.work_location(spark, "features")
-    jobs.feature_orders_job(spark, _stored_clean(spark, source_dir), location, partition_by_year=partition_by_year)
+    jobs.feature_orders_job(spark, _stored_clean(spark, source_dir), location)
     return location
 
 

@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep the clean layer and reports current as the export arrives."""
