@@ -27,7 +27,6 @@ from orderlens.schema import (
     DOUBLE_COLUMNS,
     EXPORT_TO_CANONICAL,
     INT_COLUMNS,
-    NUMERIC_COLUMNS,
     TEXT_COLUMNS,
 )
 

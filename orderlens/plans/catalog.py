@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.functions.parsing import parse_order_time
 from orderlens.operators import cleaning, dashboard, model, quality, reports, requests
 from orderlens.operators.cleaning import clean_orders
-from orderlens.functions.parsing import parse_order_time
 from orderlens.plans import incremental, jobs, refresh
-from orderlens.schema import struct
+from orderlens.schema import NUMERIC_COLUMNS, TEXT_COLUMNS, struct
 from orderlens.sources import storage
 from orderlens.sources.export import read_order_export as read_export
 
@@ -59,20 +59,24 @@ ROW_IDS = ["order_item_id", "exported_at"]
 
 
 def conform_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 18 analysis fields of every export row, under canonical names, values unchanged."""
     return cleaning.conform_columns(export_rows(spark, source_dir))
 
 
 def trim_text_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    raw = export_rows(spark, source_dir).select(*ROW_IDS, *cleaning.TEXT_COLUMNS)
+    """Row ids and the ten text fields with surrounding spaces removed."""
+    raw = export_rows(spark, source_dir).select(*ROW_IDS, *TEXT_COLUMNS)
     return cleaning.trim_text_columns(raw)
 
 
 def cast_numeric_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row ids and the seven numeric fields typed; text that is not a plain number is NULL."""
     conformed = cleaning.conform_columns(export_rows(spark, source_dir), keep=ROW_IDS)
-    return cleaning.cast_numeric_columns(conformed.select(*ROW_IDS, *cleaning.NUMERIC_COLUMNS))
+    return cleaning.cast_numeric_columns(conformed.select(*ROW_IDS, *NUMERIC_COLUMNS))
 
 
 def parse_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row ids, the order-time text and its wall-clock timestamp (NULL when it does not fit)."""
     raw = export_rows(spark, source_dir)
     return raw.select(
         *ROW_IDS,
@@ -82,11 +86,13 @@ def parse_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def drop_duplicate_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per distinct normalised line."""
     lines = cleaning.normalise_lines(export_rows(spark, source_dir))
     return cleaning.drop_duplicate_lines(lines)
 
 
 def drop_incomplete_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalised lines with all six critical values present, repeats kept."""
     lines = cleaning.normalise_lines(export_rows(spark, source_dir))
     return cleaning.drop_incomplete_lines(lines)
 
@@ -95,18 +101,22 @@ def drop_incomplete_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orders_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines, order value, mean delay and late rate per destination country."""
     return reports.orders_by_country(feature_rows(spark, source_dir))
 
 
 def sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines, sales and mean margin per category."""
     return reports.sales_by_category(feature_rows(spark, source_dir))
 
 
 def delivery_by_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines, mean delay and late rate per delivery status and shipping mode."""
     return reports.delivery_by_mode(feature_rows(spark, source_dir))
 
 
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines, sales and loss-line share per order month."""
     return reports.monthly_sales(feature_rows(spark, source_dir))
 
 
@@ -119,42 +129,52 @@ EXAMPLE_YEARS = [2016, 2017]
 
 
 def select_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feature rows of an example selection: two countries in two order years."""
     return dashboard.select_orders(feature_rows(spark, source_dir), EXAMPLE_COUNTRIES, [], EXAMPLE_YEARS)
 
 
 def kpi_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline figures of the unfiltered dashboard page."""
     return dashboard.kpi_totals(feature_rows(spark, source_dir))
 
 
 def country_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct destination countries of the unfiltered page."""
     return dashboard.country_count(feature_rows(spark, source_dir))
 
 
 def top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten categories with the highest sales."""
     return dashboard.top_categories(feature_rows(spark, source_dir))
 
 
 def delivery_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines per delivery status."""
     return dashboard.delivery_status_mix(feature_rows(spark, source_dir))
 
 
 def country_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twelve countries with the most order lines, with sales and late rate."""
     return dashboard.country_performance(feature_rows(spark, source_dir))
 
 
 def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines and sales per order month."""
     return dashboard.monthly_trend(feature_rows(spark, source_dir))
 
 
 def risk_by_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late rate and mean delay per shipping mode, riskiest first."""
     return dashboard.risk_by_mode(feature_rows(spark, source_dir))
 
 
 def top_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 25 order lines with the highest sales."""
     return dashboard.top_order_lines(feature_rows(spark, source_dir))
 
 
 def dashboard_filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dashboard's filter choices: countries, categories and years."""
     return dashboard.filter_options(feature_rows(spark, source_dir))
 
 
@@ -171,30 +191,37 @@ def _per_request(spark: SparkSession, source_dir: str, panel) -> DataFrame:
 
 
 def dashboard_kpis_per_request(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline figures and country count for every stored selection."""
     return _per_request(spark, source_dir, requests.kpis_per_request)
 
 
 def top_categories_per_request(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each stored selection's ten best-selling categories."""
     return _per_request(spark, source_dir, requests.top_categories_per_request)
 
 
 def delivery_status_mix_per_request(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines per delivery status within each stored selection."""
     return _per_request(spark, source_dir, requests.delivery_status_mix_per_request)
 
 
 def country_performance_per_request(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each stored selection's twelve busiest countries."""
     return _per_request(spark, source_dir, requests.country_performance_per_request)
 
 
 def monthly_trend_per_request(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines and sales per month within each stored selection."""
     return _per_request(spark, source_dir, requests.monthly_trend_per_request)
 
 
 def risk_by_mode_per_request(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late rate and mean delay per shipping mode within each stored selection."""
     return _per_request(spark, source_dir, requests.risk_by_mode_per_request)
 
 
 def top_order_lines_per_request(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each stored selection's 25 highest-sales order lines."""
     return _per_request(spark, source_dir, requests.top_order_lines_per_request)
 
 
@@ -202,25 +229,30 @@ def top_order_lines_per_request(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def profile_raw_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per export column with row and column counts; prints a five-row preview."""
     profile = quality.dataset_profile(export_rows(spark, source_dir))
     profile.preview.show(5, truncate=40, vertical=True)
     return profile.summary
 
 
 def duplicate_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows before and after whole-line deduplication of the normalised export."""
     return quality.duplicate_audit(cleaning.normalise_lines(export_rows(spark, source_dir)))
 
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL count per canonical column of the distinct normalised lines."""
     distinct = cleaning.drop_duplicate_lines(cleaning.normalise_lines(export_rows(spark, source_dir)))
     return quality.null_profile(distinct)
 
 
 def clean_audit_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows read, duplicates removed, incomplete lines dropped and rows kept by the clean stage."""
     return quality.clean_audit_counts(cleaning.normalise_lines(export_rows(spark, source_dir)))
 
 
 def export_lag_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order month, how many export rows arrived more than 20 days after the order."""
     return quality.export_lag_profile(export_rows(spark, source_dir))
 
 
@@ -236,6 +268,7 @@ def malformed_value_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def read_order_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw export with its declared column types."""
     return export_rows(spark, source_dir)
 
 
@@ -257,6 +290,7 @@ def clean_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def read_stored_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The clean layer after a store and read-back with its declared schema."""
     return jobs.read_clean_layer(spark, _stored_clean(spark, source_dir))
 
 
@@ -266,6 +300,7 @@ def feature_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def write_capped_dataset(spark: SparkSession, source_dir: str, rows_per_file: int = storage.DEFAULT_ROWS_PER_FILE) -> DataFrame:
+    """Rows written and the fullest file's rows when storing the features with a per-file cap."""
     location = storage.work_location(spark, "features_capped")
     written = storage.write_dataset(feature_rows(spark, source_dir), location, rows_per_file=rows_per_file)
     per_file = storage.rows_per_file(spark, f"{location}/{written.version}")
@@ -275,6 +310,7 @@ def write_capped_dataset(spark: SparkSession, source_dir: str, rows_per_file: in
 
 
 def features_partitioned_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per order year after storing the features partitioned by year and reading them back."""
     location = storage.work_location(spark, "features_by_year")
     storage.write_dataset(feature_rows(spark, source_dir), location, partition_by=["order_year"])
     stored = jobs.read_feature_layer(spark, location)
@@ -282,12 +318,14 @@ def features_partitioned_by_year(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def profile_feature_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per feature-layer column with row and column counts; prints a five-row preview."""
     profile = quality.dataset_profile(feature_rows(spark, source_dir))
     profile.preview.show(5, truncate=40, vertical=True)
     return profile.summary
 
 
 def publish_analytics_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the four reports, each sorted in one file; returns rows written per report."""
     return jobs.publish_analytics_reports(spark, feature_layer(spark, source_dir), storage.work_location(spark, "analytics"))
 
 
@@ -295,18 +333,22 @@ def publish_analytics_reports(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def training_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Model rows: feature rows with a double label and every model input present."""
     return model.training_table(feature_rows(spark, source_dir))
 
 
 def train_test_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Model rows with their seeded, partitioning-independent train/test assignment."""
     return model.assign_split(model.training_table(feature_rows(spark, source_dir)))
 
 
 def category_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Index of every categorical model input value, by descending frequency."""
     return model.category_index(model.training_table(feature_rows(spark, source_dir)))
 
 
 def assemble_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each model row's canonical columns and its unscaled feature vector as an array."""
     return model.assemble_features(model.training_table(feature_rows(spark, source_dir)))
 
 
@@ -336,6 +378,7 @@ PREDICTIONS_SCHEMA = struct(
 
 
 def train_late_delivery_by_spec(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split sizes and held-out quality for every stored model setting."""
     runs = spark.read.parquet(f"{source_dir.rstrip('/')}/model_runs.parquet")
     features = feature_rows(spark, source_dir)
     return jobs.train_by_spec(spark, features, runs, storage.work_location(spark, "model_runs"))
@@ -350,6 +393,7 @@ def dashboard_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the whole stored chain under one tag; returns rows per stored dataset."""
     root = storage.work_location(spark, "nightly")
     return refresh.nightly_refresh(spark, f"{source_dir.rstrip('/')}/order_export.parquet", root, tag="nightly")
 
@@ -360,6 +404,7 @@ REPLAY_DAYS_PER_COMMIT = 91
 
 
 def incremental_clean_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The clean layer built by merging the export day by day into a stored table."""
     table = storage.work_location(spark, "incremental_clean")
     incremental.merge_export_by_day(spark, export_rows(spark, source_dir), table, days_per_commit=REPLAY_DAYS_PER_COMMIT)
     return incremental.read_merged_table(spark, table)
