@@ -126,3 +126,28 @@ def test_clean_stream_with_rocksdb_state(spark, scratch):
     finally:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", old)
     assert multiset(streams.read_clean_stream_table(spark, f"{scratch}/table")) == multiset(clean_orders(raw))
+
+
+def test_published_reports_are_sorted_single_files_and_year_partitions(spark, scratch, data_dir):
+    import glob
+
+    export = f"{data_dir}/sf0.001/order_export.parquet"
+    jobs.clean_orders_job(spark, export, f"{scratch}/clean")
+    jobs.feature_orders_job(spark, f"{scratch}/clean", f"{scratch}/features")
+    first = {r.report_name: r.rows_written for r in jobs.publish_analytics_reports(spark, f"{scratch}/features", f"{scratch}/reports").collect()}
+    features = jobs.read_feature_layer(spark, f"{scratch}/features")
+    for name, report in reports.REPORTS.items():
+        copy = storage.current_copy(spark, f"{scratch}/reports/{name}")
+        files = glob.glob(f"{copy.removeprefix('file:')}/*.parquet")
+        assert len(files) == 1, name
+        import pyarrow.parquet as pq
+
+        stored = [tuple(r.values()) for r in pq.read_table(files[0]).to_pylist()]
+        assert stored == [tuple(r) for r in report(features).collect()], name
+        assert first[name] == len(stored)
+    second = {r.report_name: r.rows_written for r in jobs.publish_analytics_reports(spark, f"{scratch}/features", f"{scratch}/reports").collect()}
+    assert second == first
+    jobs.feature_orders_job(spark, f"{scratch}/clean", f"{scratch}/by_year", partition_by_year=True)
+    copy = storage.current_copy(spark, f"{scratch}/by_year").removeprefix("file:")
+    years = sorted(p.rsplit("=", 1)[1] for p in glob.glob(f"{copy}/order_year=*"))
+    assert years == sorted(str(r[0]) for r in features.select("order_year").distinct().collect())
