@@ -134,3 +134,17 @@ def test_csv_with_title_case_headers(spark, scratch):
     back = read_order_csv(spark, path, headers=TITLE_CASE_HEADERS)
     assert back.columns == list(TITLE_CASE_HEADERS.values())
     assert sorted(r.order_city for r in back.collect()) == sorted(['Gate, "North"', "Zanre"])
+
+
+def test_csv_in_latin1_keeps_accents(spark, scratch):
+    from orderlens.schema import EXPORT_TO_CANONICAL
+
+    os.makedirs(f"{scratch}/latin1")
+    header = ",".join(EXPORT_TO_CANONICAL)
+    values = {name: "1" for name in EXPORT_TO_CANONICAL}
+    values.update({"order_country": "Östergård", "category_name": "Café Gear", "order_date_dateorders": "1/2/2017 3:04"})
+    line = ",".join(values[name] for name in EXPORT_TO_CANONICAL)
+    with open(f"{scratch}/latin1/part-0.csv", "wb") as handle:
+        handle.write((header + "\n" + line + "\n").encode("latin-1"))
+    row = read_order_csv(spark, f"{scratch}/latin1", encoding="ISO-8859-1").first()
+    assert (row.order_country, row.category_name) == ("Östergård", "Café Gear")
