@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.schema import EXPORT_SCHEMA
 
-# Values given to every export field a test does not set.
+# Made-up values given to every export field a test does not set.
 EXPORT_DEFAULTS = {
     "order_item_id": 1,
     "order_id": 1,

@@ -13,6 +13,7 @@ from orderlens.operators.features import order_features
 from orderlens.schema import CANONICAL_COLUMNS, CLEAN_SCHEMA, FEATURE_SCHEMA
 from tests.helpers import columns_and_types, export_rows
 
+# Made up for the test, with deliberately malformed values:
 # (category, total, late, real, scheduled, benefit, sales, order time); None is a missing field.
 EDGE_ROWS = [
     (" Tents ", "500", "1", "5", "4", "125", "500", "1/31/2018 22:56"),
@@ -97,6 +98,7 @@ def test_strict_mode_fails_on_bad_date(spark):
 
 
 def test_number_parsing_rules(spark, session_settings):
+    # Made-up number texts, many deliberately malformed.
     texts = ["3", "3.0", "2.5", "-2.7", " 4 ", "NaN", "nan", "n/a", "yes", "1,234.50", "", "1e3", "Infinity", "+5", ".5", "5.", "1d", "3\t", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     from orderlens.functions.parsing import lenient_double, lenient_int
@@ -114,6 +116,7 @@ def test_number_parsing_rules(spark, session_settings):
 def test_order_time_parsing(spark, session_settings):
     from orderlens.functions.parsing import parse_order_time
 
+    # Made-up order times, several deliberately malformed.
     texts = {
         "3/13/2016 2:30": datetime.datetime(2016, 3, 13, 2, 30),
         "03/04/2015 20:48": datetime.datetime(2015, 3, 4, 20, 48),

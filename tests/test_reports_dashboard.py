@@ -20,6 +20,7 @@ DECOMPOSED = "Me\u0301ridia"
 
 
 def features_of(spark, rows):
+    """Feature rows from made-up export rows (see tests.helpers for the defaults)."""
     return order_features(clean_orders(export_rows(spark, rows)))
 
 
