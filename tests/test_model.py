@@ -80,3 +80,23 @@ def test_forest_clears_quality_floor(spark, features):
 def test_unknown_input_is_named(spark, features):
     with pytest.raises(ValueError, match="no_such_column"):
         model.training_table(features, model.ModelSpec(numeric_inputs=["no_such_column"]))
+
+
+def test_metrics_against_brute_force(spark):
+    import random
+
+    from pyspark.ml.linalg import Vectors
+
+    rng = random.Random(5)
+    # Made-up scores with many ties, and labels loosely following them.
+    rows = []
+    for _ in range(400):
+        score = rng.choice([0.1, 0.2, 0.35, 0.5, 0.5, 0.65, 0.8, 0.9])
+        label = 1.0 if rng.random() < score else 0.0
+        rows.append((label, Vectors.dense([1.0 - score, score]), 1.0 if score > 0.5 else 0.0))
+    scored = spark.createDataFrame(rows, ["label", "rawPrediction", "prediction"])
+    pos = [r[1][1] for r in rows if r[0] == 1.0]
+    neg = [r[1][1] for r in rows if r[0] == 0.0]
+    wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
+    assert model.area_under_roc(scored) == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-9)
+    assert model.accuracy(scored) == pytest.approx(sum(r[0] == r[2] for r in rows) / len(rows))
