@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.parsing import lenient_double, lenient_int, parse_order_time
+from orderlens.functions.parsing import lenient_double, lenient_int, parse_order_time, trim_spaces
 from orderlens.functions.rounding import duckdb_half_up
 from orderlens.operators import cleaning as c
 from orderlens.schema import CANONICAL_COLUMNS, CRITICAL_COLUMNS, DOUBLE_COLUMNS, EXPORT_TO_CANONICAL, INT_COLUMNS
@@ -156,6 +156,31 @@ def export_lag_profile(raw: DataFrame, late_after_days: int = 20) -> DataFrame:
     )
 
 
+def status_change_audit(raw: DataFrame) -> DataFrame:
+    """Export lines whose order status changed between their first and last export, per status pair.
+
+    Such re-sends differ in a canonical column, so deduplication keeps both
+    versions and every report counts the line twice.  Statuses are compared
+    after trimming; exports without a status are ignored.  Each line id is
+    reduced with aggregates (first and last status by export time), which
+    Spark combines map-side, so even a line id exported millions of times
+    stays one small group.
+    """
+    rows = raw.select("order_item_id", "exported_at", trim_spaces("order_status").alias("status")).filter(
+        F.col("status").isNotNull()
+    )
+    per_line = rows.groupBy("order_item_id").agg(
+        F.min_by("status", "exported_at").alias("from_status"),
+        F.max_by("status", "exported_at").alias("to_status"),
+    )
+    changed = per_line.filter(F.col("from_status") != F.col("to_status"))
+    return (
+        changed.groupBy("from_status", "to_status")
+        .agg(F.count(F.lit(1)).alias("order_lines"))
+        .orderBy(F.desc("order_lines"), "from_status", "to_status")
+    )
+
+
 # Reference SQL (DuckDB) over a view named order_export.
 def _reference_sql():
     incomplete = " OR ".join(
@@ -194,6 +219,15 @@ def _reference_sql():
 
 DUPLICATE_AUDIT_SQL, NULL_PROFILE_SQL, CLEAN_AUDIT_COUNTS_SQL, MALFORMED_VALUES_SQL = _reference_sql()
 
+STATUS_CHANGE_AUDIT_SQL = """
+WITH r AS (
+  SELECT order_item_id, exported_at, trim(order_status, ' ') AS status FROM order_export WHERE order_status IS NOT NULL),
+l AS (
+  SELECT order_item_id, arg_min(status, exported_at) AS from_status, arg_max(status, exported_at) AS to_status
+  FROM r GROUP BY order_item_id)
+SELECT from_status, to_status, count(*) AS order_lines FROM l WHERE from_status <> to_status GROUP BY 1, 2
+"""
+
 EXPORT_LAG_PROFILE_SQL = f"""
 WITH r AS (
   SELECT {c._sql_time('order_date_dateorders')} AS order_date, exported_at FROM order_export),

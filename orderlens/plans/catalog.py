@@ -256,6 +256,11 @@ def export_lag_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.export_lag_profile(export_rows(spark, source_dir))
 
 
+def status_change_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export lines re-sent with a different order status, counted per (first, last) status."""
+    return quality.status_change_audit(export_rows(spark, source_dir))
+
+
 def malformed_value_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine rows, stored as their own dataset and read back from it."""
     report = quality.malformed_values(export_rows(spark, source_dir))
