@@ -151,3 +151,27 @@ def test_published_reports_are_sorted_single_files_and_year_partitions(spark, sc
     copy = storage.current_copy(spark, f"{scratch}/by_year").removeprefix("file:")
     years = sorted(p.rsplit("=", 1)[1] for p in glob.glob(f"{copy}/order_year=*"))
     assert years == sorted(str(r[0]) for r in features.select("order_year").distinct().collect())
+
+
+def test_report_stream_restart_gives_same_final_state(spark, scratch):
+    raw = _history(spark)
+    day = F.to_date("exported_at")
+    _land(raw.filter(day <= "2017-01-03"), f"{scratch}/landing")
+    args = (spark, "monthly_sales", f"{scratch}/landing", f"{scratch}/report", f"{scratch}/cp")
+    streams.start_report_stream(*args, max_files_per_trigger=1).awaitTermination()
+    # Stopped; the rest of the export lands, and the query restarts from its saved progress.
+    raw.filter(day > "2017-01-03").withColumn("d", day).write.mode("append").partitionBy("d").parquet(f"{scratch}/landing")
+    streams.start_report_stream(*args, max_files_per_trigger=2).awaitTermination()
+    got = spark.read.parquet(storage.current_copy(spark, f"{scratch}/report"))
+    assert got.collect() == reports.monthly_sales(order_features(clean_orders(raw))).collect()
+
+
+def test_clean_stream_picks_up_files_that_land_after_a_stop(spark, scratch):
+    raw = _history(spark)
+    day = F.to_date("exported_at")
+    _land(raw.filter(day <= "2017-01-02"), f"{scratch}/landing")
+    table, cp = f"{scratch}/table", f"{scratch}/cp"
+    streams.start_clean_stream(spark, f"{scratch}/landing", table, cp).awaitTermination()
+    raw.filter(day > "2017-01-02").withColumn("d", day).write.mode("append").partitionBy("d").parquet(f"{scratch}/landing")
+    streams.start_clean_stream(spark, f"{scratch}/landing", table, cp, max_files_per_trigger=1).awaitTermination()
+    assert multiset(streams.read_clean_stream_table(spark, table)) == multiset(clean_orders(raw))
