@@ -184,3 +184,23 @@ def test_clean_stage_reads_only_needed_columns(spark, data_dir):
     plan = cleaning.clean_orders(raw)._jdf.queryExecution().executedPlan().toString()
     assert "product_name" not in plan and "market" not in plan
     assert F is not None
+
+
+def test_restore_order_time_from_iso_text(spark, session_settings):
+    from orderlens.operators.features import restore_order_time
+
+    df = spark.createDataFrame(
+        [("2018-01-31T22:56:00.000+05:30",), ("2016-03-13T02:30:00.000Z",), (None,)], "order_date string"
+    )
+    got = [r.order_date for r in restore_order_time(df).collect()]
+    assert got == [datetime.datetime(2018, 1, 31, 22, 56), datetime.datetime(2016, 3, 13, 2, 30), None]
+    typed = spark.createDataFrame([(datetime.datetime(2018, 1, 1, 1, 0),)], "order_date timestamp_ntz")
+    assert restore_order_time(typed).first().order_date == datetime.datetime(2018, 1, 1, 1, 0)
+
+
+def test_strict_numbers_fail_naming_the_value(spark):
+    lines = cleaning.normalise_lines(export_rows(spark, [{}, {"sales_per_customer": "1,234.50"}]), strict=True)
+    with pytest.raises(PySparkException, match="1,234.50"):
+        lines.collect()
+    ok = cleaning.normalise_lines(export_rows(spark, [{}, {"sales_per_customer": "NaN"}]), strict=True)
+    assert ok.count() == 2
