@@ -39,6 +39,8 @@ from orderlens.sources import storage
 
 WIDTH = 5
 GROUP_SIZE = 64
+#: The most rows (of about 60 bytes) that are broadcast.
+BROADCAST_ROWS = 1_000_000
 #: A shingle found in more than one of so many documents is common and comes last in the order.
 COMMON_SHARE = 2000
 COMMON_BIT = np.uint64(1 << 62)
@@ -93,10 +95,16 @@ def prefixes(documents: DataFrame, common: np.ndarray) -> DataFrame:
     )
 
 
-def least_common(larger: Column, smaller: Column) -> Column:
-    """How many prefix shingles two linked documents of these set sizes have in common at least."""
-    overlap = F.ceil((larger + smaller) * 4 / 9 - 1e-9)
-    return F.greatest(overlap - F.ceil(larger * 4 / 5 - 1e-9) + 1, F.lit(1))
+def least_common(size: Column, least: Column, most: Column) -> Column:
+    """How many prefix shingles a set of this size has in common, at least, with a linked one of ``least`` to ``most``."""
+
+    def with_one(other: Column) -> Column:
+        overlap = F.ceil((size + other) * 4 / 9 - 1e-9)
+        return overlap - F.ceil(F.greatest(size, other) * 4 / 5 - 1e-9) + 1
+
+    # The number rises up to equal sizes and falls beyond, so it is smallest at an end.
+    low, high = F.greatest(least, F.ceil(size * 4 / 5 - 1e-9)), F.least(most, F.floor(size * 5 / 4 + 1e-9))
+    return F.greatest(F.least(with_one(low), with_one(high)), F.lit(1))
 
 
 def linked(one: np.ndarray, other: np.ndarray) -> bool:
@@ -108,15 +116,20 @@ def linked(one: np.ndarray, other: np.ndarray) -> bool:
     return 5 * common >= 4 * (small + large - common)
 
 
-def open_groups(members: DataFrame, queries: DataFrame, texts: DataFrame) -> DataFrame:
+def sent_to_groups(members: DataFrame, queries: DataFrame) -> DataFrame:
+    """Members of groups and the queries that open them, both with ``group, node, component``."""
+    return members.withColumn("asks", F.lit(False)).unionByName(queries.withColumn("asks", F.lit(True)))
+
+
+def open_groups(sent: DataFrame, texts: DataFrame) -> DataFrame:
     """Links (``a, b``) between the queries sent to a group and its members.
 
-    Both have ``group, node, component``.  A query is compared with members of
-    other components, until it has linked to each of them.
+    A query is compared with members of other components, until it has linked to
+    each of them.  ``sent`` is a stored table; while it is small it goes to the
+    texts, so that only the texts it names are moved.
     """
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sent = members.withColumn("asks", F.lit(False)).unionByName(queries.withColumn("asks", F.lit(True)))
-    held = sent.join(texts, "node").repartition(parts, "group").sortWithinPartitions("group", "asks")
+    held = texts.join(F.broadcast(sent) if sent.count() <= BROADCAST_ROWS else sent, "node").repartition(parts, "group").sortWithinPartitions("group", "asks")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, inside = None, []
@@ -142,6 +155,11 @@ def open_groups(members: DataFrame, queries: DataFrame, texts: DataFrame) -> Dat
     return held.select("group", "node", "component", "asks", "text").mapInArrow(compare, "a long, b long")
 
 
+def spread(size: Column, most: int) -> Column:
+    """Deals the nodes of a set of ``size`` into parts of about ``most``."""
+    return F.pmod(F.xxhash64("node"), F.ceil(size / most))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of each document with ``doc_id, text``."""
     spark = documents.sparkSession
@@ -163,42 +181,44 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .withColumn("hub", F.first("node").over(within)).withColumn("after", F.lead("node").over(within))
     )
     matrix = stored("shared", tokens.where("hub != node OR after IS NOT NULL").drop("after"))
-    near = (
-        matrix.groupBy("node", "n", "hub").agg(F.count("*").alias("common"))
-        .groupBy("node", "n").agg(F.max_by("hub", F.struct("common", -F.col("hub"))).alias("hub"),
-                                  F.sum("common").alias("common"))
+    near = stored("near", matrix.groupBy("node", "n", "hub").agg(F.count("*").alias("common")).groupBy("node", "n").agg(
+        F.max(F.struct("common", (-F.col("hub")).alias("hub"))).alias("best")
+    ).select("node", "n", (-F.col("best.hub")).alias("hub"), "best.common"))
+    texts = documents.withColumnRenamed("doc_id", "node")
+
+    # Families first: each document against the hub with which it has most in common, if that is enough for sets
+    # of equal size.  A large family's hub is sent to several tasks.
+    close = near.where((F.col("hub") != F.col("node")) & (F.col("common") >= least_common(F.col("n"), F.col("n"), F.col("n"))))
+    asked = close.join(close.groupBy("hub").agg(F.count("*").alias("size")), "hub").select(
+        F.struct("hub", spread(F.col("size"), 8 * GROUP_SIZE).alias("part")).alias("group"), "node",
+        F.col("node").alias("component"),
     )
-    # A document whose shared prefix is smaller than any link needs can have none.
-    least_size = F.ceil(F.col("n") * 4 / 5 - 1e-9)
-    able = stored("able", near.where(F.col("common") >= least_common(F.col("n"), least_size)))
-    texts = stored("texts", documents.withColumnRenamed("doc_id", "node").join(able.select("node"), "node", "left_semi"))
-
-    # Families first: each document against its hub.  A large family's hub is sent to several tasks.
-    spread = F.pmod(F.xxhash64("node"), F.ceil(F.count("*").over(Window.partitionBy("hub")) / (8 * GROUP_SIZE)))
-    asked = able.where("hub != node").select(F.struct("hub", spread.alias("part")).alias("group"), "node",
-                                             F.col("node").alias("component"))
     hubs = asked.select("group").distinct().select("group", F.col("group.hub").alias("node"), F.col("group.hub").alias("component"))
-    family = stored("family_links", open_groups(hubs, asked, texts))
+    family = stored("family_links", open_groups(stored("families", sent_to_groups(hubs, asked)), texts))
     known = component_labels(family)
 
-    # Then every group that may hold a link to another component.
-    placed = able.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    chunk = F.floor((F.row_number().over(Window.partitionBy("hub").orderBy("n", "node")) - 1) / GROUP_SIZE)
-    placed = stored("placed", placed.select("node", "n", "component", F.struct("hub", chunk.alias("part")).alias("group")))
+    # Then every group that may hold a link to another component.  Groups lie within components, and the
+    # documents of a smaller component are looked up among the groups of a larger one.
+    placed = near.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = placed.groupBy("component").agg(F.count("*").alias("size"))
+    placed = stored("placed", placed.join(sizes, "component").select(
+        "node", "n", "component", F.struct("size", "component").alias("rank"),
+        F.struct("component", spread(F.col("size"), GROUP_SIZE).alias("part")).alias("group"),
+    ))
     entries = matrix.select("shingle", "node").join(placed, "node")
     unions = entries.groupBy("shingle", "group").agg(
-        F.min("n").alias("least_n"), F.max("n").alias("most_n"), F.min("component").alias("low"), F.max("component").alias("high")
+        F.min("n").alias("least_n"), F.max("n").alias("most_n"), F.first("rank").alias("their_rank")
     )
-    reach = F.greatest(F.col("least_n"), F.ceil(F.col("n") * 4 / 5 - 1e-9))
     wanted = (
-        entries.select("shingle", "node", "n", "component").join(unions, "shingle")
-        .where("least_n <= n AND 5 * most_n >= 4 * n AND (low != component OR high != component)")
-        .groupBy("node", "n", "component", "group").agg(F.count("*").alias("common"), F.min("least_n").alias("least_n"))
-        .where(F.col("common") >= least_common(F.col("n"), reach))
+        entries.select("shingle", "node", "n", "component", "rank").join(unions, "shingle")
+        .where("rank < their_rank AND 5 * n >= 4 * least_n AND 5 * most_n >= 4 * n")
+        .groupBy("node", "n", "component", "group")
+        .agg(F.count("*").alias("common"), F.min("least_n").alias("least_n"), F.max("most_n").alias("most_n"))
+        .where(F.col("common") >= least_common(F.col("n"), F.col("least_n"), F.col("most_n")))
     )
     wanted = stored("wanted", wanted.select("group", "node", "component"))
     opened = placed.join(wanted.select("group").distinct(), "group", "left_semi").select("group", "node", "component")
-    across = open_groups(opened, wanted, texts)
+    across = open_groups(stored("opened", sent_to_groups(opened, wanted)), texts)
     final = component_labels(family.unionByName(across))
 
     named = classes.join(final, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
