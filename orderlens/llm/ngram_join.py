@@ -116,6 +116,11 @@ def linked(one: np.ndarray, other: np.ndarray) -> bool:
     return 5 * common >= 4 * (small + large - common)
 
 
+def sent_if_small(table: DataFrame) -> DataFrame:
+    """A stored table of short rows, marked for broadcast if it has few enough."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def sent_to_groups(members: DataFrame, queries: DataFrame) -> DataFrame:
     """Members of groups and the queries that open them, both with ``group, node, component``."""
     return members.withColumn("asks", F.lit(False)).unionByName(queries.withColumn("asks", F.lit(True)))
@@ -129,7 +134,7 @@ def open_groups(sent: DataFrame, texts: DataFrame) -> DataFrame:
     texts, so that only the texts it names are moved.
     """
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    held = texts.join(F.broadcast(sent) if sent.count() <= BROADCAST_ROWS else sent, "node").repartition(parts, "group").sortWithinPartitions("group", "asks")
+    held = texts.join(sent_if_small(sent), "node").repartition(parts, "group").sortWithinPartitions("group", "asks")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, inside = None, []
@@ -176,7 +181,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     # Prefix shingles that several documents have, each with its smallest document: the hub.
     within = Window.partitionBy("shingle").orderBy("node")
     tokens = (
-        signed.join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+        signed.join(sent_if_small(classes.select(F.col("node").alias("doc_id"))), "doc_id", "left_semi")
         .select(F.col("doc_id").alias("node"), "n", F.explode("prefix").alias("shingle"))
         .withColumn("hub", F.first("node").over(within)).withColumn("after", F.lead("node").over(within))
     )
