@@ -7,7 +7,8 @@ well-filled bins of one parent into the other, drops the bins that now repeat a
 piece, and puts the displaced pieces back best-fit.  Several islands evolve each
 block from different seeds; between generations the best packing of every island
 migrates to the next one.  An island stops as soon as it reaches the lower bound
-(total length over capacity), which nothing can beat.  Bins that stay badly
+(total length over capacity, or the pieces longer than half of it), which nothing
+can beat.  Bins that stay badly
 filled are then pooled across blocks and packed again.
 
 Only piece lengths take part; texts and ids never move.
@@ -100,7 +101,7 @@ def crossover(one: Bins, other: Bins, lengths: list[int], capacity: int, rng: ra
 
 def evolve(lengths: list[int], capacity: int, elites: list[Bins], seed: int) -> Bins:
     """The best packing an island finds from ``elites`` and its own random starts."""
-    bound = -(-sum(lengths) // capacity)
+    bound = max(-(-sum(lengths) // capacity), sum(2 * n > capacity for n in lengths))
     rank = lambda bins: fitness(bins, lengths, capacity)
     people = [*elites, best_fit(list(range(len(lengths))), lengths, capacity, [])]
     best = max(people, key=rank)
