@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent, surrounded by any number of spaces.
-PLAIN_NUMBER_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
-NAN_PATTERN = r"^ *NaN *$"
+PLAIN_NUMBER_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+NAN_PATTERN = r"^ *NaN *\z"
 
 # Layout of the export's order and shipping times, e.g. 3/4/2015 20:48.
 ORDER_TIME_FORMAT = "M/d/yyyy H:mm"
@@ -62,7 +62,9 @@ def parse_order_time(c: Column | str, fmt: str = ORDER_TIME_FORMAT, strict: bool
     through unchanged.
     """
     text = _col(c)
-    fits = F.try_to_timestamp(text, F.lit(fmt)).isNotNull()
+    # A year of more than four digits, or before year 0, is written with a sign; the export has none.
+    signed = text.cast("string").rlike(r"(^|/)[+-]")
+    fits = F.try_to_timestamp(text, F.lit(fmt)).isNotNull() & ~signed
     parsed = F.when(fits, F.to_timestamp_ntz(text, F.lit(fmt)))
     if strict:
         parsed = F.when(text.isNotNull() & ~fits, _fail("not an order time: ", text)).otherwise(parsed)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.parsing import parse_order_time
-from orderlens.operators import cleaning, dashboard, model, quality, reports, requests
+from orderlens.operators import cleaning, dashboard, model, quality, reports, requests, trends
 from orderlens.operators.cleaning import clean_orders
 from orderlens.plans import incremental, jobs, refresh
 from orderlens.schema import NUMERIC_COLUMNS, TEXT_COLUMNS, struct
@@ -403,13 +403,26 @@ def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.nightly_refresh(spark, f"{source_dir.rstrip('/')}/order_export.parquet", root, tag="nightly")
 
 
-# Export days merged per commit when replaying the whole export history; a
-# daily production run merges one day per commit.
-REPLAY_DAYS_PER_COMMIT = 91
-
-
 def incremental_clean_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """The clean layer built by merging the export day by day into a stored table."""
     table = storage.work_location(spark, "incremental_clean")
-    incremental.merge_export_by_day(spark, export_rows(spark, source_dir), table, days_per_commit=REPLAY_DAYS_PER_COMMIT)
+    incremental.merge_export_by_day(spark, export_rows(spark, source_dir), table)
     return incremental.read_merged_table(spark, table)
+
+
+# --- trends -------------------------------------------------------------------
+
+
+def late_rate_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late-delivery rate per sales market and order region."""
+    return trends.late_rate_by_region(export_rows(spark, source_dir))
+
+
+def late_rate_trailing_28_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each destination country's late-delivery rate over the 28 days up to each order day."""
+    return trends.trailing_late_rate(feature_rows(spark, source_dir))
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers who order again, per month of first order and months since."""
+    return trends.customer_retention(export_rows(spark, source_dir))

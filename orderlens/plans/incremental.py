@@ -10,15 +10,17 @@ null-safe anti-join on the 18 canonical columns, and commits the rest.  So:
   the first time it appears and never again;
 * merging a day that is already merged adds nothing (the anti-join removes
   every line), so a rerun after a stop is harmless;
-* a restart resumes at the first day after the newest committed tag.
+* a restart resumes at the last merged day, so rows exported later on that day
+  are merged too.
 
 Each commit is partitioned by order year and month.  A re-sent line keeps its
 order date, so a batch can only repeat lines of the months it touches; the
 anti-join reads just those partitions of the stored table (the month list is
 bounded by the calendar), so a daily merge does not rescan years of history.
 
-Consecutive days may be merged in one commit (``days_per_commit``) when
-catching up; the result is the same as merging them one by one.
+All pending days are merged in one commit.  Each line keeps the export day that
+first brought it, so the additions of every day are known as if the days had
+been merged one by one.
 """
 
 from __future__ import annotations
@@ -29,31 +31,37 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
-from orderlens.operators.cleaning import add_clean_columns, drop_duplicate_lines, drop_incomplete_lines, normalise_lines
-from orderlens.schema import CANONICAL_COLUMNS, CLEAN_SCHEMA, struct
+from orderlens.operators.cleaning import add_clean_columns, drop_incomplete_lines, normalise_lines
+from orderlens.schema import CANONICAL_COLUMNS, CLEAN_SCHEMA
 from orderlens.sources import storage
 
 log = logging.getLogger("orderlens.incremental")
 
 _DAY_TAG = "through"
+_AGAIN_TAG = "again"
+FIRST_DAY = "first_exported_on"
 
 
 @dataclass(frozen=True)
 class MergeResult:
-    first_day: str
-    last_day: str
+    """The lines that an export day added."""
+
+    day: str
     rows_added: int
 
 
 MONTH_COLUMNS = ["order_year", "order_month"]
-MERGED_SCHEMA = struct(
-    [(f.name, f.dataType.simpleString()) for f in CLEAN_SCHEMA.fields] + [("order_year", "int"), ("order_month", "int")]
-)
+MERGED_SCHEMA = StructType([
+    *CLEAN_SCHEMA.fields,
+    StructField(FIRST_DAY, DateType()),
+    *(StructField(c, IntegerType()) for c in MONTH_COLUMNS),
+])
 
 
-def _stored(spark: SparkSession, table: str) -> DataFrame:
-    return storage.read_append_log(spark, table, MERGED_SCHEMA)
+def _stored(spark: SparkSession, table: str, version: str | None = None) -> DataFrame:
+    return storage.read_append_log(spark, table, MERGED_SCHEMA, version=version)
 
 
 def read_merged_table(spark: SparkSession, table: str) -> DataFrame:
@@ -68,9 +76,10 @@ def merged_through(spark: SparkSession, table: str) -> str | None:
     return max(days) if days else None
 
 
-def merge_rows(spark: SparkSession, raw: DataFrame, table: str, last_day: str) -> int:
-    """Merge raw export rows into the table as one commit; returns the rows added."""
-    new_lines = drop_incomplete_lines(drop_duplicate_lines(normalise_lines(raw), CANONICAL_COLUMNS))
+def merge_rows(spark: SparkSession, raw: DataFrame, table: str, tag: str) -> storage.WriteResult:
+    """Merge raw export rows into the table as one commit."""
+    lines = drop_incomplete_lines(normalise_lines(raw, keep=["exported_at"]))
+    new_lines = lines.groupBy(*CANONICAL_COLUMNS).agg(F.to_date(F.min("exported_at")).alias(FIRST_DAY))
     new_lines = new_lines.withColumns({"order_year": F.year("order_date"), "order_month": F.month("order_date")})
     # The batch's distinct lines feed both the month list and the anti-join.
     new_lines = new_lines.persist(StorageLevel.MEMORY_AND_DISK)
@@ -82,47 +91,38 @@ def merge_rows(spark: SparkSession, raw: DataFrame, table: str, last_day: str) -
         present = [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in CANONICAL_COLUMNS]
         fresh = add_clean_columns(new_lines.join(existing, present, "left_anti"))
         written = storage.append_batch(
-            fresh.select(*MERGED_SCHEMA.fieldNames()), table, tag=f"{_DAY_TAG}_{last_day}", partition_by=MONTH_COLUMNS
+            fresh.select(*MERGED_SCHEMA.fieldNames()), table, tag=tag, partition_by=MONTH_COLUMNS
         )
     finally:
         new_lines.unpersist()
-    return written.rows_written
+    return written
 
 
-def _exported_between(first_day: str, last_day: str):
-    """exported_at within the given calendar days, as a plain range that reaches the Parquet scan."""
-    start = F.lit(f"{first_day} 00:00:00").cast("timestamp_ntz")
-    end = F.date_add(F.lit(last_day).cast("date"), 1).cast("timestamp_ntz")
-    return (F.col("exported_at") >= start) & (F.col("exported_at") < end)
+def _exported_from(day: str):
+    """exported_at on a calendar day or later, as a plain comparison that reaches the Parquet scan."""
+    return F.col("exported_at") >= F.lit(f"{day} 00:00:00").cast("timestamp_ntz")
 
 
-def export_days(raw: DataFrame) -> list[str]:
-    """The distinct calendar days of ``exported_at``, in order (one small aggregate)."""
-    days = raw.select(F.to_date("exported_at").cast("string").alias("day")).distinct().orderBy("day")
-    return [r["day"] for r in days.collect()]
+def _exported_until(day: str):
+    return F.col("exported_at") < F.date_add(F.lit(day).cast("date"), 1).cast("timestamp_ntz")
 
 
-def merge_export_by_day(
-    spark: SparkSession,
-    raw: DataFrame,
-    table: str,
-    days_per_commit: int = 1,
-    until_day: str | None = None,
-) -> list[MergeResult]:
-    """Merge every export day after the last merged one, in order, ``days_per_commit`` days per commit."""
+def merge_export_by_day(spark: SparkSession, raw: DataFrame, table: str, until_day: str | None = None) -> list[MergeResult]:
+    """Merge all export rows from the last merged day on; returns what each day added, in order."""
     done = merged_through(spark, table)
-    pending = [d for d in export_days(raw) if (done is None or d > done) and (until_day is None or d <= until_day)]
-    results = []
-    for start in range(0, len(pending), max(1, days_per_commit)):
-        chunk = pending[start : start + days_per_commit]
-        rows = raw.filter(_exported_between(chunk[0], chunk[-1]))
-        added = merge_rows(spark, rows, table, chunk[-1])
-        results.append(MergeResult(chunk[0], chunk[-1], added))
-        log.info("merged export days %s..%s: %d new lines", chunk[0], chunk[-1], added)
+    pending = raw.filter(_exported_from(done)) if done else raw
+    pending = pending.filter(_exported_until(until_day)) if until_day else pending
+    last_day = pending.agg(F.to_date(F.max("exported_at")).cast("string")).first()[0]
+    if last_day is None:
+        return []
+    written = merge_rows(spark, pending, table, f"{_DAY_TAG}_{last_day}")
+    batch = _stored(spark, table, written.version).groupBy(F.col(FIRST_DAY).cast("string").alias("day")).count()
+    results = [MergeResult(r["day"], r["count"]) for r in batch.orderBy("day").collect()]
+    log.info("merged the export through %s: %d new lines", last_day, written.rows_written)
     return results
 
 
 def remerge_day(spark: SparkSession, raw: DataFrame, table: str, day: str) -> int:
-    """Merge one export day again (for example after a stop); adds nothing if it was merged before."""
-    rows = raw.filter(_exported_between(day, day))
-    return merge_rows(spark, rows, table, merged_through(spark, table) or day)
+    """Merge one export day again; adds nothing if it was merged before, and doesn't move the point of restart."""
+    rows = raw.filter(_exported_from(day) & _exported_until(day))
+    return merge_rows(spark, rows, table, f"{_AGAIN_TAG}_{day}").rows_written

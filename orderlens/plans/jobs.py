@@ -172,8 +172,10 @@ def train_by_spec(spark: SparkSession, features: DataFrame, runs: DataFrame, met
     under ``metrics_location/<run_id>`` when a location is given.
     """
     rows = []
-    for row in runs.orderBy("run_id").collect():
-        spec = model.spec_from_row(row)
+    settings = [(row, model.spec_from_row(row)) for row in runs.orderBy("run_id").collect()]
+    for _, spec in settings:
+        spec.check(features.columns)
+    for row, spec in settings:
         run = model.train_and_evaluate(features, spec)
         rows.append((int(row["run_id"]), run.train_rows, run.test_rows, run.accuracy, run.area_under_roc))
         if metrics_location:

@@ -15,36 +15,18 @@ from orderlens.operators.cleaning import require_fields
 from orderlens.schema import EXPORT_SCHEMA, EXPORT_TO_CANONICAL
 
 
-def spread_small_input(df: DataFrame, key: str = "order_item_id", parallelism: int | None = None) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer partitions than there are cores.
-
-    A large export arrives as many files and row groups and scans in parallel
-    on its own, so it is returned unchanged.  A small export held in a single
-    row group would otherwise be parsed and pre-aggregated by one task; one
-    hash exchange on the row id (no sort, unlike a round-robin repartition)
-    lets every core do that work.
-    """
-    wanted = parallelism or df.sparkSession.sparkContext.defaultParallelism
-    if key in df.columns and df.rdd.getNumPartitions() < wanted:
-        return df.repartition(wanted, key)
-    return df
-
-
-def read_order_export(spark: SparkSession, path: str, fmt: str = "parquet", spread: bool = True) -> DataFrame:
+def read_order_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the raw export with its declared column types, values unchanged.
 
     The file's own columns are checked against the 18 fields the clean stage
     needs; a missing one fails with an error naming it.  Declared columns come
     first, typed as declared, and any extra columns are carried through.
-    Column pruning still reaches the scan through the exchange that
-    ``spread_small_input`` may add.
     """
     found = spark.read.format(fmt).load(path)
     require_fields(found, EXPORT_TO_CANONICAL, what=f"order export at {path}")
     declared = [f for f in EXPORT_SCHEMA.fields if f.name in found.columns]
     extras = [c for c in found.columns if c not in {f.name for f in declared}]
-    typed = found.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared], *extras)
-    return spread_small_input(typed) if spread else typed
+    return found.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared], *extras)
 
 
 def read_order_csv(
@@ -59,7 +41,8 @@ def read_order_csv(
     Quoted fields may hold commas, doubled quotes and line breaks; surrounding
     spaces and tabs are kept; an empty field, quoted or not, reads as NULL.
     ``headers`` maps CSV header -> canonical column; extra headers are ignored
-    and a missing one fails with an error naming it.
+    and a missing one fails with an error naming it.  Files are read together, so
+    all need the same header order; a file that differs fails the read.
 
     ``multi_line`` is needed for quoted line breaks and makes each file one
     task, so a large export should arrive as many files.
@@ -72,6 +55,7 @@ def read_order_csv(
         .option("escape", '"')
         .option("encoding", encoding)
         .option("mode", "FAILFAST")
+        .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

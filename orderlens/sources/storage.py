@@ -207,14 +207,18 @@ def append_batch(
     return WriteResult(location=location, version=version, rows_written=int(rows))
 
 
-def read_append_log(spark: SparkSession, location: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+def read_append_log(
+    spark: SparkSession, location: str, schema: StructType, fmt: str = "parquet", version: str | None = None
+) -> DataFrame:
     """Union of every complete batch at ``location``, read as one table; empty (with the schema) when none.
 
+    ``version`` limits it to one batch.
+
     The batch folder is a partition column, so batches left by a stopped write
     are pruned by a partition filter, and filters on the other partition
     columns prune as usual.
     """
-    batches = committed_batches(spark, location)
+    batches = [b for b in committed_batches(spark, location) if version in (None, b)]
     if not batches:
         return spark.createDataFrame([], schema)
     full = StructType(schema.fields + [StructField(BATCH_COLUMN, StringType(), True)])

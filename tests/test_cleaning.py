@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from orderlens.functions import parsing
 from orderlens.operators import cleaning, quality
 from orderlens.operators.features import order_features
 from orderlens.schema import CANONICAL_COLUMNS, CLEAN_SCHEMA, FEATURE_SCHEMA
@@ -204,3 +205,9 @@ def test_strict_numbers_fail_naming_the_value(spark):
         lines.collect()
     ok = cleaning.normalise_lines(export_rows(spark, [{}, {"sales_per_customer": "NaN"}]), strict=True)
     assert ok.count() == 2
+
+
+def test_line_breaks_signs_and_long_years_are_not_numbers_or_times(spark):
+    texts = ["5\n", "5\r\n", "NaN\n", "3/13/+12016 2:30", "3/13/-2016 2:30", "3/13/12016 2:30"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert all(row == (None, None) for row in df.select(parsing.lenient_double("t"), parsing.parse_order_time("t")).collect())

@@ -33,7 +33,7 @@ def test_reports_do_not_depend_on_partition_count(spark, data_dir):
     assert results[0] == results[1]
 
 
-_PLAIN = re.compile(r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$")
+_PLAIN = re.compile(r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\Z")
 
 
 def _expected(text):

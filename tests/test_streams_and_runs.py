@@ -77,9 +77,30 @@ def test_day_by_day_merge_equals_full_rebuild_and_is_idempotent(spark, scratch):
     assert multiset(incremental.read_merged_table(spark, table)) == multiset(full)
     assert incremental.remerge_day(spark, raw, table, "2017-01-04") == 0
     assert multiset(incremental.read_merged_table(spark, table)) == multiset(full)
-    batched = f"{scratch}/batched"
-    incremental.merge_export_by_day(spark, raw, batched, days_per_commit=30)
-    assert multiset(incremental.read_merged_table(spark, batched)) == multiset(full)
+
+
+def test_replay_reports_the_additions_of_each_day(spark, scratch):
+    raw = _history(spark)
+    at_once = incremental.merge_export_by_day(spark, raw, f"{scratch}/at_once")
+    days = [r.day for r in at_once]
+    singly = [x for day in days for x in incremental.merge_export_by_day(spark, raw, f"{scratch}/singly", until_day=day)]
+    assert at_once == singly
+    assert multiset(incremental.read_merged_table(spark, f"{scratch}/at_once")) == multiset(clean_orders(raw))
+
+
+def test_rows_exported_later_on_a_merged_day_are_merged(spark, scratch):
+    raw = _history(spark)
+    noon = raw.exported_at < "2017-01-03 12:00:00"
+    incremental.merge_export_by_day(spark, raw.where(noon), f"{scratch}/parts")
+    incremental.merge_export_by_day(spark, raw, f"{scratch}/parts")
+    assert multiset(incremental.read_merged_table(spark, f"{scratch}/parts")) == multiset(clean_orders(raw))
+
+
+def test_merging_one_day_again_does_not_hide_earlier_days(spark, scratch):
+    raw = _history(spark)
+    incremental.remerge_day(spark, raw, f"{scratch}/again", "2017-01-04")
+    incremental.merge_export_by_day(spark, raw, f"{scratch}/again")
+    assert multiset(incremental.read_merged_table(spark, f"{scratch}/again")) == multiset(clean_orders(raw))
 
 
 def test_nightly_refresh_resumes_unfinished_stages_only(spark, scratch, data_dir):
