@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.texts import filled, per_slice
-from orderlens.llm.tokenize import TextEncoder
+from orderlens.llm.tokenize import ENCODED_BYTES, shared_encoder
 from orderlens.sources import storage
 
 BLOCK_PIECES = 4096
@@ -44,12 +44,8 @@ Bins = list[list[int]]
 
 def token_pieces(documents: DataFrame, vocabulary: str, end_id: int, capacity: int) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` of each document's ids, cut at ``capacity``."""
-    encoder: list[TextEncoder] = []
-
     def cut(rows: pa.RecordBatch) -> pa.RecordBatch:
-        if not encoder:
-            encoder.append(TextEncoder(vocabulary))
-        ids, first = encoder[0].encode(filled(rows["text"]), end_id)
+        ids, first = shared_encoder(vocabulary).encode(filled(rows["text"]), end_id)
         ids = ids.astype("<u4")
         found = [
             (doc, number, start, min(capacity, size - start), zlib.crc32(ids[at + start : at + min(start + capacity, size)]))
@@ -62,7 +58,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, end_id: int, capacity: i
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    return documents.select("doc_id", "text").mapInArrow(per_slice("text", cut), schema)
+    return documents.select("doc_id", "text").mapInArrow(per_slice("text", cut, ENCODED_BYTES), schema)
 
 
 def best_fit(items: list[int], lengths: list[int], capacity: int, bins: Bins) -> Bins:

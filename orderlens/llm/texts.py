@@ -36,12 +36,12 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         yield batch.slice(start, end - start)
 
 
-def per_slice(column: str, work: Callable[[pa.RecordBatch], pa.RecordBatch]):
+def per_slice(column: str, work: Callable[[pa.RecordBatch], pa.RecordBatch], limit: int = SLICE_BYTES):
     """A function for ``mapInArrow`` that applies ``work`` to bounded slices of each batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, column):
+            for part in slices(batch, column, limit):
                 yield work(part)
 
     return run

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import files
 from orderlens.llm.texts import filled, slices
-from orderlens.llm.tokenize import TextEncoder
+from orderlens.llm.tokenize import ENCODED_BYTES, shared_encoder
 
 RANK_BLOCK = 512
 FOOTER = "<QI"
@@ -142,9 +142,9 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: str, end_id
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, out, place, index, tokens, part = TextEncoder(vocabulary), None, 0, [], 0, None
+        encoder, out, place, index, tokens, part = shared_encoder(vocabulary), None, 0, [], 0, None
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", ENCODED_BYTES):
                 if out is None:
                     path, out = files.create(folder, ".tokens")
                     part = rows["part"][0].as_py()

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.texts import filled, per_slice
-from orderlens.llm.tokenize import TextEncoder
+from orderlens.llm.tokenize import ENCODED_BYTES, shared_encoder
 from orderlens.sources import storage
 
 GROUPS = ("source", "lang", "tokenizer")
@@ -31,17 +31,13 @@ TOTALS = "source string, lang string, tokenizer string, documents long, tokens l
 
 def count_tokens(documents: DataFrame, vocabulary: str, tokenizer: str) -> DataFrame:
     """``doc_id, source, lang, tokenizer, tokens`` for each document; ``tokenizer`` names the version."""
-    encoder: list[TextEncoder] = []
-
     def count(rows: pa.RecordBatch) -> pa.RecordBatch:
-        if not encoder:
-            encoder.append(TextEncoder(vocabulary))
-        _, first = encoder[0].encode(filled(rows["text"]))
+        _, first = shared_encoder(vocabulary).encode(filled(rows["text"]))
         kept = [rows[c] for c in ("doc_id", "source", "lang")]
         return pa.RecordBatch.from_arrays([*kept, pa.array(np.diff(first))], ["doc_id", "source", "lang", "tokens"])
 
     counted = documents.select("doc_id", "source", "lang", "text").mapInArrow(
-        per_slice("text", count), "doc_id long, source string, lang string, tokens long"
+        per_slice("text", count, ENCODED_BYTES), "doc_id long, source string, lang string, tokens long"
     )
     return counted.withColumn("tokenizer", F.lit(tokenizer))
 

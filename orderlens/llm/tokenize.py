@@ -2,12 +2,13 @@
 
 Many vocabularies drop white space and never join characters across it.  For
 those, a text's ids are the ids of its words in order, so each distinct word is
-encoded once per task and looked up afterwards.  A vocabulary that treats white
+encoded once per Python worker and looked up afterwards.  A vocabulary that treats white
 space otherwise is detected when it is loaded, and whole texts are encoded.
 """
 
 from __future__ import annotations
 
+import functools
 import os
 
 import numpy as np
@@ -18,11 +19,13 @@ from orderlens.llm.texts import words
 
 # Punctuation that may be cut from the end of a word without changing its ids.
 TRAILING = ".,;:!?&*#%$"
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 1_500_000
+#: Text encoded at a time; the work arrays take about 25 times as much.
+ENCODED_BYTES = 4 << 20
 
 
 class TextEncoder:
-    """Encodes columns of texts; one instance serves one task."""
+    """Encodes columns of texts, remembering the words it has seen."""
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -95,3 +98,9 @@ class TextEncoder:
         total = int(ends[-1]) if len(ends) else 0
         ids = self._ids[np.repeat(self._start[used] - (ends - lengths), lengths) + np.arange(total)]
         return ids, np.concatenate(([0], ends[1::2]))[first]
+
+
+@functools.cache
+def shared_encoder(vocabulary: str) -> TextEncoder:
+    """The encoder of this Python worker, which keeps its words from one task to the next."""
+    return TextEncoder(vocabulary)
