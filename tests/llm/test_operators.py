@@ -140,6 +140,18 @@ def test_codes_give_any_id_without_decoding():
     assert [segment[i] for i in range(len(ids))] == ids.tolist() == segment.all().tolist()
 
 
+def least_bins(lengths: list[int], capacity: int) -> int:
+    """A proven lower bound: long pieces need bins of their own, and medium ones fill what room those leave."""
+
+    def bound(small: int) -> int:
+        long = [n for n in lengths if 2 * n > capacity]
+        room = sum(capacity - n for n in long if n <= capacity - small)
+        medium = sum(n for n in lengths if small <= n and 2 * n <= capacity)
+        return len(long) + max(0, -(-(medium - room) // capacity))
+
+    return max(bound(small) for small in range(capacity // 2 + 1))
+
+
 def test_packing_places_every_piece_once_without_gaps(spark):
     rng = random.Random(2)
     lengths = [100, 100, *(rng.randint(1, 99) for _ in range(500))]
@@ -151,8 +163,7 @@ def test_packing_places_every_piece_once_without_gaps(spark):
     for placed in map(sorted, sequences.values()):
         assert [at for at, _ in placed] == [sum(n for _, n in placed[:i]) for i in range(len(placed))]
         assert sum(n for _, n in placed) <= 100
-    # No two pieces over half the capacity fit together, so there are at least as many sequences.
-    assert len(sequences) <= max(-(-sum(lengths) // 100), sum(n > 50 for n in lengths)) + 2
+    assert len(sequences) <= least_bins(lengths, 100) + 1
 
 
 def test_crossover_keeps_every_item():
