@@ -62,7 +62,8 @@ class TextEncoder:
         if "<|" in word:
             return word, ""
         body = word.rstrip(TRAILING)
-        if not body or not body[-1].isalpha():
+        # The last letter must stay one in lower case: a dotted capital I turns into a letter and a mark.
+        if not body or not body.lower()[-1].isalpha():
             return word, ""
         return (body.lower() if max(body) < "Ā" else body), word[len(body):]
 

@@ -44,7 +44,7 @@ def texts() -> dict[int, str | None]:
     return {
         3: base, 4: base, 7: " ".join(near), 8: f"{prose(3, 40)} {passage}\n{prose(4, 30)}", 9: f"{passage} {prose(5, 50)}",
         11: None, 12: "", 13: " \n ", 14: "one Two three", 15: "ONE two three", 16: "x" * 3000, 17: "é" * 500 + prose(6, 20),
-        20: f"{passage} {passage}", 21: "It's <|endoftext|>, ok?! 42kg ÀÉÎ Σας naïve…", 22: prose(7, 9000), 23: "a b c d e f",
+        20: f"{passage} {passage}", 21: "It's <|endoftext|>, ok?! 42kg ÀÉÎ Σας naïve… İ, Aİ?", 22: prose(7, 9000), 23: "a b c d e f",
     }
 
 
