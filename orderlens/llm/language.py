@@ -2,8 +2,9 @@
 
 A language is a zstandard raw-content dictionary of sample text.  A text is
 compressed with each dictionary in turn, block by block, and the language whose
-dictionary gives the smallest total wins.  A narrow lead over the runner-up
-means the text resembles none of the languages in particular: it is rejected.
+dictionary gives the smallest total wins.  A text with a narrow lead over the
+runner-up is compressed again more thoroughly.  If the lead stays narrow, the
+text resembles none of the languages in particular: it is rejected.
 
 Defined cases: a text that is missing or has no letter is ``und`` with score 0
 and rejected; labels that are missing are not learned from.
@@ -25,7 +26,8 @@ from orderlens.llm.texts import per_slice
 SAMPLE_TEXTS = 500
 SAMPLE_CHARS = 300
 BLOCK_BYTES = 4096
-LEVEL = 3
+#: Compression levels: the usual one, and that of the second look at a narrow lead.
+LEVELS = (3, 9)
 NARROW = 0.005
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
@@ -60,24 +62,29 @@ class CompressionClassifier:
     """Compares a text's compressed sizes; one instance serves one task."""
 
     def __init__(self, dictionaries: dict[str, bytes]):
-        self._packers = {}
-        for lang, content in sorted(dictionaries.items()):
-            known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            known.precompute_compress(level=LEVEL)
-            self._packers[lang] = zstandard.ZstdCompressor(
-                level=LEVEL, dict_data=known, write_content_size=False, write_checksum=False, write_dict_id=False
-            )
+        self._packers = [{lang: self._packer(dictionaries[lang], level) for lang in sorted(dictionaries)} for level in LEVELS]
+
+    @staticmethod
+    def _packer(content: bytes, level: int) -> zstandard.ZstdCompressor:
+        known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        known.precompute_compress(level=level)
+        return zstandard.ZstdCompressor(
+            level=level, dict_data=known, write_content_size=False, write_checksum=False, write_dict_id=False
+        )
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, score (0 to 1) and whether the text is rejected."""
-        if not text or not LETTER.search(text) or not self._packers:
+        if not text or not LETTER.search(text) or not self._packers[0]:
             return UNDETERMINED, 0.0, True
         data = letters(text)
         blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
-        sizes = sorted((sum(len(p.compress(b)) for b in blocks), lang) for lang, p in self._packers.items())
-        if len(sizes) == 1:
-            return sizes[0][1], 1.0, False
-        lead = 1 - sizes[0][0] / sizes[1][0]
+        for packers in self._packers:
+            sizes = sorted((sum(len(p.compress(b)) for b in blocks), lang) for lang, p in packers.items())
+            if len(sizes) == 1:
+                return sizes[0][1], 1.0, False
+            lead = 1 - sizes[0][0] / sizes[1][0]
+            if lead >= NARROW:
+                break
         return sizes[0][1], lead, lead < NARROW
 
 
