@@ -158,6 +158,7 @@ def _sql_normalised_select(keep: Iterable[str] = ()) -> str:
 NORMALISED_LINES_SQL = _sql_normalised_select()
 NORMALISED_LINES_WITH_IDS_SQL = _sql_normalised_select(keep=("order_item_id", "exported_at"))
 NORMALISED_LINES_WITH_REGION_SQL = _sql_normalised_select(keep=("market", "order_region"))
+NORMALISED_LINES_WITH_ORDER_SQL = _sql_normalised_select(keep=("order_item_id", "order_id", "exported_at"))
 DISTINCT_LINES_SQL = f"SELECT DISTINCT * FROM ({NORMALISED_LINES_SQL})"
 _CRITICAL_SQL = " AND ".join(
     f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c in DOUBLE_COLUMNS else "") for c in CRITICAL_COLUMNS

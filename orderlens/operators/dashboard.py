@@ -165,6 +165,13 @@ PANELS = {
 }
 
 
+#: The feature columns that the panels read.
+PANEL_COLUMNS = [
+    "order_country", "category_name", "order_year", "order_month", "sales_per_customer", "late_delivery_risk",
+    "shipping_delay", "profit_margin", "delivery_status", "shipping_mode", "order_date",
+]
+
+
 @contextmanager
 def snapshot(
     features: DataFrame,
@@ -178,11 +185,7 @@ def snapshot(
     The slice keeps only the columns the panels read and is released when the
     ``with`` block ends.
     """
-    needed = sorted(
-        {"order_country", "category_name", "order_year", "order_month", "sales_per_customer", "late_delivery_risk",
-         "shipping_delay", "profit_margin", "delivery_status", "shipping_mode", "order_date"}
-    )
-    sliced = select_orders(features, countries, categories, years).select(*needed).persist(storage)
+    sliced = select_orders(features, countries, categories, years).select(*PANEL_COLUMNS).persist(storage)
     try:
         yield {name: panel(sliced) for name, panel in PANELS.items()}
     finally:
@@ -242,3 +245,34 @@ SELECT_ORDERS_SQL = """
 SELECT * FROM ({features})
 WHERE order_country IN ('Valdoria', 'M\u00e9ridia') AND order_year IN (2016, 2017)
 """
+
+#: A selection of three countries, leisure and household categories, and two years.
+EXAMPLE_SELECTION = {
+    "countries": ["Valdoria", "Ostmark Republic", "M\u00e9ridia"],
+    "categories": [
+        "Trail Packs", "Tent Shelters", "Paddle Gear", "Climbing Ropes", "Bike Parts", "Rowing Machines", "Tabletop Games",
+        "Garden Hoses", "Cookware", "Espresso Makers", "Desk Lamps",
+    ],
+    "years": [2016, 2017],
+}
+_SELECTED_SQL = "SELECT * FROM ({{features}}) WHERE order_country IN ({}) AND category_name IN ({}) AND order_year IN ({})".format(
+    *(", ".join(f"'{v}'" if isinstance(v, str) else str(v) for v in values) for values in EXAMPLE_SELECTION.values())
+)
+_PANEL_SQL = {
+    "kpi_totals": (KPI_TOTALS_SQL, "1"),
+    "country_count": (COUNTRY_COUNT_SQL, "1"),
+    "top_categories": (TOP_CATEGORIES_SQL, "sales DESC, category_name NULLS FIRST"),
+    "delivery_status_mix": (DELIVERY_STATUS_MIX_SQL, "orders DESC, delivery_status NULLS FIRST"),
+    "country_performance": (COUNTRY_PERFORMANCE_SQL, "orders DESC, order_country NULLS FIRST"),
+    "monthly_trend": (MONTHLY_TREND_SQL, "order_year NULLS FIRST, order_month NULLS FIRST"),
+    "risk_by_mode": (RISK_BY_MODE_SQL, "late_delivery_rate DESC NULLS LAST, shipping_mode NULLS FIRST"),
+    "top_order_lines": (
+        TOP_ORDER_LINES_SQL,
+        "sales_per_customer DESC, " + ", ".join(f"{c} NULLS FIRST" for c in TOP_LINE_TIES),
+    ),
+}
+SNAPSHOT_TABLE_SQL = " UNION ALL BY NAME ".join(
+    f"SELECT '{name}' AS panel, CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS position, * "
+    f"FROM ({sql.replace('{features}', _SELECTED_SQL)})"
+    for name, (sql, order) in _PANEL_SQL.items()
+)

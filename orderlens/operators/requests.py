@@ -25,6 +25,7 @@ and falls back to a sort-merge join otherwise.
 
 from __future__ import annotations
 
+import functools
 import itertools
 from dataclasses import dataclass
 
@@ -32,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.rounding import duckdb_half_up, half_up
-from orderlens.operators.dashboard import TOP_LINE_COLUMNS, top_line_order
+from orderlens.operators.dashboard import PANEL_COLUMNS, PANELS, TOP_LINE_COLUMNS, select_orders, top_line_order
 from orderlens.sources.storage import shared_dir
 
 SELECTION_KEYS = ["order_country", "category_name", "order_year"]
@@ -332,7 +333,8 @@ SELECT request_id, order_date, category_name, order_country, shipping_mode, deli
 def panel_order(panel: str) -> list[Column]:
     """Sort order of a panel's rows within a request, as shown on the page."""
     orders = {
-        "kpi_totals": lambda: [F.col("request_id")],
+        "kpi_totals": lambda: [F.lit(1)],
+        "country_count": lambda: [F.lit(1)],
         "top_categories": lambda: [F.desc("sales"), F.asc_nulls_first("category_name")],
         "delivery_status_mix": lambda: [F.desc("orders"), F.asc_nulls_first("delivery_status")],
         "country_performance": lambda: [F.desc("orders"), F.asc_nulls_first("order_country")],
@@ -343,6 +345,22 @@ def panel_order(panel: str) -> list[Column]:
     return orders[panel]()
 
 
+def snapshot_table(features: DataFrame, countries=(), categories=(), years=()) -> DataFrame:
+    """All eight panels of one selection as one table: ``panel, position``, then the panels' own columns.
+
+    Columns that a panel lacks are NULL.  The selected rows are stored once and
+    every panel reads them; a panel has few rows, so one task can number them.
+    """
+    shared_dir(features.sparkSession)
+    selected = select_orders(features, countries, categories, years).select(*PANEL_COLUMNS).checkpoint()
+    parts = []
+    for name, panel in PANELS.items():
+        rows = panel(selected)
+        position = F.row_number().over(Window.orderBy(*panel_order(name))).alias("position")
+        parts.append(rows.select(F.lit(name).alias("panel"), position, *rows.columns))
+    return functools.reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+
+
 def snapshot_per_request(features: DataFrame, requests: DataFrame) -> DataFrame:
     """Every panel of every request in long form: (request_id, panel, position, row as JSON).
 

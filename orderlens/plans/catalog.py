@@ -16,7 +16,7 @@ from orderlens.functions.parsing import parse_order_time
 from orderlens.operators import cleaning, dashboard, model, quality, reports, requests, trends
 from orderlens.operators.cleaning import clean_orders
 from orderlens.plans import incremental, jobs, refresh
-from orderlens.schema import NUMERIC_COLUMNS, TEXT_COLUMNS, struct
+from orderlens.schema import NUMERIC_COLUMNS, TEXT_COLUMNS
 from orderlens.sources import storage
 from orderlens.sources.export import read_order_export as read_export
 
@@ -358,28 +358,19 @@ def assemble_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _training(spark: SparkSession, source_dir: str) -> jobs.TrainingResult:
-    root = storage.work_location(spark, "model")
-    return jobs.late_delivery_training_job(
-        spark, feature_layer(spark, source_dir), f"{root}/late_delivery_model", f"{root}/predictions"
-    )
+    return jobs.late_delivery_training_job(spark, feature_layer(spark, source_dir), storage.work_location(spark, "model"))
 
 
 def late_delivery_training_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train, evaluate and store; returns the stored metrics row."""
     result = _training(spark, source_dir)
-    return storage.read_dataset(spark, result.metrics_location, result.metrics.schema)
+    return storage.read_together(spark, result.location, "metrics")
 
 
 def late_delivery_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train, evaluate and store; returns the stored test predictions."""
     result = _training(spark, source_dir)
-    return storage.read_dataset(spark, result.predictions_location, PREDICTIONS_SCHEMA)
-
-
-PREDICTIONS_SCHEMA = struct(
-    [("category_name", "string"), ("order_country", "string"), ("shipping_mode", "string"),
-     ("late_delivery_risk", "int"), ("prediction", "int")]
-)
+    return storage.read_together(spark, result.location, "predictions")
 
 
 def train_late_delivery_by_spec(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -389,6 +380,24 @@ def train_late_delivery_by_spec(spark: SparkSession, source_dir: str) -> DataFra
     return jobs.train_by_spec(spark, features, runs, storage.work_location(spark, "model_runs"))
 
 
+def late_delivery_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much each input drives the late-delivery forest, for every stored model setting."""
+    runs = spark.read.parquet(f"{source_dir.rstrip('/')}/model_runs.parquet")
+    return jobs.drivers_by_spec(feature_rows(spark, source_dir), runs)
+
+
+def snapshot_for_selection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All eight panels of an example selection as one table, a row per panel row."""
+    return requests.snapshot_table(feature_rows(spark, source_dir), **dashboard.EXAMPLE_SELECTION)
+
+
+def order_table_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the order table, one row per order from the latest export of its lines, and read it back."""
+    location = storage.work_location(spark, "order_table")
+    jobs.order_table_job(spark, f"{source_dir.rstrip('/')}/order_export.parquet", location)
+    return spark.read.parquet(storage.current_copy(spark, location))
+
+
 def dashboard_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """All eight panels for every stored request, in long form."""
     return _per_request(spark, source_dir, requests.snapshot_per_request)

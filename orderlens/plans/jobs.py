@@ -22,7 +22,8 @@ from orderlens.operators import model
 from orderlens.operators.cleaning import add_clean_columns, normalise_lines
 from orderlens.operators.features import order_features, over_features
 from orderlens.operators.quality import audit_measures, line_counts
-from orderlens.operators.reports import REPORT_SQL, REPORTS
+from orderlens.operators.order_table import order_table
+from orderlens.operators.reports import REPORT_SQL, REPORTS, report_order
 from orderlens.schema import CANONICAL_COLUMNS, CLEAN_SCHEMA, CRITICAL_COLUMNS, FEATURE_SCHEMA
 from orderlens.sources import storage
 from orderlens.sources.export import read_order_export
@@ -118,50 +119,49 @@ def publish_analytics_reports(
 ) -> DataFrame:
     """Compute the four reports from the stored features and store each, sorted, as one file.
 
+    They become current together: a stopped job leaves the previous four.
     Returns one row per report: (report_name, rows_written).
     """
     features = read_feature_layer(spark, feature_location)
-    rows = []
-    for name, report in REPORTS.items():
-        # The report is a handful of sorted rows; coalescing the sorted result
-        # concatenates its range partitions in order, giving one sorted file.
-        single = report(features).coalesce(1)
-        written = storage.write_dataset(single, f"{report_root.rstrip('/')}/{name}", tag=tag)
-        rows.append((name, written.rows_written))
-    return spark.createDataFrame(rows, "report_name string, rows_written bigint")
+    # A report is a handful of rows, so one task can sort and write it.
+    tables = {name: report(features).coalesce(1).sortWithinPartitions(*report_order(name)) for name, report in REPORTS.items()}
+    rows = storage.write_together(tables, report_root, tag=tag)
+    return spark.createDataFrame(list(rows.items()), "report_name string, rows_written bigint")
+
+
+def order_table_job(spark: SparkSession, export_path: str, location: str, tag: str | None = None) -> storage.WriteResult:
+    """Raw export -> stored order table, one row per order."""
+    return storage.write_dataset(order_table(read_order_export(spark, export_path)), location, tag=tag)
 
 
 @dataclass
 class TrainingResult:
-    """The fitted pipeline, its metrics row and where metrics and predictions were stored."""
+    """The fitted pipeline, and where its ``metrics`` and ``predictions`` were stored together."""
 
     run: model.TrainingRun
-    metrics: DataFrame
-    metrics_location: str
-    predictions_location: str
+    location: str
 
 
 def late_delivery_training_job(
     spark: SparkSession,
     feature_location: str,
     model_location: str,
-    predictions_location: str,
     spec: model.ModelSpec = model.ModelSpec(),
     tag: str | None = None,
 ) -> TrainingResult:
-    """Stored features -> fitted forest; stores one metrics row and the scored test rows.
+    """Stored features -> fitted forest; stores one metrics row and the scored test rows as one copy.
 
     The fitted ``PipelineModel`` is returned so the caller can ``save`` it.
     """
     run = model.train_and_evaluate(read_feature_layer(spark, feature_location), spec)
     metrics = spark.createDataFrame([(run.accuracy, run.area_under_roc)], "accuracy double, area_under_roc double")
-    storage.write_dataset(metrics.coalesce(1), model_location, tag=tag)
-    written = storage.write_dataset(model.predictions(run.test_scored), predictions_location, tag=tag)
+    tables = {"metrics": metrics.coalesce(1), "predictions": model.predictions(run.test_scored)}
+    rows = storage.write_together(tables, model_location, tag=tag)
     log.info(
         "model: accuracy %.4f, area under ROC %.4f, %d test predictions stored, %d rows dropped for missing inputs",
-        run.accuracy, run.area_under_roc, written.rows_written, run.rows_dropped,
+        run.accuracy, run.area_under_roc, rows["predictions"], run.rows_dropped,
     )
-    return TrainingResult(run=run, metrics=metrics, metrics_location=model_location, predictions_location=predictions_location)
+    return TrainingResult(run=run, location=model_location)
 
 
 def train_by_spec(spark: SparkSession, features: DataFrame, runs: DataFrame, metrics_location: str | None = None) -> DataFrame:
@@ -184,6 +184,19 @@ def train_by_spec(spark: SparkSession, features: DataFrame, runs: DataFrame, met
     return spark.createDataFrame(rows, RUN_METRICS_SCHEMA)
 
 
+def drivers_by_spec(features: DataFrame, runs: DataFrame) -> DataFrame:
+    """``run_id, input_name, importance`` for every input of every model setting in ``runs``."""
+    settings = [(row["run_id"], model.spec_from_row(row)) for row in runs.orderBy("run_id").collect()]
+    for _, spec in settings:
+        spec.check(features.columns)
+    found = [
+        (run_id, name, share)
+        for run_id, spec in settings
+        for name, share in model.input_importance(model.fit_on_train_rows(features, spec), spec).items()
+    ]
+    return features.sparkSession.createDataFrame(found, "run_id bigint, input_name string, importance double")
+
+
 # Reference SQL (DuckDB): rows each published report holds.
 PUBLISHED_REPORTS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS report_name, count(*) AS rows_written FROM ({over_features(sql)})"

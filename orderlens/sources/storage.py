@@ -156,6 +156,29 @@ def write_dataset(
     return WriteResult(location=location, version=version, rows_written=int(rows))
 
 
+def write_together(
+    tables: dict[str, DataFrame], location: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE, tag: str | None = None
+) -> dict[str, int]:
+    """Store several tables as one new copy at ``location``, each in its own sub-folder; returns rows per table.
+
+    The copy's marker is written after the last table, so readers see all tables
+    of one copy or none of it.
+    """
+    target, rows = f"{location.rstrip('/')}/{_version_name(tag)}", {}
+    for name, df in tables.items():
+        df.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{target}/{name}")
+        spark = df.sparkSession
+        rows[name] = spark.read.schema(df.schema).parquet(f"{target}/{name}").count()
+    fs, marker = _filesystem(spark, f"{target}/{SUCCESS_MARKER}")
+    fs.create(marker).close()
+    return rows
+
+
+def read_together(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """One table of the newest complete copy that ``write_together`` stored."""
+    return spark.read.parquet(f"{current_copy(spark, location)}/{name}")
+
+
 def current_copy(spark: SparkSession, location: str) -> str:
     """Path of the newest complete copy; fails naming the location when there is none."""
     versions = complete_copies(spark, location)

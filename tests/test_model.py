@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.operators import model
-from orderlens.plans import catalog
+from orderlens.plans import catalog, jobs
 from tests.helpers import multiset
 
 
@@ -77,6 +77,26 @@ def test_forest_clears_quality_floor(spark, features):
     assert set(r[0] for r in preds.select("prediction").distinct().collect()) <= {0, 1}
 
 
+def test_importance_is_shared_out_among_the_inputs(spark, features):
+    settings = [
+        (1, "late_delivery_risk", ["real_shipping_days", "order_month"], ["shipping_mode", "order_year"], 5, 4, 1, 0.8),
+        (2, "late_delivery_risk", [], ["shipping_mode", "category_name"], 5, 4, 1, 0.8),
+    ]
+    runs = spark.createDataFrame(
+        settings,
+        "run_id long, label_column string, numeric_inputs array<string>, categorical_inputs array<string>, "
+        "num_trees int, max_depth int, seed long, train_fraction double",
+    )
+    found = {(r.run_id, r.input_name): r.importance for r in jobs.drivers_by_spec(features, runs).collect()}
+    assert len(found) == 6 and min(found.values()) >= 0
+    for run in (1, 2):
+        assert sum(v for (r, _), v in found.items() if r == run) == pytest.approx(1)
+    assert found[1, "real_shipping_days"] > found[1, "order_month"]
+    assert found[2, "shipping_mode"] > found[2, "category_name"]
+    trained = jobs.train_by_spec(spark, features, runs).collect()
+    assert [r.run_id for r in trained] == [1, 2] and all(r.test_rows and r.area_under_roc > 0.5 for r in trained)
+
+
 def test_unknown_input_is_named(spark, features):
     with pytest.raises(ValueError, match="no_such_column"):
         model.training_table(features, model.ModelSpec(numeric_inputs=["no_such_column"]))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlens.operators import reports
@@ -158,7 +159,7 @@ def test_published_reports_are_sorted_single_files_and_year_partitions(spark, sc
     first = {r.report_name: r.rows_written for r in jobs.publish_analytics_reports(spark, f"{scratch}/features", f"{scratch}/reports").collect()}
     features = jobs.read_feature_layer(spark, f"{scratch}/features")
     for name, report in reports.REPORTS.items():
-        copy = storage.current_copy(spark, f"{scratch}/reports/{name}")
+        copy = f"{storage.current_copy(spark, f'{scratch}/reports')}/{name}"
         files = glob.glob(f"{copy.removeprefix('file:')}/*.parquet")
         assert len(files) == 1, name
         import pyarrow.parquet as pq
@@ -174,6 +175,15 @@ def test_published_reports_are_sorted_single_files_and_year_partitions(spark, sc
     assert years == sorted(str(r[0]) for r in features.select("order_year").distinct().collect())
 
 
+def test_tables_written_together_appear_together(spark, scratch):
+    place, one, two = f"{scratch}/pair", spark.range(3), spark.range(5)
+    assert storage.write_together({"one": one, "two": two}, place) == {"one": 3, "two": 5}
+    broken = two.select(F.raise_error(F.lit("stopped")).cast("bigint").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        storage.write_together({"one": two, "two": broken}, place)
+    assert [storage.read_together(spark, place, name).count() for name in ("one", "two")] == [3, 5]
+
+
 def test_report_stream_restart_gives_same_final_state(spark, scratch):
     raw = _history(spark)
     day = F.to_date("exported_at")
