@@ -13,6 +13,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from tokenizers import Tokenizer
 
 from orderlens.llm.texts import words
@@ -42,19 +43,20 @@ class TextEncoder:
         )
 
     def _forget(self) -> None:
-        self._place = {"": 0}
+        # Pieces are known by 64-bit hashes, in ascending order, which takes much less memory than a dictionary of texts.
+        self._known = np.array([xxhash.xxh3_64_intdigest("")], np.uint64)
         self._start, self._length = np.zeros(1, np.int64), np.zeros(1, np.int64)
         self._ids = np.zeros(0, np.uint32)
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         encoded = [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
         starts = len(self._ids) + np.cumsum(lengths) - lengths
-        for piece in pieces:
-            self._place[piece] = len(self._place)
         self._ids = np.concatenate([self._ids, np.fromiter((i for e in encoded for i in e), np.uint32, lengths.sum())])
-        self._start = np.concatenate([self._start, starts])
-        self._length = np.concatenate([self._length, lengths])
+        place = np.searchsorted(self._known, hashes)
+        self._known = np.insert(self._known, place, hashes)
+        self._start = np.insert(self._start, place, starts)
+        self._length = np.insert(self._length, place, lengths)
 
     @staticmethod
     def _halves(word: str) -> tuple[str, str]:
@@ -85,15 +87,15 @@ class TextEncoder:
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         distinct, codes, first = words(texts)
-        halves = [self._halves(word) for word in distinct.to_pylist()]
-        if len(self._place) > CACHED_PIECES:
+        pieces = [piece for word in distinct.to_pylist() for piece in self._halves(word)]
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(pieces))
+        if len(self._known) > CACHED_PIECES:
             self._forget()
-        unknown = dict.fromkeys(p for pair in halves for p in pair if p not in self._place)
-        if unknown:
-            self._learn(list(unknown))
-        place = self._place
-        pairs = np.fromiter((place[p] for pair in halves for p in pair), np.int64, 2 * len(halves)).reshape(-1, 2)
-        used = pairs[codes].ravel()
+        unknown = np.flatnonzero(self._known.take(np.searchsorted(self._known, hashes), mode="clip") != hashes)
+        if len(unknown):
+            new, which = np.unique(hashes[unknown], return_index=True)
+            self._learn(new, [pieces[i] for i in unknown[which]])
+        used = np.searchsorted(self._known, hashes).reshape(-1, 2)[codes].ravel()
         lengths = self._length[used]
         ends = np.cumsum(lengths)
         total = int(ends[-1]) if len(ends) else 0
