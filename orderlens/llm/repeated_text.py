@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -233,19 +233,19 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     """``doc_id, start, end`` of repeated stretches in bytes; they may overlap."""
     spark = documents.sparkSession
     place, parts = storage.work_location(spark, "repeated_text"), int(spark.conf.get("spark.sql.shuffle.partitions"))
-    core = Window.partitionBy("core")
-    ordered = core.orderBy("context", "doc_id", "at")
-    known = (
-        find_anchors(documents)
-        .withColumn("previous", F.lag("context").over(ordered)).withColumn("following", F.lead("context").over(ordered))
-        .where("previous IS NOT NULL OR following IS NOT NULL")
-        .withColumn("copied", F.expr("coalesce(previous = context, false) OR coalesce(following = context, false)"))
-        .withColumn("first", F.expr("coalesce(previous != context, true)"))
-        .withColumn("mixed", F.min("context").over(core) != F.max("context").over(core))
-        .drop("previous", "following", "context")
+    anchors = find_anchors(documents)
+    anchors.write.parquet(f"{place}/anchors")
+    anchors = spark.read.schema(anchors.schema).parquet(f"{place}/anchors")
+    cores = anchors.groupBy("core").agg(
+        F.count("*").alias("times"), (F.min("context") != F.max("context")).alias("mixed")
+    ).where("times > 1").drop("times")
+    repeated = anchors.join(cores, "core")
+    contexts = repeated.groupBy("core", "context").agg(
+        F.min(F.struct("doc_id", "at")).alias("first"), (F.count("*") > 1).alias("copied")
     )
-    known.write.parquet(f"{place}/anchors")
-    known = spark.read.schema(known.schema).parquet(f"{place}/anchors")
+    known = repeated.join(contexts, ["core", "context"]).withColumn("first", F.expr("struct(doc_id, at) = first")).drop("context")
+    known.write.parquet(f"{place}/known")
+    known = spark.read.schema(known.schema).parquet(f"{place}/known")
     copies = known.where("copied").selectExpr("doc_id", "at - before AS start", "at + after AS end")
 
     asked = known.where("first AND mixed")
