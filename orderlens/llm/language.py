@@ -22,8 +22,9 @@ from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField,
 
 from orderlens.llm.texts import per_slice
 
-#: Bounds of the training sample, for each language.
-SAMPLE_TEXTS = 500
+#: Bounds of the training sample, for each language: texts are dealt into groups by hash, and each group gives a few.
+SAMPLE_GROUPS = 50
+TEXTS_PER_GROUP = 10
 SAMPLE_CHARS = 300
 BLOCK_BYTES = 4096
 #: Compression levels: the usual one, and that of the second look at a narrow lead.
@@ -42,18 +43,20 @@ def letters(text: str) -> bytes:
 def learn(labelled: DataFrame) -> dict[str, bytes]:
     """Dictionary content for each ``lang`` from ``text``.
 
-    Takes at most ``SAMPLE_TEXTS`` texts of a language, spread by hash over all
-    of them, and ``SAMPLE_CHARS`` characters of each: a bounded sample, whatever
-    the table's size.
+    Takes at most ``SAMPLE_GROUPS * TEXTS_PER_GROUP`` texts of a language, spread
+    by hash over all of them, and ``SAMPLE_CHARS`` characters of each: a bounded
+    sample, whatever the table's size.  Copies of one text are in one group, so
+    they can't crowd out the others.
     """
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    drawn = Window.partitionBy("lang", "group").orderBy("hash", "text")
     sample = (
-        labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-        .withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= SAMPLE_TEXTS)
-        .select("lang", "place", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+        labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("hash"))
+        .withColumn("group", F.pmod("hash", F.lit(SAMPLE_GROUPS)))
+        .withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= TEXTS_PER_GROUP)
+        .select("lang", "group", "place", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
     )
     found: dict[str, list[str]] = {}
-    for row in sample.orderBy("lang", "place").collect():
+    for row in sample.orderBy("lang", "group", "place").collect():
         found.setdefault(row.lang, []).append(row.text)
     return {lang: letters(" ".join(texts)) for lang, texts in found.items()}
 
