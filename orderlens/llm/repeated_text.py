@@ -239,11 +239,12 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     cores = anchors.groupBy("core").agg(
         F.count("*").alias("times"), (F.min("context") != F.max("context")).alias("mixed")
     ).where("times > 1").drop("times")
-    repeated = anchors.join(cores, "core")
-    contexts = repeated.groupBy("core", "context").agg(
+    # One key of both hashes: by columns, Spark would keep all contexts of a core in one task.
+    repeated = anchors.join(cores, "core").withColumn("context", F.struct("core", "context"))
+    contexts = repeated.groupBy("context").agg(
         F.min(F.struct("doc_id", "at")).alias("first"), (F.count("*") > 1).alias("copied")
     )
-    known = repeated.join(contexts, ["core", "context"]).withColumn("first", F.expr("struct(doc_id, at) = first")).drop("context")
+    known = repeated.join(contexts, "context").withColumn("first", F.expr("struct(doc_id, at) = first")).drop("context")
     known.write.parquet(f"{place}/known")
     known = spark.read.schema(known.schema).parquet(f"{place}/known")
     copies = known.where("copied").selectExpr("doc_id", "at - before AS start", "at + after AS end")
