@@ -38,7 +38,7 @@ from orderlens.sources import storage
 LENGTH = 400
 REACH = 240
 CORE = LENGTH - REACH + 1
-SLICE = 4 << 20
+SLICE = 1 << 20
 RUN_BYTES = 24 << 20
 #: Contexts merged together in one task at most, but for a larger group with one core.
 BUCKET = 20_000
