@@ -3,11 +3,14 @@
 Texts become templates: numbers, names (capitalised words within a sentence)
 and units are replaced by typed placeholders, and the rest is lower-cased
 without punctuation.  Windows of eight template words are looked up in a hash
-table of the benchmark's windows.  For each document and item with common
-windows, the words behind the placeholders are compared: in a re-parameterised
-copy the same original value always became the same new value.  A document is
-contaminated by an item when the common windows cover at least half of the item
-and the slots agree.
+table of the benchmark's windows.
+
+For each document and item with common windows, the words behind the
+placeholders are compared: in a re-parameterised copy the same original value
+always became the same new value.  A document may hold an item several times
+with different values, so each occurrence is judged by itself.  A document is
+contaminated by an item when an occurrence covers at least half of the item and
+its slots agree.
 
 Defined cases: missing texts match nothing; items of fewer than eight words are
 looked up whole; items of fewer than four words are too common to judge and
@@ -17,8 +20,9 @@ match nothing; repeated items each match; an empty benchmark matches nothing.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -52,34 +56,42 @@ class Template:
     def __init__(self, texts: pa.Array):
         distinct, self.codes, self.first = words(texts)
         self.surface = distinct.to_pylist()
-        literal = np.zeros(len(self.surface), np.uint64)
+        plain, literal = np.zeros(len(self.surface), np.uint64), np.zeros(len(self.surface), np.uint64)
         capital, closing = np.zeros(len(self.surface), bool), np.zeros(len(self.surface), bool)
         for i, word in enumerate(self.surface):
             core = word.strip(EDGES)
             closing[i] = word[-1] in ".!?:"
+            plain[i] = literal[i] = xxhash.xxh3_64_intdigest(core.lower()) | 8
             if NUMBER.fullmatch(core):
                 literal[i] = SLOT_NUMBER
             elif core.lower() in UNITS:
                 literal[i] = SLOT_UNIT
             else:
-                literal[i] = xxhash.xxh3_64_intdigest(core.lower()) | 8
                 capital[i] = core[:1].isupper()
+            if not core:
+                plain[i] = 0
         starts = np.concatenate(([True], closing[self.codes[:-1]])) if len(self.codes) else np.zeros(0, bool)
         starts[self.first[:-1][np.diff(self.first) > 0]] = True
+        self.plain = plain[self.codes]
         self.kinds = np.where(capital[self.codes] & ~starts, SLOT_NAME, literal[self.codes])
-
-    def windows(self, width: int) -> np.ndarray:
-        """Hashes of all windows; 0 for one with more placeholders than words."""
-        count = max(len(self.kinds) - width + 1, 0)
-        run, fixed = np.zeros(count, np.uint64), np.zeros(count, np.int64)
-        for k in range(width):
-            part = self.kinds[k : k + count]
-            run = mixed(run + part)
-            fixed += part > SLOT_NAME
-        return np.where(2 * fixed >= width, run, np.uint64(0))
+        #: The kinds that the words have where no sentence end comes before the text, as after a heading.
+        self.kinds_inside = self.kinds.copy()
+        opening = self.first[:-1][np.diff(self.first) > 0]
+        self.kinds_inside[opening[capital[self.codes[opening]]]] = SLOT_NAME
 
     def word(self, place: int) -> str:
-        return self.surface[self.codes[place]].strip(EDGES)
+        return self.surface[self.codes[place]].strip(EDGES).lower()
+
+
+def windows(parts: np.ndarray, width: int, least: int) -> np.ndarray:
+    """Hashes of all windows of ``width`` parts; 0 for one with fewer than ``least`` words besides placeholders."""
+    count = max(len(parts) - width + 1, 0)
+    run, fixed = np.zeros(count, np.uint64), np.zeros(count, np.int64)
+    for k in range(width):
+        part = parts[k : k + count]
+        run = mixed(run + part)
+        fixed += part > SLOT_NAME
+    return np.where(fixed >= least, run, np.uint64(0))
 
 
 class BenchmarkIndex:
@@ -92,37 +104,57 @@ class BenchmarkIndex:
         for n, size in enumerate(np.diff(first).tolist()):
             if size >= LEAST_WORDS:
                 by_width[min(size, WINDOW)].append(n)
-        self.by_width = {}
+        self.tables = []
         for width, members in by_width.items():
-            run = self.template.windows(width)
             places = np.concatenate([np.arange(first[n], first[n + 1] - width + 1) for n in members])
             owners = np.concatenate([np.full(first[n + 1] - width + 1 - first[n], n) for n in members])
-            used = run[places] != 0
-            order = np.argsort(run[places][used], kind="stable")
-            self.by_width[width] = run[places][used][order], places[used][order], owners[used][order]
+            if width >= LEAST_WORDS:
+                least, opening = (width + 1) // 2, np.isin(places, first)
+                usual, inside = (windows(k, width, least)[places] for k in (self.template.kinds, self.template.kinds_inside))
+                opening &= usual != inside
+                self._add("kinds", width, least, [(usual, places, owners), (inside[opening], places[opening], owners[opening])])
+
+    def _add(self, parts: str, width: int, least: int, entries: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
+        run, places, owners = (np.concatenate(column) for column in zip(*entries, strict=True))
+        order = np.argsort(run, kind="stable")
+        order = order[run[order] != 0]
+        if len(order):
+            self.tables.append((parts, width, least, run[order], places[order], owners[order]))
 
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, int, float, float, bool]]:
-        """Text number, item id, coverage, slot agreement and whether any slot was changed."""
+        """Text number, item id, and coverage, slot agreement and whether any slot was changed in the best occurrence."""
         template = Template(texts)
-        found: dict[tuple[int, int], list[tuple[int, int, int]]] = defaultdict(list)
-        for width, (hashes, places, owners) in self.by_width.items():
-            run = template.windows(width)
+        found: dict[tuple[int, int], set[tuple[int, int]]] = defaultdict(set)
+        for parts, width, least, hashes, places, owners in self.tables:
+            run = windows(getattr(template, parts), width, least)
             left = np.searchsorted(hashes, run)
-            hits = np.flatnonzero(hashes[np.minimum(left, len(hashes) - 1)] == run) if len(hashes) else []
+            hits = np.flatnonzero(hashes[np.minimum(left, len(hashes) - 1)] == run)
             texts_of = np.searchsorted(template.first, hits, side="right") - 1
-            for at, n in zip(hits, texts_of, strict=True):
+            for at, n in zip(hits.tolist(), texts_of.tolist(), strict=True):
                 if at + width <= template.first[n + 1]:
                     for k in range(left[at], np.searchsorted(hashes, run[at], side="right")):
-                        found[int(n), int(owners[k])].append((int(at), int(places[k]), width))
-        for (n, item), windows in found.items():
-            covered = {p + k for _, p, width in windows for k in range(width)}
-            size = self.template.first[item + 1] - self.template.first[item]
-            agreement, changed = self._slots(template, windows)
-            yield n, self.items[item], len(covered) / int(size), agreement, changed
-
-    def _slots(self, template: Template, windows: list[tuple[int, int, int]]) -> tuple[float, bool]:
+                        place = int(places[k])
+                        # An item's first word can be taken for a name in the document, but has to be the same.
+                        if self.template.kinds[place] <= SLOT_NAME or self.template.plain[place] == template.plain[at]:
+                            found[n, int(owners[k])].update((place + i, at + i) for i in range(width))
+        for (n, item), pairs in found.items():
+            size = int(self.template.first[item + 1] - self.template.first[item])
+            yield n, self.items[item], *self._best(template, size, pairs)
+
+    def _best(self, template: Template, size: int, pairs: set[tuple[int, int]]) -> tuple[float, float, bool]:
+        """Judges the occurrences that ``pairs`` of places in an item of ``size`` words and in a text make up."""
+        best = (False, 0.0, 0.0, False)
+        for occurrence in occurrences(pairs):
+            coverage = len({original for original, _ in occurrence}) / size
+            agreement, changed = self._slots(template, occurrence)
+            best = max(best, (coverage >= COVERAGE and agreement >= AGREEMENT, coverage, agreement, not changed))
+            if best == (True, 1.0, 1.0, True):
+                break
+        return best[1], best[2], not best[3]
+
+    def _slots(self, template: Template, occurrence: Iterable[tuple[int, int]]) -> tuple[float, bool]:
         """The share of slots whose original value has one new value throughout, and whether any differs."""
-        pairs = {(p + k, a + k) for a, p, width in windows for k in range(width) if self.template.kinds[p + k] <= SLOT_NAME}
+        pairs = [(original, new) for original, new in occurrence if self.template.kinds[original] <= SLOT_NAME]
         became: dict[str, dict[str, int]] = defaultdict(lambda: defaultdict(int))
         for original, new in pairs:
             became[self.template.word(original)][template.word(new)] += 1
@@ -131,6 +163,33 @@ class BenchmarkIndex:
         return (agreeing / len(pairs) if pairs else 1.0), changed
 
 
+def occurrences(pairs: set[tuple[int, int]]) -> Iterator[Iterable[tuple[int, int]]]:
+    """The ways to read common places of an item and a text as one occurrence of the item.
+
+    Places at one distance are an unbroken copy.  Where words were put in or left
+    out, the distance changes within a copy, so the item's other places are also
+    taken from where they are nearest.  Last, all places together are an item
+    whose parts are spread over the text.
+    """
+    by_distance, by_place = defaultdict(list), defaultdict(list)
+    for original, new in sorted(pairs):
+        by_distance[new - original].append((original, new))
+        by_place[original].append(new)
+    ordered = sorted(by_distance.items(), key=lambda entry: -len(entry[1]))
+    yield from (own for _, own in ordered)
+    if len(ordered) > 1:
+        for distance, own in ordered:
+            if len(own) < len(by_place):
+                yield [(original, nearest(places, original + distance)) for original, places in by_place.items()]
+        yield pairs
+
+
+def nearest(places: list[int], wanted: int) -> int:
+    """The one of some sorted places that is nearest to the wanted one."""
+    at = bisect_left(places, wanted)
+    return min(places[max(at - 1, 0) : at + 1], key=lambda place: abs(place - wanted))
+
+
 def find_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, coverage, slot_agreement, changed_slots`` of each contaminated document and item.
 

@@ -9,9 +9,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from orderlens.llm import (
     chat_format,
     decontaminate,
@@ -189,6 +191,21 @@ def test_contaminated_documents_are_found_also_with_changed_numbers(spark):
     assert {(r.doc_id, r.item_id, r.changed_slots) for r in found} == {(1, 1, False), (2, 1, True)}
 
 
+def contaminating(items: list[str], text: str) -> set[tuple[int, bool]]:
+    """Numbers of the items that a text holds well enough, and whether with changed slots."""
+    found = decontaminate.BenchmarkIndex(list(enumerate(items))).matches(pa.array([text], pa.large_string()))
+    return {(i, new) for _, i, part, agreed, new in found if part >= decontaminate.COVERAGE and agreed >= decontaminate.AGREEMENT}
+
+
+def test_each_occurrence_of_an_item_is_judged_by_itself():
+    # Made-up benchmark question and worksheets.
+    ask = "The farmer sold {} red apples and {} green pears at the old market before noon today, then bought {} goats.".format
+    assert contaminating([ask(12, 7, 3)], f"{ask(12, 7, 3)} Again: {ask(95, 31, 8)}") == {(0, False)}
+    assert contaminating([ask(12, 7, 3)], " ".join(ask(n, n + 1, n + 2) for n in range(20, 60, 4))) == {(0, True)}
+    broken = [ask(n, n + 1, n + 2).replace("at the", "right at the") for n in range(20, 60, 4)]
+    assert contaminating([ask(12, 7, 3)], " ".join(broken)) == {(0, True)}
+
+
 def test_language_is_told_from_whole_text(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "lang", "text")
     known = language.learn(docs.where("doc_id % 4 != 2"))
