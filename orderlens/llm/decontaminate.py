@@ -3,7 +3,8 @@
 Texts become templates: numbers, names (capitalised words within a sentence)
 and units are replaced by typed placeholders, and the rest is lower-cased
 without punctuation.  Windows of eight template words are looked up in a hash
-table of the benchmark's windows.
+table of the benchmark's windows, and so are windows of the plain words, which
+find word-for-word copies whatever they consist of.
 
 For each document and item with common windows, the words behind the
 placeholders are compared: in a re-parameterised copy the same original value
@@ -13,8 +14,9 @@ contaminated by an item when an occurrence covers at least half of the item and
 its slots agree.
 
 Defined cases: missing texts match nothing; items of fewer than eight words are
-looked up whole; items of fewer than four words are too common to judge and
-match nothing; repeated items each match; an empty benchmark matches nothing.
+looked up whole; items of fewer than four words are looked up word for word
+only; repeated items each match; an empty benchmark matches nothing, nor does an
+item without words.
 """
 
 from __future__ import annotations
@@ -102,12 +104,13 @@ class BenchmarkIndex:
         self.template = Template(pa.array([t or "" for _, t in items], pa.large_string()))
         first, by_width = self.template.first, defaultdict(list)
         for n, size in enumerate(np.diff(first).tolist()):
-            if size >= LEAST_WORDS:
+            if size:
                 by_width[min(size, WINDOW)].append(n)
         self.tables = []
         for width, members in by_width.items():
             places = np.concatenate([np.arange(first[n], first[n + 1] - width + 1) for n in members])
             owners = np.concatenate([np.full(first[n + 1] - width + 1 - first[n], n) for n in members])
+            self._add("plain", width, 1, [(windows(self.template.plain, width, 1)[places], places, owners)])
             if width >= LEAST_WORDS:
                 least, opening = (width + 1) // 2, np.isin(places, first)
                 usual, inside = (windows(k, width, least)[places] for k in (self.template.kinds, self.template.kinds_inside))

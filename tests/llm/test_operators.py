@@ -188,7 +188,7 @@ def test_contaminated_documents_are_found_also_with_changed_numbers(spark):
     found = decontaminate.find_contaminated(
         spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
     ).collect()
-    assert {(r.doc_id, r.item_id, r.changed_slots) for r in found} == {(1, 1, False), (2, 1, True)}
+    assert {(r.doc_id, r.item_id, r.changed_slots) for r in found} == {(1, 1, False), (2, 1, True), (6, 3, False)}
 
 
 def contaminating(items: list[str], text: str) -> set[tuple[int, bool]]:
@@ -206,6 +206,15 @@ def test_each_occurrence_of_an_item_is_judged_by_itself():
     assert contaminating([ask(12, 7, 3)], " ".join(broken)) == {(0, True)}
 
 
+def test_word_for_word_copies_are_found_whatever_they_consist_of():
+    # Made-up benchmark questions.
+    items = ["Add 12 and 7 and 30 km 9 km 4 5 6", "How many apples are left?", "Name Paris", "2 3 5 7 11 13 17 19 23", "???"]
+    for i, item in enumerate(items[:4]):
+        assert contaminating(items, f"Some heading {item} and more") == {(i, False)}
+    assert contaminating(["Which number follows 12 here?"], "Some heading Which number follows 15 here?") == {(0, True)}
+    assert contaminating(items, "*** nothing of that kind ???") == set()
+
+
 def test_language_is_told_from_whole_text(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "lang", "text")
     known = language.learn(docs.where("doc_id % 4 != 2"))
