@@ -21,9 +21,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
+    """Keeps the document with the smallest id of each group of near duplicates, once if its row is repeated."""
     kept = ngram_join.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

@@ -11,6 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -107,6 +108,14 @@ def test_near_duplicates_equal_brute_force(documents, texts):
     assert smallest[7] == 3 and smallest[15] == 14
 
 
+def test_a_repeated_row_keeps_its_text_once(spark):
+    rows = [(1, prose(31, 200)), (1, prose(31, 200)), (2, prose(32, 200))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.char_length("text").cast("long"))
+    once = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    left = corpus_pipeline.cut_repeated_text(spark, once, "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, left)) == rows[1:]
+
+
 def test_archived_pages_come_back_whole(spark, scratch):
     large = "<p>" + prose(9, 12000) + "\r\n\r\nWARC/1.1\r\n</p>"
     pages = {1: "", 2: None, 3: large, 4: large, 5: "x" * 1000, 6: "x" * 1000, 7: "small", 8: "small"}
