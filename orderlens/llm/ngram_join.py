@@ -102,9 +102,9 @@ def least_common(size: Column, least: Column, most: Column) -> Column:
         overlap = F.ceil((size + other) * 4 / 9 - 1e-9)
         return overlap - F.ceil(F.greatest(size, other) * 4 / 5 - 1e-9) + 1
 
-    # The number rises up to equal sizes and falls beyond, so it is smallest at an end.
+    # The number rises up to equal sizes and falls beyond, so it is smallest at an end or, by rounding, one before the upper.
     low, high = F.greatest(least, F.ceil(size * 4 / 5 - 1e-9)), F.least(most, F.floor(size * 5 / 4 + 1e-9))
-    return F.greatest(F.least(with_one(low), with_one(high)), F.lit(1))
+    return F.greatest(F.least(with_one(low), with_one(F.greatest(low, high - 1)), with_one(high)), F.lit(1))
 
 
 def linked(one: np.ndarray, other: np.ndarray) -> bool:

@@ -108,6 +108,15 @@ def test_near_duplicates_equal_brute_force(documents, texts):
     assert smallest[7] == 3 and smallest[15] == 14
 
 
+def test_common_shingles_asked_for_suit_every_size_in_a_group(spark):
+    def least(size: int, other: int) -> int:
+        return max(1, -(-4 * (size + other) // 9) - -(-4 * max(size, other) // 5) + 1)
+
+    groups = [(n, a, b) for n in range(1, 60) for a in range(-(-4 * n // 5), 5 * n // 4 + 1) for b in range(a, 5 * n // 4 + 1)]
+    asked = spark.createDataFrame(groups, "n long, a long, b long").select("n", "a", "b", ngram_join.least_common(*map(F.col, "nab")))
+    assert all(most <= min(least(n, other) for other in range(a, b + 1)) for n, a, b, most in asked.collect())
+
+
 def test_a_repeated_row_keeps_its_text_once(spark):
     rows = [(1, prose(31, 200)), (1, prose(31, 200)), (2, prose(32, 200))]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.char_length("text").cast("long"))
