@@ -6,9 +6,10 @@ So paragraph order doesn't matter, equal multisets have equal fingerprints, and
 a paragraph is inserted or deleted by adding or subtracting its vector.
 
 A vector has two parts: 16 lanes modulo 2**64 that are uniform hashes of the
-paragraph, for equality; and 256 lanes modulo 2**16 that count signed hashes of
+paragraph, for equality; and 256 lanes modulo 2**32 that count signed hashes of
 its word pairs, plus their number, from which the likeness of two texts is
-estimated: 1 minus the squared distance over the squared lengths' sum.
+estimated: 1 minus the squared distance over the squared lengths' sum.  No text
+of up to 2 GB, Spark's limit for a value, has enough word pairs to wrap a lane.
 
 Defined cases: a missing text is empty; an empty text has the zero fingerprint,
 which is alike to itself (1.0) and to nothing else (0.0).
@@ -54,7 +55,7 @@ def paragraph_sums(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     sign = 1.0 - 2.0 * ((pairs >> np.uint64(40)) & np.uint64(1))
     like = np.bincount(lane, sign, len(texts) * (LIKENESS_LANES + 1)).reshape(len(texts), -1)
     like[:, -1] = np.bincount(text_of, minlength=len(texts))
-    return exact, like.astype(np.int64).astype(np.uint16)
+    return exact, like.astype(np.int64).astype(np.uint32)
 
 
 def combined(exact: np.ndarray, like: np.ndarray) -> list[str]:
@@ -64,7 +65,7 @@ def combined(exact: np.ndarray, like: np.ndarray) -> list[str]:
 
 def lanes(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
     data = base64.b64decode(fingerprint)
-    return np.frombuffer(data[: 8 * EXACT_LANES], np.uint64), np.frombuffer(data[8 * EXACT_LANES :], np.uint16)
+    return np.frombuffer(data[: 8 * EXACT_LANES], np.uint64), np.frombuffer(data[8 * EXACT_LANES :], np.uint32)
 
 
 def fingerprint(text: str | None) -> str:
@@ -76,12 +77,12 @@ def inserted(print_: str, paragraph: str, times: int = 1) -> str:
     """The fingerprint after adding a paragraph ``times`` times (negative: after deleting it)."""
     (exact, like), (more, alike) = lanes(print_), lanes(fingerprint(paragraph))
     number = np.int64(times)
-    return combined([exact + more * number.astype(np.uint64)], [like + alike * number.astype(np.uint16)])[0]
+    return combined([exact + more * number.astype(np.uint64)], [like + alike * number.astype(np.uint32)])[0]
 
 
 def likeness(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """How alike texts are, row by row, from their fingerprints' lanes: 0 to 1, and 1 for equal ones."""
-    signed = lambda x: x[1][:, :-1].astype(np.int16).astype(np.float64)
+    signed = lambda x: x[1][:, :-1].view(np.int32).astype(np.float64)
     a, b = signed(one), signed(other)
     total = (a**2).sum(axis=1) + (b**2).sum(axis=1)
     near = 1 - ((a - b) ** 2).sum(axis=1) / np.maximum(total, 1)

@@ -279,6 +279,14 @@ def test_fingerprints_ignore_order_and_follow_edits(documents, texts):
     assert got[3].near_next == 1.0 and got[22].near_edited > 0.3 > got[22].near_next
 
 
+def test_likeness_holds_for_a_word_pair_repeated_tens_of_thousands_of_times():
+    half = "a " * 17_500
+    one, other = (fingerprints.paragraph_sums(pa.array([half + rest], pa.large_string())) for rest in (half, "b " * 17_500))
+    assert fingerprints.likeness(one, other)[0] == pytest.approx(2 / 3, abs=0.01)
+    text = fingerprints.fingerprint(half + half)
+    assert fingerprints.inserted(fingerprints.inserted(text, "c d"), "c d", -1) == text
+
+
 def test_token_totals_follow_changes_once(spark, scratch):
     schema = "doc_id long, source string, lang string, text string"
     counted = lambda rows: token_rollup.count_tokens(spark.createDataFrame(rows, schema), VOCABULARY, "v1")
