@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes ``(spark, docs, source)`` and returns a DataFrame; all but the
-last return the columns of ``documents``.  ``run`` writes every stage's result
+last return the columns of ``documents``.  Rows without ``doc_id`` are not
+compared with others for repeats, and stay as they are.  ``run`` writes every stage's result
 to the shared work folder and reads it again as the next one's input.
 """
 
@@ -23,20 +24,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source: str) -> D
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates, once if its row is repeated."""
     kept = ngram_join.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns).unionByName(
+        docs.where("doc_id IS NULL")
+    )
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Cuts passages of 400 bytes or more that occur more than once; every document stays."""
     cut = repeated_text.remove_repeats(docs)
     text = F.when(F.col("text").isNotNull(), F.col("kept_text"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    return cut.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns).unionByName(
+        docs.where("doc_id IS NULL")
+    )
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    found = decontaminate.find_contaminated(docs, spark.read.parquet(f"{source}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    key = F.coalesce("doc_id", F.xxhash64("text"))  # rows without doc_id are known by their text
+    found = decontaminate.find_contaminated(
+        docs.select(key.alias("doc_id"), "text"), spark.read.parquet(f"{source}/benchmark.parquet")
+    )
+    leaks = found.select(F.col("doc_id").alias("_key")).distinct()
+    return docs.withColumn("_key", key).join(leaks, "_key", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

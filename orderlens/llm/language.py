@@ -7,7 +7,8 @@ runner-up is compressed again more thoroughly.  If the lead stays narrow, the
 text resembles none of the languages in particular: it is rejected.
 
 Defined cases: a text that is missing or has no letter is ``und`` with score 0
-and rejected; labels that are missing are not learned from.
+and rejected; labels that are missing are not learned from; without any
+language to compare with, a text is ``und`` with score 0 and not rejected.
 """
 
 from __future__ import annotations
@@ -77,8 +78,10 @@ class CompressionClassifier:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, score (0 to 1) and whether the text is rejected."""
-        if not text or not LETTER.search(text) or not self._packers[0]:
+        if not text or not LETTER.search(text):
             return UNDETERMINED, 0.0, True
+        if not self._packers[0]:
+            return UNDETERMINED, 0.0, False
         data = letters(text)
         blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
         for packers in self._packers:

@@ -125,6 +125,17 @@ def test_a_repeated_row_keeps_its_text_once(spark):
     assert sorted(map(tuple, left)) == rows[1:]
 
 
+def test_rows_without_id_or_language_stay_unless_they_leak(spark, scratch):
+    # A made-up benchmark question.
+    leak = "Which of the 12 red apples fell first?"
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, prose(41, 200), None), (None, f"Some heading {leak}", None), (2, prose(42, 200), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("n_chars", F.char_length("text").cast("long"))
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, scratch)
+    assert {(r.doc_id, r.text) for r in docs.collect()} == {rows[0][:2], rows[2][:2]}
+
+
 def test_archived_pages_come_back_whole(spark, scratch):
     large = "<p>" + prose(9, 12000) + "\r\n\r\nWARC/1.1\r\n</p>"
     pages = {1: "", 2: None, 3: large, 4: large, 5: "x" * 1000, 6: "x" * 1000, 7: "small", 8: "small"}
