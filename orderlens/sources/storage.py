@@ -83,19 +83,18 @@ def exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path))
 
 
-def complete_copies(spark: SparkSession, location: str) -> list[str]:
-    """Names of the complete write folders at ``location``, oldest first."""
+def complete_folders(spark: SparkSession, location: str, prefix: str) -> list[str]:
+    """Names of the completely written folders at ``location`` that start with ``prefix``, in name order."""
     fs, path = _filesystem(spark, location)
     if not fs.exists(path):
         return []
-    names = []
-    for status in fs.listStatus(path):
-        if status.isDirectory():
-            child = status.getPath()
-            name = child.getName()
-            if name.startswith("v-") and fs.exists(child.suffix("/" + SUCCESS_MARKER)):
-                names.append(name)
-    return sorted(names)
+    children = [status.getPath() for status in fs.listStatus(path) if status.isDirectory()]
+    return sorted(c.getName() for c in children if c.getName().startswith(prefix) and fs.exists(c.suffix("/" + SUCCESS_MARKER)))
+
+
+def complete_copies(spark: SparkSession, location: str) -> list[str]:
+    """Names of the complete write folders at ``location``, oldest first."""
+    return complete_folders(spark, location, "v-")
 
 
 def fingerprint(spark: SparkSession, location: str) -> str:
@@ -198,17 +197,8 @@ BATCH_COLUMN = "batch"
 
 def committed_batches(spark: SparkSession, location: str) -> list[str]:
     """Versions of the complete batches of an append log, oldest first."""
-    fs, path = _filesystem(spark, location)
-    if not fs.exists(path):
-        return []
-    names = []
     prefix = f"{BATCH_COLUMN}="
-    for status in fs.listStatus(path):
-        child = status.getPath()
-        name = child.getName()
-        if status.isDirectory() and name.startswith(prefix) and fs.exists(child.suffix("/" + SUCCESS_MARKER)):
-            names.append(name[len(prefix):])
-    return sorted(names)
+    return [name.removeprefix(prefix) for name in complete_folders(spark, location, prefix)]
 
 
 def append_batch(
