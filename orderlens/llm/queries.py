@@ -1,7 +1,7 @@
 """The operators applied to whole stored tables: each function takes ``(spark, source)``.
 
-``source`` is a folder with ``documents.parquet``, ``pages.parquet``,
-``benchmark.parquet`` and ``conversations.parquet``.  The folder of tokenizer
+``source`` is a folder with ``documents.parquet``, ``labels.parquet``,
+``pages.parquet``, ``benchmark.parquet`` and ``conversations.parquet``.  The folder of tokenizer
 vocabularies is named by the environment variable ``TOKENIZER_DIR``.
 """
 
@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import decontaminate, fingerprints, language, ngram_join, packing, repeated_text, token_codes, warc
+from orderlens.llm import (
+    decontaminate,
+    filter_audit,
+    fingerprints,
+    language,
+    line_dedup,
+    ngram_join,
+    packing,
+    repeated_text,
+    token_codes,
+    warc,
+)
 from orderlens.sources import storage
 
 VOCABULARY, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 4096
@@ -75,3 +86,14 @@ def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
 def text_without_repeats(spark: SparkSession, source: str) -> DataFrame:
     """Removes text that repeats anywhere in 400 bytes or more, and sums up what is left of each document."""
     return repeated_text.remove_repeats(_table(spark, source, "documents").select("doc_id", "text")).drop("text", "kept_text")
+
+
+def documents_without_common_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Removes lines that ten documents or more hold, and sums up what is left of each document."""
+    documents = _table(spark, source, "documents")
+    return line_dedup.without_common_lines(documents, storage.work_location(spark, "lines")).drop("kept_text")
+
+
+def filter_interactions(spark: SparkSession, source: str) -> DataFrame:
+    """What five quality filters remove from each source, at every place in each of their 120 orders."""
+    return filter_audit.audit(_table(spark, source, "documents"), _table(spark, source, "labels"))
