@@ -6,8 +6,8 @@ dictionary gives the smallest total wins.  A text with a narrow lead over the
 runner-up is compressed again more thoroughly.  If the lead stays narrow, the
 text resembles none of the languages in particular: it is rejected.
 
-Defined cases: a text that is missing or has no letter is ``und`` with score 0
-and rejected; labels that are missing are not learned from; without any
+Defined cases: a text that is missing or has no letter (digits and other numerals
+are none) is ``und`` with score 0 and rejected; labels that are missing are not learned from; without any
 language to compare with, a text is ``und`` with score 0 and not rejected.
 """
 
@@ -32,7 +32,6 @@ BLOCK_BYTES = 4096
 LEVELS = (3, 9)
 NARROW = 0.005
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 OTHER = re.compile(r"[\W\d_]+")
 
 
@@ -45,16 +44,18 @@ def learn(labelled: DataFrame) -> dict[str, bytes]:
     """Dictionary content for each ``lang`` from ``text``.
 
     Takes at most ``SAMPLE_GROUPS * TEXTS_PER_GROUP`` texts of a language, spread
-    by hash over all of them, and ``SAMPLE_CHARS`` characters of each: a bounded
-    sample, whatever the table's size.  Copies of one text are in one group, so
-    they can't crowd out the others.
+    by hash over all of them, and ``SAMPLE_CHARS`` characters from anywhere in
+    each: a bounded sample, whatever the table's size.  Copies of one text are in
+    one group, so they can't crowd out the others.
     """
+    room = F.greatest(F.char_length("text") - SAMPLE_CHARS, F.lit(0))
+    start = (F.pmod(F.xxhash64(F.lit("start"), "text"), room + 1) + 1).cast("int")
     drawn = Window.partitionBy("lang", "group").orderBy("hash", "text")
     sample = (
         labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("hash"))
         .withColumn("group", F.pmod("hash", F.lit(SAMPLE_GROUPS)))
         .withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= TEXTS_PER_GROUP)
-        .select("lang", "group", "place", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+        .select("lang", "group", "place", F.substr("text", start, F.lit(SAMPLE_CHARS)).alias("text"))
     )
     found: dict[str, list[str]] = {}
     for row in sample.orderBy("lang", "group", "place").collect():
@@ -78,7 +79,7 @@ class CompressionClassifier:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, score (0 to 1) and whether the text is rejected."""
-        if not text or not LETTER.search(text):
+        if not any(map(str.isalpha, text or "")):
             return UNDETERMINED, 0.0, True
         if not self._packers[0]:
             return UNDETERMINED, 0.0, False
@@ -95,7 +96,10 @@ class CompressionClassifier:
 
 
 def identify(documents: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
-    """Adds ``lang_pred``, ``score`` and ``rejected`` to rows with a ``text``, judged by the whole text alone."""
+    """Adds ``lang_pred``, ``score`` and ``rejected`` to rows with a ``text``, judged by the whole text alone.
+
+    Columns that already have one of these names are replaced.
+    """
     added = ("lang_pred", "score", "rejected")
     kept = documents.drop(*added)
     held: list[CompressionClassifier] = []
