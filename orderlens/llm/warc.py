@@ -8,7 +8,9 @@ length.  Reading groups segments by origin, orders them, verifies the length and
 decodes the framing.  Equal payloads are stored once; the others are revisits.
 
 Defined cases: missing html is an empty payload; a missing url is written as
-``urn:page:ID``; a record whose segments are incomplete, whose length differs or
+``urn:page:ID``; a row without ``page_id`` has a record without one, and may refer
+to a page but never holds what others refer to, unless none of them has an id; a
+repeated row is archived and returned again; a record whose segments are incomplete, whose length differs or
 whose framing is broken is returned with a ``problem`` and no payload.
 """
 
@@ -16,6 +18,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -66,15 +69,23 @@ def record(headers: dict[str, object], block: bytes) -> bytes:
     return packer.compress(head + block + b"\r\n\r\n") + packer.flush()
 
 
-def page_records(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> Iterator[bytes]:
-    """The WARC records of one page: a revisit, or a response and its continuations."""
-    name = f"<urn:page:{page_id}>"
-    target = " ".join((url or f"urn:page:{page_id}").split())
+def record_name(page_id: int | None, digest: str, *part: int) -> str:
+    return f"<{':'.join(['urn:page', '' if page_id is None else str(page_id), digest, *map(str, part)])}>"
+
+
+def page_records(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> Iterator[bytes]:
+    """The WARC records of one page: a revisit, or a response and its continuations.
+
+    Rows with equal page and payload give one and the same record; an extension
+    field tells its copies apart.
+    """
+    name, copy = record_name(page_id, digest), uuid.uuid4().hex
+    target = " ".join((url or f"urn:page:{page_id or ''}").split())
     common = {"WARC-Target-URI": target, "WARC-Date": "1970-01-01T00:00:00Z", "WARC-Payload-Digest": f"sha1:{digest}"}
     if refers_to is not None:
         # The payload's length is kept as an extension field, as a revisit holds no payload.
         yield record({"WARC-Type": "revisit", "WARC-Record-ID": name, **common,
-                      "WARC-Refers-To": f"<urn:page:{refers_to}>", "Payload-Length": len(payload)}, b"")
+                      "WARC-Refers-To": record_name(refers_to, digest), "Payload-Length": len(payload), "Record-Copy": copy}, b"")
         return
     block = HTTP_HEAD + chunked(payload)
     parts = [block[i : i + SEGMENT_BYTES] for i in range(0, len(block), SEGMENT_BYTES)]
@@ -82,7 +93,8 @@ def page_records(page_id: int, url: str | None, payload: bytes, digest: str, ref
         first, last = number == 1, number == len(parts)
         yield record({
             "WARC-Type": "response" if first else "continuation",
-            "WARC-Record-ID": name if first else f"<urn:page:{page_id}:{number}>",
+            "WARC-Record-ID": name if first else record_name(page_id, digest, number),
+            "Record-Copy": copy,
             **(common if first else {}),
             "WARC-Segment-Number": number if len(parts) > 1 else None,
             "WARC-Segment-Origin-ID": None if first else name,
@@ -103,7 +115,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         named.where(F.octet_length("html") >= REVISIT_BYTES).groupBy("digest")
         .agg(F.max("page_id").alias("keeper"), F.count("*").alias("copies")).where("copies > 1")
     )
-    linked = named.join(repeated.select("digest", "keeper"), "digest", "left").select(
+    # Small payloads have no keeper, so they don't meet by digest: many pages may be empty.
+    apart = F.when(F.octet_length("html") >= REVISIT_BYTES, F.col("digest")).otherwise(F.xxhash64("page_id", "url").cast("string"))
+    linked = named.withColumn("shared", apart).join(repeated.select(F.col("digest").alias("shared"), "keeper"), "shared", "left").select(
         "page_id", "url", "html", "digest", F.expr("nullif(keeper, page_id)").alias("refers_to")
     )
 
@@ -141,7 +155,8 @@ def parse_records(stream) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def page_of(name: str | None) -> int | None:
-    return int(name.strip("<>").split(":")[2]) if name else None
+    number = name.strip("<>").split(":")[2] if name else ""
+    return int(number) if number else None
 
 
 def read_segments(listing: DataFrame) -> DataFrame:
@@ -160,7 +175,7 @@ def read_segments(listing: DataFrame) -> DataFrame:
                     name = head.get("warc-segment-origin-id") or head["warc-record-id"]
                     total, length = head.get("warc-segment-total-length"), head.get("payload-length")
                     rows.append({
-                        "origin": name, "segment": int(head.get("warc-segment-number", 0)),
+                        "origin": name + head.get("record-copy", ""), "segment": int(head.get("warc-segment-number", 0)),
                         "total_length": int(total) if total else None, "page_id": page_of(name),
                         "record_type": head["warc-type"], "refers_to": page_of(head.get("warc-refers-to")),
                         "payload_bytes": int(length) if length else None,
