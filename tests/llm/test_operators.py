@@ -75,13 +75,40 @@ def test_repeated_text_equals_brute_force(documents, texts):
         assert (got[k].n_removed, got[k].n_spans, got[k].kept_sha256) == (int(gone.sum()), runs, hashlib.sha256(rest).hexdigest())
 
 
-@pytest.mark.parametrize("setting", ["PAIRWISE", "LARGE_GROUP"])
-def test_large_groups_give_the_same_repeats(documents, monkeypatch, setting):
+def test_large_groups_give_the_same_repeats(documents, monkeypatch):
     usual = sorted(map(tuple, repeated_text.remove_repeats(documents).drop("text").collect()))
-    monkeypatch.setattr(repeated_text, setting, 1)
+    monkeypatch.setattr(repeated_text, "LARGE_GROUP", 1)
     assert sorted(map(tuple, repeated_text.remove_repeats(documents).drop("text").collect())) == usual
 
 
+def test_groups_compared_by_rank_cover_the_same_bytes_as_pairs(monkeypatch):
+    rng = random.Random(9)
+    cut = lambda text, most: bytes(text[rng.randint(0, most) :])
+    group = sorted(
+        (suffix_merge.Suffix(b"core" * 5 + cut(b"abcabcabd"[::-1], 8)[::-1], cut(b"xyxyxyxz", 7), i, 100, False) for i in range(40)),
+        key=lambda s: s.right,
+    )
+    shared = [0, *(suffix_merge.common_prefix(a.right, b.right) for a, b in zip(group, group[1:], strict=False))]
+
+    def covered() -> set[tuple[int, int]]:
+        return {(doc, at) for doc, start, end in repeated_text.repeats_in_group(shared, group, 30) for at in range(start, end)}
+
+    by_rank = covered()
+    monkeypatch.setattr(repeated_text, "PAIRWISE", 40)
+    assert by_rank == covered() != set()
+
+
+def test_repeated_passages_are_measured_in_words(spark):
+    # Made-up passages: 51 short words, 50 long ones, and 51 whose lines break elsewhere in the copy.
+    short, long, lines = " ".join("abcdefghi"[i % 9] + str(i % 7) for i in range(51)), prose(51, 50), prose(52, 51)
+    rows = [
+        (1, f"{prose(53, 30)} {short} end"), (2, f"{short}\n{prose(54, 9)}"), (3, f"{long} {prose(55, 9)}"), (4, f"so {long}"),
+        (5, f"{lines} tail"), (6, "head\n" + lines.replace(" ", "\n")), (7, None), (8, ""),
+    ]
+    got = dict(map(tuple, repeated_text.remove_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    assert got == dict(rows) | {1: f"{prose(53, 30)}  end", 2: f"\n{prose(54, 9)}", 5: " tail", 6: "head\n"}
+
+
 def test_merged_runs_are_sorted_and_know_common_prefixes():
     rng = random.Random(5)
     words = ["".join(rng.choices("ab", k=rng.randint(0, 12))).encode() for _ in range(400)]
@@ -125,6 +152,17 @@ def test_a_repeated_row_keeps_its_text_once(spark):
     assert sorted(map(tuple, left)) == rows[1:]
 
 
+def test_stages_keep_columns_named_like_their_own(spark, scratch):
+    spark.createDataFrame([(1, "Made up for this test?")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    names = ("score", "rejected", "lang_pred", "n_bytes", "_key", "key", "kept_text", "_spans", "component_id", "other_3")
+    rows = [(i, prose(60 + i, 200), *(f"{name} {i}" for name in names)) for i in range(4)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names]).withColumn("lang", F.lit("en")).withColumn("n_chars", F.length("text").cast("long"))
+    want = sorted(map(tuple, docs.collect()))
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, scratch)
+        assert sorted(map(tuple, docs.collect())) == want, stage
+
+
 def test_rows_without_id_or_language_stay_unless_they_leak(spark, scratch):
     # A made-up benchmark question.
     leak = "Which of the 12 red apples fell first?"
@@ -151,6 +189,18 @@ def test_archived_pages_come_back_whole(spark, scratch):
     assert torn.problem == "missing segment" and torn.payload is None
 
 
+def test_repeated_pages_and_pages_without_id_are_archived_each(spark, scratch):
+    text = "<p>" + prose(10, 9000) + "</p>"
+    pages = [(1, "x" * 1000), (1, "x" * 1000), (1, "other"), (2, text), (2, text), (None, text), (None, "y" * 2000), (None, None)]
+    df = spark.createDataFrame([(k, None, v) for k, v in pages], "page_id long, url string, html string")
+    got = warc.reassemble(warc.read_segments(warc.write_archives(df, f"{scratch}/warc"))).collect()
+    assert {r.problem for r in got} == {None}
+    found = sorted(((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to) for r in got), key=str)
+    n = len(text)
+    assert found == sorted([(1, 1000, "response", None)] * 2 + [(1, 5, "response", None)] + [(2, n, "response", None)] * 2
+                           + [(0, n, "revisit", 2), (0, 2000, "response", None), (0, 0, "response", None)], key=str)
+
+
 def test_token_files_hold_the_tokenizers_ids(documents, texts, scratch):
     tokenizer, start = Tokenizer.from_file(VOCABULARY), 0
     listing = token_codes.write_token_files(documents, f"{scratch}/tokens", VOCABULARY, 1)
@@ -250,7 +300,7 @@ def test_language_is_told_from_whole_text(spark, data_dir):
     judged = language.identify(docs.where("doc_id % 4 = 2"), known).collect()
     assert sum(r.lang == r.lang_pred for r in judged) / len(judged) > 0.95
     assert all(0 <= r.score <= 1 for r in judged)
-    odd = spark.createDataFrame([(None,), ("",), ("12 --",)], "text string")
+    odd = spark.createDataFrame([(None,), ("",), ("12 --",), ("²",), ("Ⅷ",), ("½ 3",)], "text string")
     assert {(r.lang_pred, r.rejected) for r in language.identify(odd, known).collect()} == {("und", True)}
 
 
