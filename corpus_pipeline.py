@@ -15,10 +15,21 @@ from orderlens.llm import decontaminate, language, ngram_join, packing, queries,
 from orderlens.sources import storage
 
 
+def _renamed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and the other columns under neutral names, so that those an operator adds can't replace them."""
+    others = [F.col(f"`{c}`").alias(f"other_{i}") for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", *others)
+
+
+def _restored(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from a table made of ``_renamed(docs)``."""
+    return found.select(*(c if c in ("doc_id", "text") else F.col(f"other_{i}").alias(c) for i, c in enumerate(docs.columns)))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Drops documents that resemble none of the labelled languages."""
-    judged = language.identify(docs, language.learn(docs))
-    return judged.where("NOT rejected").select(*docs.columns)
+    judged = language.identify(_renamed(docs), language.learn(docs))
+    return _restored(judged.where("NOT rejected"), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
@@ -30,22 +41,19 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source: st
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Cuts passages of 400 bytes or more that occur more than once; every document stays."""
-    cut = repeated_text.remove_repeats(docs)
-    text = F.when(F.col("text").isNotNull(), F.col("kept_text"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns).unionByName(
-        docs.where("doc_id IS NULL")
-    )
+    """Cuts passages of over 50 words that occur more than once; every document stays."""
+    cut = _restored(repeated_text.remove_passages(_renamed(docs)), docs).withColumn("n_chars", F.char_length("text").cast("long"))
+    return cut.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    key = F.coalesce("doc_id", F.xxhash64("text"))  # rows without doc_id are known by their text
+    known = _renamed(docs).withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))  # without an id, by the text
     found = decontaminate.find_contaminated(
-        docs.select(key.alias("doc_id"), "text"), spark.read.parquet(f"{source}/benchmark.parquet")
+        known.select(F.col("key").alias("doc_id"), "text"), spark.read.parquet(f"{source}/benchmark.parquet")
     )
-    leaks = found.select(F.col("doc_id").alias("_key")).distinct()
-    return docs.withColumn("_key", key).join(leaks, "_key", "left_anti").select(*docs.columns)
+    leaks = found.select(F.col("doc_id").alias("key")).distinct()
+    return _restored(known.join(leaks, "key", "left_anti"), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
