@@ -141,7 +141,7 @@ def _sql_time(field: str) -> str:
     )
 
 
-def _sql_normalised_select(keep: Iterable[str] = ()) -> str:
+def normalised_sql(table: str = "order_export", keep: Iterable[str] = ()) -> str:
     items = [f"{k}" for k in keep]
     for src, dst in EXPORT_TO_CANONICAL.items():
         if dst in TEXT_COLUMNS:
@@ -152,25 +152,25 @@ def _sql_normalised_select(keep: Iterable[str] = ()) -> str:
             items.append(f"{_sql_double(src)} AS {dst}")
         else:
             items.append(f"CAST({_sql_time(src)} AS TIMESTAMP) AS {dst}")
-    return "SELECT " + ", ".join(items) + " FROM order_export"
+    return "SELECT " + ", ".join(items) + f" FROM {table}"
 
 
-NORMALISED_LINES_SQL = _sql_normalised_select()
-NORMALISED_LINES_WITH_IDS_SQL = _sql_normalised_select(keep=("order_item_id", "exported_at"))
-NORMALISED_LINES_WITH_REGION_SQL = _sql_normalised_select(keep=("market", "order_region"))
-NORMALISED_LINES_WITH_ORDER_SQL = _sql_normalised_select(keep=("order_item_id", "order_id", "exported_at"))
+NORMALISED_LINES_SQL = normalised_sql()
+NORMALISED_LINES_WITH_IDS_SQL = normalised_sql(keep=("order_item_id", "exported_at"))
+NORMALISED_LINES_WITH_REGION_SQL = normalised_sql(keep=("market", "order_region"))
+NORMALISED_LINES_WITH_ORDER_SQL = normalised_sql(keep=("order_item_id", "order_id", "exported_at"))
 DISTINCT_LINES_SQL = f"SELECT DISTINCT * FROM ({NORMALISED_LINES_SQL})"
-_CRITICAL_SQL = " AND ".join(
+COMPLETE_SQL = " AND ".join(
     f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c in DOUBLE_COLUMNS else "") for c in CRITICAL_COLUMNS
 )
-COMPLETE_LINES_SQL = f"SELECT * FROM ({NORMALISED_LINES_SQL}) WHERE {_CRITICAL_SQL}"
+COMPLETE_LINES_SQL = f"SELECT * FROM ({NORMALISED_LINES_SQL}) WHERE {COMPLETE_SQL}"
 CLEAN_ORDERS_SQL = f"""
 SELECT *,
   CAST(real_shipping_days - scheduled_shipping_days AS INTEGER) AS shipping_delay,
   CASE WHEN late_delivery_risk = 1 THEN 'Yes' ELSE 'No' END AS high_risk_delivery,
   CASE WHEN benefit_per_order > 100 THEN 'High Profit'
        WHEN benefit_per_order > 0 THEN 'Medium Profit' ELSE 'Low Profit' END AS profit_category
-FROM ({DISTINCT_LINES_SQL}) WHERE {_CRITICAL_SQL}
+FROM ({DISTINCT_LINES_SQL}) WHERE {COMPLETE_SQL}
 """
 CONFORMED_COLUMNS_SQL = "SELECT " + ", ".join(
     f"{src} AS {dst}" for src, dst in EXPORT_TO_CANONICAL.items()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.rounding import duckdb_half_up
 from orderlens.operators.cleaning import (
-    _CRITICAL_SQL,
+    COMPLETE_SQL,
     NORMALISED_LINES_WITH_ORDER_SQL,
     drop_incomplete_lines,
     normalise_lines,
@@ -41,7 +41,7 @@ ORDER_TABLE_SQL = f"""
 WITH latest AS (
   SELECT * FROM ({NORMALISED_LINES_WITH_ORDER_SQL})
   QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY exported_at DESC) = 1),
-lines AS (SELECT DISTINCT * EXCLUDE (order_item_id, exported_at) FROM latest WHERE {_CRITICAL_SQL})
+lines AS (SELECT DISTINCT * EXCLUDE (order_item_id, exported_at) FROM latest WHERE {COMPLETE_SQL})
 SELECT order_id, min(order_date) AS order_date, count(*) AS lines,
   {duckdb_half_up('sum(order_item_total)', 2)} AS order_value, {duckdb_half_up('sum(sales_per_customer)', 2)} AS total_sales,
   count(*) FILTER (late_delivery_risk = 1) AS late_lines,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.parsing import parse_order_time, trim_spaces
 from orderlens.functions.rounding import duckdb_half_up, half_up
 from orderlens.operators.cleaning import (
-    _CRITICAL_SQL,
+    COMPLETE_SQL,
     NORMALISED_LINES_WITH_REGION_SQL,
     ORDER_DATES_SQL,
     drop_incomplete_lines,
@@ -74,7 +74,7 @@ LATE_RATE_BY_REGION_SQL = f"""
 SELECT market, order_region, count(*) AS total_orders, {duckdb_half_up('avg(late_delivery_risk)', 3)} AS late_delivery_rate
 FROM (SELECT DISTINCT * REPLACE (trim(market, ' ') AS market, trim(order_region, ' ') AS order_region)
       FROM ({NORMALISED_LINES_WITH_REGION_SQL}))
-WHERE {_CRITICAL_SQL} GROUP BY ALL
+WHERE {COMPLETE_SQL} GROUP BY ALL
 """
 TRAILING_LATE_RATE_SQL = f"""
 WITH lines AS (SELECT order_country, CAST(order_date AS DATE) AS day, late_delivery_risk AS late FROM ({{features}}))

@@ -21,14 +21,20 @@ import hashlib
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 SUCCESS_MARKER = "_SUCCESS"
 DEFAULT_ROWS_PER_FILE = 50_000
+COPY_BYTES = 8 << 20
+MOST_COPY_TASKS = 1000
 
 
 class DatasetNotFoundError(FileNotFoundError):
@@ -79,17 +85,17 @@ def _filesystem(spark: SparkSession, location: str):
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    fs, path = _filesystem(spark, location)
-    return bool(fs.exists(path))
+    store, path = _filesystem(spark, location)
+    return bool(store.exists(path))
 
 
 def complete_folders(spark: SparkSession, location: str, prefix: str) -> list[str]:
     """Names of the completely written folders at ``location`` that start with ``prefix``, in name order."""
-    fs, path = _filesystem(spark, location)
-    if not fs.exists(path):
+    store, path = _filesystem(spark, location)
+    if not store.exists(path):
         return []
-    children = [status.getPath() for status in fs.listStatus(path) if status.isDirectory()]
-    return sorted(c.getName() for c in children if c.getName().startswith(prefix) and fs.exists(c.suffix("/" + SUCCESS_MARKER)))
+    children = [status.getPath() for status in store.listStatus(path) if status.isDirectory()]
+    return sorted(c.getName() for c in children if c.getName().startswith(prefix) and store.exists(c.suffix("/" + SUCCESS_MARKER)))
 
 
 def complete_copies(spark: SparkSession, location: str) -> list[str]:
@@ -103,8 +109,8 @@ def fingerprint(spark: SparkSession, location: str) -> str:
     It changes whenever a file is added, removed or rewritten, so it can key a
     layer derived from the files.
     """
-    fs, path = _filesystem(spark, location)
-    files = fs.listFiles(path, True)
+    store, path = _filesystem(spark, location)
+    files = store.listFiles(path, True)
     parts = []
     while files.hasNext():
         status = files.next()
@@ -112,10 +118,22 @@ def fingerprint(spark: SparkSession, location: str) -> str:
     return hashlib.sha256("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:20]
 
 
-def _version_name(tag: str | None) -> str:
+def version_name(tag: str | None = None) -> str:
+    """A folder name that sorts by the time of its making."""
     return f"v-{time.time_ns():020d}-{tag or uuid.uuid4().hex[:8]}"
 
 
+def version_folder(location: str, tag: str | None = None) -> str:
+    """A fresh folder at ``location``, named by the time."""
+    return f"{location.rstrip('/')}/{version_name(tag)}"
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Make a folder that was written in several steps visible to readers."""
+    store, marker = _filesystem(spark, f"{folder}/{SUCCESS_MARKER}")
+    store.create(marker).close()
+
+
 def version_tag(version: str) -> str:
     """The tag a write folder was given (the part after its time stamp)."""
     return version.split("-", 2)[2]
@@ -145,7 +163,7 @@ def write_dataset(
     that reads only file footers.  An empty input still produces a complete,
     readable copy.
     """
-    version = _version_name(tag)
+    version = version_name(tag)
     target = f"{location.rstrip('/')}/{version}"
     writer = _partitioned(df, partition_by).write.format(fmt).option("maxRecordsPerFile", rows_per_file)
     if partition_by:
@@ -163,13 +181,12 @@ def write_together(
     The copy's marker is written after the last table, so readers see all tables
     of one copy or none of it.
     """
-    target, rows = f"{location.rstrip('/')}/{_version_name(tag)}", {}
+    target, rows = f"{location.rstrip('/')}/{version_name(tag)}", {}
     for name, df in tables.items():
         df.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{target}/{name}")
         spark = df.sparkSession
         rows[name] = spark.read.schema(df.schema).parquet(f"{target}/{name}").count()
-    fs, marker = _filesystem(spark, f"{target}/{SUCCESS_MARKER}")
-    fs.create(marker).close()
+    mark_complete(spark, target)
     return rows
 
 
@@ -208,9 +225,10 @@ def append_batch(
     partition_by: list[str] | None = None,
     rows_per_file: int = DEFAULT_ROWS_PER_FILE,
     fmt: str = "parquet",
+    version: str | None = None,
 ) -> WriteResult:
     """Commit ``df`` as one more batch of the append log at ``location`` (folder ``batch=<version>``)."""
-    version = _version_name(tag)
+    version = version or version_name(tag)
     target = f"{location.rstrip('/')}/{BATCH_COLUMN}={version}"
     writer = _partitioned(df, partition_by).write.format(fmt).option("maxRecordsPerFile", rows_per_file)
     if partition_by:
@@ -221,17 +239,17 @@ def append_batch(
 
 
 def read_append_log(
-    spark: SparkSession, location: str, schema: StructType, fmt: str = "parquet", version: str | None = None
+    spark: SparkSession, location: str, schema: StructType, fmt: str = "parquet", versions: list[str] | None = None
 ) -> DataFrame:
     """Union of every complete batch at ``location``, read as one table; empty (with the schema) when none.
 
-    ``version`` limits it to one batch.
+    ``versions`` limits it to some batches.
 
     The batch folder is a partition column, so batches left by a stopped write
     are pruned by a partition filter, and filters on the other partition
     columns prune as usual.
     """
-    batches = [b for b in committed_batches(spark, location) if version in (None, b)]
+    batches = [b for b in committed_batches(spark, location) if versions is None or b in versions]
     if not batches:
         return spark.createDataFrame([], schema)
     full = StructType(schema.fields + [StructField(BATCH_COLUMN, StringType(), True)])
@@ -239,6 +257,47 @@ def read_append_log(
     return table.filter(F.col(BATCH_COLUMN).isin(batches)).select(*schema.fieldNames())
 
 
+def _arrow_path(location: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a location that Spark lists, and the path there."""
+    scheme, _, rest = location.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    if location.startswith("/"):
+        return fs.LocalFileSystem(), location
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
+def open_file(location: str) -> pa.NativeFile:
+    """A file's bytes as a stream, for use in tasks; unpacks files named like ``.gz``."""
+    store, path = _arrow_path(location)
+    return store.open_input_stream(path)
+
+
+def copy_files(spark: SparkSession, targets: dict[str, str]) -> int:
+    """Copy files byte by byte, each from its key to its value; tasks copy them side by side.  Returns their number.
+
+    A file gets its name only when it is whole, so a task that is retried or runs
+    twice leaves no torn copy.
+    """
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for source, target in zip(*(batch[c].to_pylist() for c in ("source", "target")), strict=True):
+                (here, path), (there, name) = _arrow_path(source), _arrow_path(target)
+                there.create_dir(name.rsplit("/", 1)[0], recursive=True)
+                part = f"{name}.{uuid.uuid4().hex}.part"
+                with here.open_input_stream(path, compression=None) as read, there.open_output_stream(part, compression=None) as write:
+                    while data := read.read(COPY_BYTES):
+                        write.write(data)
+                there.move(part, name)
+            yield batch.select(["target"])
+
+    if not targets:
+        return 0
+    files = spark.createDataFrame(list(targets.items()), "source string, target string")
+    return files.repartition(min(len(targets), MOST_COPY_TASKS)).mapInArrow(copy, "target string").count()
+
+
 def rows_per_file(spark: SparkSession, copy: str, fmt: str = "parquet") -> DataFrame:
     """Row count of every data file in a stored copy (file path, rows)."""
     return (
