@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.parsing import parse_order_time
 from orderlens.operators import cleaning, dashboard, model, quality, reports, requests, trends
 from orderlens.operators.cleaning import clean_orders
-from orderlens.plans import incremental, jobs, refresh
+from orderlens.plans import incremental, jobs, ledger, refresh, scoring
 from orderlens.schema import NUMERIC_COLUMNS, TEXT_COLUMNS
 from orderlens.sources import storage
 from orderlens.sources.export import read_order_export as read_export
@@ -386,6 +386,14 @@ def late_delivery_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.drivers_by_spec(feature_rows(spark, source_dir), runs)
 
 
+def score_new_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late-delivery probability of every order line since 2018, from a model of the earlier ones."""
+    work = storage.work_location(spark, "score_new_orders")
+    features = feature_rows(spark, source_dir)
+    scoring.train_late_risk(features, f"{work}/model")
+    return scoring.score_new_orders(features, f"{work}/model", f"{work}/scored")
+
+
 def snapshot_for_selection(spark: SparkSession, source_dir: str) -> DataFrame:
     """All eight panels of an example selection as one table, a row per panel row."""
     return requests.snapshot_table(feature_rows(spark, source_dir), **dashboard.EXAMPLE_SELECTION)
@@ -419,6 +427,13 @@ def incremental_clean_by_batch(spark: SparkSession, source_dir: str) -> DataFram
     return incremental.read_merged_table(spark, table)
 
 
+def merge_ledger_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each half-day load of the export added to the stored clean layer."""
+    table = storage.work_location(spark, "merge_ledger")
+    ledger.merge_loads(spark, export_rows(spark, source_dir), table)
+    return ledger.read_ledger(spark, table)
+
+
 # --- trends -------------------------------------------------------------------
 
 

@@ -60,8 +60,8 @@ MERGED_SCHEMA = StructType([
 ])
 
 
-def _stored(spark: SparkSession, table: str, version: str | None = None) -> DataFrame:
-    return storage.read_append_log(spark, table, MERGED_SCHEMA, version=version)
+def _stored(spark: SparkSession, table: str, versions: list[str] | None = None) -> DataFrame:
+    return storage.read_append_log(spark, table, MERGED_SCHEMA, versions=versions)
 
 
 def read_merged_table(spark: SparkSession, table: str) -> DataFrame:
@@ -76,6 +76,15 @@ def merged_through(spark: SparkSession, table: str) -> str | None:
     return max(days) if days else None
 
 
+def without_stored(new_lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The new lines that the stored table lacks; reads only its partitions of their order months."""
+    month_key = F.col("order_year") * 100 + F.col("order_month")
+    months = [r["m"] for r in new_lines.select(month_key.alias("m")).distinct().collect()]
+    existing = stored.filter(month_key.isin(months)).select(*[F.col(c).alias(f"_old_{c}") for c in CANONICAL_COLUMNS])
+    present = [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in CANONICAL_COLUMNS]
+    return new_lines.join(existing, present, "left_anti")
+
+
 def merge_rows(spark: SparkSession, raw: DataFrame, table: str, tag: str) -> storage.WriteResult:
     """Merge raw export rows into the table as one commit."""
     lines = drop_incomplete_lines(normalise_lines(raw, keep=["exported_at"]))
@@ -84,12 +93,7 @@ def merge_rows(spark: SparkSession, raw: DataFrame, table: str, tag: str) -> sto
     # The batch's distinct lines feed both the month list and the anti-join.
     new_lines = new_lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        month_key = F.col("order_year") * 100 + F.col("order_month")
-        months = [r["m"] for r in new_lines.select(month_key.alias("m")).distinct().collect()]
-        existing = _stored(spark, table).filter(month_key.isin(months))
-        existing = existing.select(*[F.col(c).alias(f"_old_{c}") for c in CANONICAL_COLUMNS])
-        present = [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in CANONICAL_COLUMNS]
-        fresh = add_clean_columns(new_lines.join(existing, present, "left_anti"))
+        fresh = add_clean_columns(without_stored(new_lines, _stored(spark, table)))
         written = storage.append_batch(
             fresh.select(*MERGED_SCHEMA.fieldNames()), table, tag=tag, partition_by=MONTH_COLUMNS
         )
@@ -116,7 +120,7 @@ def merge_export_by_day(spark: SparkSession, raw: DataFrame, table: str, until_d
     if last_day is None:
         return []
     written = merge_rows(spark, pending, table, f"{_DAY_TAG}_{last_day}")
-    batch = _stored(spark, table, written.version).groupBy(F.col(FIRST_DAY).cast("string").alias("day")).count()
+    batch = _stored(spark, table, [written.version]).groupBy(F.col(FIRST_DAY).cast("string").alias("day")).count()
     results = [MergeResult(r["day"], r["count"]) for r in batch.orderBy("day").collect()]
     log.info("merged the export through %s: %d new lines", last_day, written.rows_written)
     return results
