@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.parsing import parse_order_time
 from orderlens.operators import cleaning, dashboard, model, quality, reports, requests, trends
 from orderlens.operators.cleaning import clean_orders
-from orderlens.plans import incremental, jobs, ledger, refresh, scoring
+from orderlens.plans import compaction, incremental, jobs, ledger, refresh, scoring
 from orderlens.schema import NUMERIC_COLUMNS, TEXT_COLUMNS
 from orderlens.sources import storage
 from orderlens.sources.export import read_order_export as read_export
@@ -434,6 +434,13 @@ def merge_ledger_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger.read_ledger(spark, table)
 
 
+def compact_clean_layer_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and files of the merged clean layer after each export month's compaction."""
+    table = storage.work_location(spark, "compacted_clean")
+    sizes = compaction.merge_and_compact_by_month(spark, export_rows(spark, source_dir), table)
+    return spark.createDataFrame(sizes, "export_year int, export_month int, lines bigint, files bigint")
+
+
 # --- trends -------------------------------------------------------------------
 
 

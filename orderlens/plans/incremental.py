@@ -69,9 +69,15 @@ def read_merged_table(spark: SparkSession, table: str) -> DataFrame:
     return _stored(spark, table).select(*CLEAN_SCHEMA.fieldNames())
 
 
+def day_tag(day: str) -> str:
+    """Tag of a commit that holds the export through this day."""
+    return f"{_DAY_TAG}_{day}"
+
+
 def merged_through(spark: SparkSession, table: str) -> str | None:
     """The last export day already merged, or None for an empty table."""
-    tags = [storage.version_tag(v) for v in storage.committed_batches(spark, table)]
+    versions = storage.committed_batches(spark, table) + storage.compactions(spark, table)
+    tags = [storage.version_tag(v) for v in versions]
     days = [t.split("_", 1)[1] for t in tags if t.startswith(_DAY_TAG + "_")]
     return max(days) if days else None
 
@@ -102,24 +108,24 @@ def merge_rows(spark: SparkSession, raw: DataFrame, table: str, tag: str) -> sto
     return written
 
 
-def _exported_from(day: str):
+def exported_from(day: str):
     """exported_at on a calendar day or later, as a plain comparison that reaches the Parquet scan."""
     return F.col("exported_at") >= F.lit(f"{day} 00:00:00").cast("timestamp_ntz")
 
 
-def _exported_until(day: str):
+def exported_until(day: str):
     return F.col("exported_at") < F.date_add(F.lit(day).cast("date"), 1).cast("timestamp_ntz")
 
 
 def merge_export_by_day(spark: SparkSession, raw: DataFrame, table: str, until_day: str | None = None) -> list[MergeResult]:
     """Merge all export rows from the last merged day on; returns what each day added, in order."""
     done = merged_through(spark, table)
-    pending = raw.filter(_exported_from(done)) if done else raw
-    pending = pending.filter(_exported_until(until_day)) if until_day else pending
+    pending = raw.filter(exported_from(done)) if done else raw
+    pending = pending.filter(exported_until(until_day)) if until_day else pending
     last_day = pending.agg(F.to_date(F.max("exported_at")).cast("string")).first()[0]
     if last_day is None:
         return []
-    written = merge_rows(spark, pending, table, f"{_DAY_TAG}_{last_day}")
+    written = merge_rows(spark, pending, table, day_tag(last_day))
     batch = _stored(spark, table, [written.version]).groupBy(F.col(FIRST_DAY).cast("string").alias("day")).count()
     results = [MergeResult(r["day"], r["count"]) for r in batch.orderBy("day").collect()]
     log.info("merged the export through %s: %d new lines", last_day, written.rows_written)
@@ -128,5 +134,5 @@ def merge_export_by_day(spark: SparkSession, raw: DataFrame, table: str, until_d
 
 def remerge_day(spark: SparkSession, raw: DataFrame, table: str, day: str) -> int:
     """Merge one export day again; adds nothing if it was merged before, and doesn't move the point of restart."""
-    rows = raw.filter(_exported_from(day) & _exported_until(day))
+    rows = raw.filter(exported_from(day) & exported_until(day))
     return merge_rows(spark, rows, table, f"{_AGAIN_TAG}_{day}").rows_written

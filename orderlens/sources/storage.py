@@ -10,7 +10,10 @@ earlier copies stay until an operator prunes them.
 
 An *append log* keeps one folder per committed batch, ``batch=<version>``,
 and readers take every complete batch; the incremental clean job merges one
-batch per commit.
+batch per commit.  ``compact_append_log`` gathers the batches since the last
+compaction into full files, which are never written again, and one file with the
+rest.  Its own marker switches readers over, so they see the log before or after
+a compaction, never a mix.
 
 Listing uses Hadoop's FileSystem API, so any store Spark can write to works.
 """
@@ -22,12 +25,12 @@ import tempfile
 import time
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -243,18 +246,106 @@ def read_append_log(
 ) -> DataFrame:
     """Union of every complete batch at ``location``, read as one table; empty (with the schema) when none.
 
-    ``versions`` limits it to some batches.
+    ``versions`` limits it to some batches that aren't compacted yet.
 
     The batch folder is a partition column, so batches left by a stopped write
     are pruned by a partition filter, and filters on the other partition
     columns prune as usual.
     """
-    batches = [b for b in committed_batches(spark, location) if versions is None or b in versions]
-    if not batches:
+    if versions is None:
+        parts = log_parts(spark, location)
+    else:
+        parts = LogParts(batches=[b for b in committed_batches(spark, location) if b in versions])
+    return _read_parts(spark, location, schema, parts, fmt, schema.fieldNames())
+
+
+COMPACTED = "_compacted"  # Spark's readers skip folders named like this, so the batches can be read beside it
+
+
+@dataclass(frozen=True)
+class LogParts:
+    """What a reader of an append log opens: compacted folders, the last compaction's rest, and later batches."""
+
+    full: list[str] = field(default_factory=list)
+    rest: list[str] = field(default_factory=list)
+    batches: list[str] = field(default_factory=list)
+
+
+def compactions(spark: SparkSession, location: str) -> list[str]:
+    """Versions of the complete compactions of an append log, oldest first."""
+    return complete_copies(spark, f"{location}/{COMPACTED}")
+
+
+def log_parts(spark: SparkSession, location: str) -> LogParts:
+    """The parts that make up the log now, without those a compaction has replaced."""
+    done, batches = compactions(spark, location), committed_batches(spark, location)
+    if not done:
+        return LogParts(batches=batches)
+    full = [f"{location}/{COMPACTED}/{version}/full=true" for version in done]
+    rest = f"{location}/{COMPACTED}/{done[-1]}/full=false"
+    return LogParts(
+        [f for f in full if exists(spark, f)], [rest] if exists(spark, rest) else [], [b for b in batches if b > done[-1]]
+    )
+
+
+def _read_parts(spark: SparkSession, location: str, schema: StructType, parts: LogParts, fmt: str, columns: list) -> DataFrame:
+    """``columns`` of these parts of a log as one table; they may name file metadata."""
+    tables = []
+    if parts.full or parts.rest:
+        tables.append(spark.read.schema(schema).format(fmt).load([*parts.full, *parts.rest]).select(*columns))
+    if parts.batches:
+        full = StructType(schema.fields + [StructField(BATCH_COLUMN, StringType(), True)])
+        table = spark.read.schema(full).format(fmt).option("basePath", location).load(location)
+        tables.append(table.filter(F.col(BATCH_COLUMN).isin(parts.batches)).select(*columns))
+    if not tables:
         return spark.createDataFrame([], schema)
-    full = StructType(schema.fields + [StructField(BATCH_COLUMN, StringType(), True)])
-    table = spark.read.schema(full).format(fmt).option("basePath", location).load(location)
-    return table.filter(F.col(BATCH_COLUMN).isin(batches)).select(*schema.fieldNames())
+    return tables[0] if len(tables) == 1 else tables[0].unionByName(tables[1])
+
+
+def compact_append_log(
+    spark: SparkSession, location: str, schema: StructType, rows_per_file: int = DEFAULT_ROWS_PER_FILE, tag: str | None = None
+) -> list[str]:
+    """Gather the batches since the last compaction into as few files as the cap allows.
+
+    Only they and the last compaction's rest are read and written; full files
+    stay as they are, so the cost follows the new rows, not the log.  Returns the
+    folders that new readers no longer open; without new batches, nothing
+    happens.  One writer at a time may work on a log.
+    """
+    parts = log_parts(spark, location)
+    if not parts.batches:
+        return []
+    opened = LogParts(rest=parts.rest, batches=parts.batches)
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    rows = _read_parts(spark, location, schema, opened, "parquet", [*schema.fieldNames(), *place])
+    sizes = rows.groupBy("_file").agg(F.count("*").alias("_rows"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    sizes = sizes.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    total = _read_parts(spark, location, schema, opened, "parquet", schema.fieldNames()).count()
+    number = F.expr(f"(_before + _row) div {rows_per_file}")
+    gathered = rows.join(sizes, "_file").withColumn("_number", number).withColumn("full", number < total // rows_per_file)
+    # All rows of a number meet in one task, so each task writes whole files.
+    (
+        gathered.repartition(total // rows_per_file + 1, "_number").select(*schema.fieldNames(), "full")
+        .write.partitionBy("full").option("maxRecordsPerFile", rows_per_file)
+        .parquet(f"{location}/{COMPACTED}/{version_name(tag)}")
+    )
+    return [*parts.rest, *(f"{location}/{BATCH_COLUMN}={b}" for b in parts.batches)]
+
+
+def log_size(spark: SparkSession, location: str, schema: StructType) -> tuple[int, int]:
+    """Rows of an append log, and the files with rows that a reader opens."""
+    files = _read_parts(spark, location, schema, log_parts(spark, location), "parquet", ["_metadata.file_path"])
+    if files.columns != ["file_path"]:  # an empty log has no files
+        return 0, 0
+    return tuple(files.agg(F.count("*"), F.count_distinct("file_path")).first())
+
+
+def remove_own_folders(spark: SparkSession, folders: list[str]) -> None:
+    """Delete folders; callers pass only those that they wrote themselves in the same run."""
+    for folder in folders:
+        store, path = _filesystem(spark, folder)
+        store.delete(path, True)
 
 
 def _arrow_path(location: str) -> tuple[fs.FileSystem, str]:
