@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.parsing import parse_order_time
 from orderlens.operators import cleaning, dashboard, model, quality, reports, requests, trends
 from orderlens.operators.cleaning import clean_orders
-from orderlens.plans import compaction, incremental, jobs, ledger, refresh, scoring
+from orderlens.plans import compaction, editions, incremental, jobs, ledger, refresh, scoring
 from orderlens.schema import NUMERIC_COLUMNS, TEXT_COLUMNS
 from orderlens.sources import storage
 from orderlens.sources.export import read_order_export as read_export
@@ -441,6 +441,13 @@ def compact_clean_layer_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(sizes, "export_year int, export_month int, lines bigint, files bigint")
 
 
+def report_editions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The four reports as they stood at the end of each export month."""
+    root = storage.work_location(spark, "report_editions")
+    editions.publish_editions(spark, export_rows(spark, source_dir), root)
+    return editions.read_editions(spark, root)
+
+
 # --- trends -------------------------------------------------------------------
 
 

@@ -11,7 +11,6 @@ Folders that a stopped run leaves behind are ignored by readers.
 
 from __future__ import annotations
 
-import calendar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,11 +45,19 @@ def merge_and_compact_by_month(
     """Merge the export from the last merged day on, and compact after each calendar month; returns a row per month."""
     done = incremental.merged_through(spark, table)
     pending = raw.where(incremental.exported_from(done)) if done else raw
-    months = pending.select(F.year("exported_at"), F.month("exported_at")).distinct().dropna().collect()
+    day = F.to_date("exported_at")
+    months = pending.where("exported_at IS NOT NULL").groupBy(F.year(day), F.month(day)).agg(F.max(day)).collect()
+    # The export is cleaned once; each line waits in the folder of the month that first brought it.
+    stage = storage.work_location(spark, "months_to_merge")
+    first_month = F.year(incremental.FIRST_DAY) * 100 + F.month(incremental.FIRST_DAY)
+    fresh = incremental.fresh_lines(spark, pending, table).withColumn("first_month", first_month)
+    fresh.repartition("first_month").write.partitionBy("first_month").parquet(stage)
+    waiting = spark.read.schema(fresh.schema).parquet(stage)
+
     sizes, replaced, found = [], [], set(storage.committed_batches(spark, table) + storage.compactions(spark, table))
-    for year, month in sorted(tuple(m) for m in months):
-        last_day = f"{year:04d}-{month:02d}-{calendar.monthrange(year, month)[1]}"
-        incremental.merge_export_by_day(spark, raw, table, until_day=last_day)
+    for year, month, last_day in sorted(tuple(m) for m in months):
+        lines = waiting.where(F.col("first_month") == year * 100 + month).drop("first_month")
+        incremental.commit_lines(lines, table, incremental.day_tag(str(last_day)))
         storage.remove_own_folders(spark, [f for f in replaced if not any(version in f for version in found)])
         replaced = compact_clean_layer(spark, table, rows_per_file)
         sizes.append(LayerSize(year, month, *storage.log_size(spark, table, incremental.MERGED_SCHEMA)))

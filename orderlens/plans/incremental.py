@@ -28,7 +28,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
@@ -91,21 +90,26 @@ def without_stored(new_lines: DataFrame, stored: DataFrame) -> DataFrame:
     return new_lines.join(existing, present, "left_anti")
 
 
-def merge_rows(spark: SparkSession, raw: DataFrame, table: str, tag: str) -> storage.WriteResult:
-    """Merge raw export rows into the table as one commit."""
+def fresh_lines(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
+    """The clean lines of raw export rows that the table lacks, each with the day that first brought it."""
     lines = drop_incomplete_lines(normalise_lines(raw, keep=["exported_at"]))
     new_lines = lines.groupBy(*CANONICAL_COLUMNS).agg(F.to_date(F.min("exported_at")).alias(FIRST_DAY))
     new_lines = new_lines.withColumns({"order_year": F.year("order_date"), "order_month": F.month("order_date")})
-    # The batch's distinct lines feed both the month list and the anti-join.
-    new_lines = new_lines.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fresh = add_clean_columns(without_stored(new_lines, _stored(spark, table)))
-        written = storage.append_batch(
-            fresh.select(*MERGED_SCHEMA.fieldNames()), table, tag=tag, partition_by=MONTH_COLUMNS
-        )
-    finally:
-        new_lines.unpersist()
-    return written
+    # The distinct lines feed both the month list and the anti-join; stored on shared storage, they outlive an executor.
+    stage = storage.work_location(spark, "lines_to_merge")
+    new_lines.write.parquet(stage)
+    new_lines = spark.read.schema(new_lines.schema).parquet(stage)
+    return add_clean_columns(without_stored(new_lines, _stored(spark, table))).select(*MERGED_SCHEMA.fieldNames())
+
+
+def commit_lines(lines: DataFrame, table: str, tag: str) -> storage.WriteResult:
+    """Add lines that the table lacks as one commit."""
+    return storage.append_batch(lines, table, tag=tag, partition_by=MONTH_COLUMNS)
+
+
+def merge_rows(spark: SparkSession, raw: DataFrame, table: str, tag: str) -> storage.WriteResult:
+    """Merge raw export rows into the table as one commit."""
+    return commit_lines(fresh_lines(spark, raw, table), table, tag)
 
 
 def exported_from(day: str):
@@ -117,6 +121,11 @@ def exported_until(day: str):
     return F.col("exported_at") < F.date_add(F.lit(day).cast("date"), 1).cast("timestamp_ntz")
 
 
+def read_merged_lines(spark: SparkSession, table: str, versions: list[str] | None = None) -> DataFrame:
+    """The merged table, or some of its commits, with the export day that first brought each line."""
+    return _stored(spark, table, versions)
+
+
 def merge_export_by_day(spark: SparkSession, raw: DataFrame, table: str, until_day: str | None = None) -> list[MergeResult]:
     """Merge all export rows from the last merged day on; returns what each day added, in order."""
     done = merged_through(spark, table)

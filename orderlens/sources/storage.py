@@ -26,11 +26,12 @@ import time
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -318,12 +319,14 @@ def compact_append_log(
     opened = LogParts(rest=parts.rest, batches=parts.batches)
     place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
     rows = _read_parts(spark, location, schema, opened, "parquet", [*schema.fieldNames(), *place])
-    sizes = rows.groupBy("_file").agg(F.count("*").alias("_rows"))
-    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
-    sizes = sizes.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
-    total = _read_parts(spark, location, schema, opened, "parquet", schema.fieldNames()).count()
+    # A row per file, as the driver lists them anyway.
+    sizes = sorted(tuple(r) for r in rows.groupBy("_file").count().collect())
+    ends = list(accumulate(count for _, count in sizes))
+    total = ends[-1] if ends else 0
+    starts = [(name, end - count) for (name, count), end in zip(sizes, ends, strict=True)]
+    starts = spark.createDataFrame(starts, "_file string, _before long")
     number = F.expr(f"(_before + _row) div {rows_per_file}")
-    gathered = rows.join(sizes, "_file").withColumn("_number", number).withColumn("full", number < total // rows_per_file)
+    gathered = rows.join(starts, "_file").withColumn("_number", number).withColumn("full", number < total // rows_per_file)
     # All rows of a number meet in one task, so each task writes whole files.
     (
         gathered.repartition(total // rows_per_file + 1, "_number").select(*schema.fieldNames(), "full")
