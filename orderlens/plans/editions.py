@@ -19,6 +19,7 @@ from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, Strin
 from orderlens.functions.rounding import duckdb_half_up, half_up
 from orderlens.operators.cleaning import CLEAN_ORDERS_SQL, COMPLETE_SQL, DISTINCT_LINES_SQL, normalised_sql
 from orderlens.operators.features import FEATURES_FROM_CLEAN_SQL, order_features
+from orderlens.operators.reports import report_order
 from orderlens.plans import incremental
 from orderlens.schema import CANONICAL_COLUMNS, CLEAN_SCHEMA
 from orderlens.sources import storage
@@ -86,6 +87,13 @@ def reports_from_sums(sums: DataFrame, by: list[str]) -> DataFrame:
     return total.select(*by, "report_name", *KEYS, "total_orders", *(figure(*f) for f in FIGURES))
 
 
+def report_from_sums(sums: DataFrame, name: str) -> DataFrame:
+    """One of the reports, with its own columns, sorted as published in a single partition."""
+    figures = [figure for figure, *_, reports in FIGURES if name in reports]
+    report = reports_from_sums(sums.where(F.col("report_name") == name), []).select(*GROUPED_BY[name], "total_orders", *figures)
+    return report.coalesce(1).sortWithinPartitions(*report_order(name))
+
+
 def read_sums(spark: SparkSession, root: str) -> DataFrame:
     return storage.read_append_log(spark, f"{root}/sums", SUMS_SCHEMA)
 

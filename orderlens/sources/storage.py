@@ -233,6 +233,8 @@ def append_batch(
 ) -> WriteResult:
     """Commit ``df`` as one more batch of the append log at ``location`` (folder ``batch=<version>``)."""
     version = version or version_name(tag)
+    if any(done > version for done in compactions(df.sparkSession, location)):
+        raise RuntimeError(f"this machine's clock is behind the last compaction of {location}, which would hide the batch")
     target = f"{location.rstrip('/')}/{BATCH_COLUMN}={version}"
     writer = _partitioned(df, partition_by).write.format(fmt).option("maxRecordsPerFile", rows_per_file)
     if partition_by:

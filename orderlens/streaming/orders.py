@@ -3,35 +3,29 @@
 The export lands as files in a folder; each job reads it with the declared
 export schema and keeps its result current.
 
-* ``start_clean_stream`` appends newly seen clean lines to a Parquet table.
-  Duplicate suppression is a streaming ``dropDuplicates`` on the 18 canonical
-  columns with **no watermark**: a line may be re-sent hundreds of days later,
-  so no key can ever be forgotten.  Its state grows with the number of
-  distinct lines; on a cluster run it with the RocksDB state store provider.
-  The file sink and the checkpoint give exactly-once output across stops and
-  restarts.
-* ``start_report_stream`` maintains one of the grouped reports (country or
-  month) over the distinct clean lines.  The aggregation runs in complete mode
-  without a watermark, so a month stays open for lines exported long after
-  their order; its state is one row per group.  Every micro-batch stores the
-  whole, small, sorted report as a new complete copy, so a restarted epoch
-  simply writes the same copy again.
-
-Completeness of a line depends only on its own values, so dropping incomplete
-lines before deduplication gives exactly the batch job's rows.
+* ``start_clean_stream`` merges each micro-batch into a stored clean table.  A
+  line may be re-sent hundreds of days later, so no line can ever be forgotten;
+  the table itself is the memory.  Each micro-batch is compared with the stored
+  lines of the order months it touches, and the query keeps no state of its own,
+  however long it runs.
+* ``start_report_stream`` keeps one of the four reports current.  It merges lines
+  in the same way, adds up the new ones only, and stores the whole, small, sorted
+  report as a new complete copy.  A month stays open for lines exported long
+  after their order.
+
+A micro-batch that is repeated after a stop finds its lines stored and adds nothing.
+Every ``COMPACT_EVERY`` micro-batches the table is compacted; the folders that this
+replaces stay until you prune them, and take no more room than the table itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.operators.cleaning import add_clean_columns, drop_incomplete_lines, normalise_lines
-from orderlens.operators.features import order_features
-from orderlens.operators.reports import REPORTS
-from orderlens.schema import CANONICAL_COLUMNS, CLEAN_SCHEMA, EXPORT_SCHEMA
+from orderlens.plans import editions, incremental
+from orderlens.plans.compaction import compact_clean_layer
+from orderlens.schema import EXPORT_SCHEMA
 from orderlens.sources import storage
 
 
@@ -43,24 +37,14 @@ def read_export_stream(spark: SparkSession, landing: str, max_files_per_trigger:
     return reader.load(landing)
 
 
-def distinct_clean_lines(raw: DataFrame) -> DataFrame:
-    """Clean lines from a raw stream, each distinct line emitted once for the lifetime of the query."""
-    complete = drop_incomplete_lines(normalise_lines(raw))
-    return add_clean_columns(complete.dropDuplicates(CANONICAL_COLUMNS))
-
-
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
+COMPACT_EVERY = 100
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB on executor disks instead of executor memory.
 
-    The duplicate-suppression state holds every distinct line key for the
-    life of the query, so on a cluster it belongs on disk.  This is a session
-    setting and must be made before a query's first start; a query restarted
-    from a checkpoint keeps the provider it was started with.
-    """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+def _merge(batch: DataFrame, epoch: int, table: str) -> None:
+    """Merge a micro-batch of raw rows into the clean table."""
+    incremental.merge_rows(batch.sparkSession, batch, table, f"epoch{epoch}")
+    if epoch % COMPACT_EVERY == COMPACT_EVERY - 1:
+        compact_clean_layer(batch.sparkSession, table)
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -80,22 +64,15 @@ def start_clean_stream(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Append each newly seen clean line to the Parquet table at ``table``."""
-    clean = distinct_clean_lines(read_export_stream(spark, landing, max_files_per_trigger))
-    writer = clean.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, processing_time).start(table)
+    """Add each newly seen clean line to the table at ``table``."""
+    raw = read_export_stream(spark, landing, max_files_per_trigger)
+    writer = raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, epoch: _merge(batch, epoch, table))
+    return _trigger(writer, available_now, processing_time).start()
 
 
 def read_clean_stream_table(spark: SparkSession, table: str) -> DataFrame:
-    """The streamed clean table, read through the sink's commit log (only committed files)."""
-    return spark.read.schema(CLEAN_SCHEMA).parquet(table)
-
-
-def _store_report(location: str) -> Callable[[DataFrame, int], None]:
-    def store(batch: DataFrame, epoch: int) -> None:
-        storage.write_dataset(batch.coalesce(1), location, tag=f"epoch{epoch}")
-
-    return store
+    """The streamed clean table: the lines of all finished micro-batches."""
+    return incremental.read_merged_table(spark, table)
 
 
 def start_report_stream(
@@ -108,13 +85,18 @@ def start_report_stream(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``orders_by_country`` or ``monthly_sales`` current over the distinct clean lines of the stream."""
-    report = REPORTS[report_name]
-    features = order_features(distinct_clean_lines(read_export_stream(spark, landing, max_files_per_trigger)))
-    writer = (
-        report(features)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_store_report(report_location))
-    )
+    """Keep one of the four reports current over the distinct clean lines of the stream.
+
+    The lines and their sums are stored in ``report_location`` too, under ``merged``.
+    """
+    merged = f"{report_location}/merged"
+
+    def store(batch: DataFrame, epoch: int) -> None:
+        _merge(batch, epoch, f"{merged}/lines")
+        editions.add_missing_sums(batch.sparkSession, merged)
+        report = editions.report_from_sums(editions.read_sums(batch.sparkSession, merged), report_name)
+        storage.write_dataset(report, report_location, tag=f"epoch{epoch}")
+
+    raw = read_export_stream(spark, landing, max_files_per_trigger)
+    writer = raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
     return _trigger(writer, available_now, processing_time).start()

@@ -60,7 +60,7 @@ def test_clean_stream_survives_restart_and_equals_batch(spark, scratch):
 def test_report_streams_equal_batch_reports(spark, scratch):
     raw = _history(spark)
     _land(raw, f"{scratch}/landing")
-    for name in ("orders_by_country", "monthly_sales"):
+    for name in reports.REPORTS:
         q = streams.start_report_stream(spark, name, f"{scratch}/landing", f"{scratch}/{name}", f"{scratch}/cp_{name}", max_files_per_trigger=2)
         q.awaitTermination()
         got = spark.read.parquet(storage.current_copy(spark, f"{scratch}/{name}"))
@@ -137,16 +137,15 @@ def test_clean_job_audit_matches_standalone_audits(spark, scratch, data_dir):
     assert result.null_counts == nulls
 
 
-def test_clean_stream_with_rocksdb_state(spark, scratch):
+def test_streams_keep_no_state_and_compact_their_table(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streams, "COMPACT_EVERY", 3)
     raw = _history(spark)
     _land(raw, f"{scratch}/landing")
-    old = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
-    try:
-        streams.use_rocksdb_state(spark)
-        q = streams.start_clean_stream(spark, f"{scratch}/landing", f"{scratch}/table", f"{scratch}/cp", max_files_per_trigger=3)
-        q.awaitTermination()
-    finally:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", old)
+    query = streams.start_clean_stream(spark, f"{scratch}/landing", f"{scratch}/table", f"{scratch}/cp", max_files_per_trigger=1)
+    query.awaitTermination()
+    assert all(not progress["stateOperators"] for progress in query.recentProgress)
+    parts = storage.log_parts(spark, f"{scratch}/table")
+    assert len(parts.rest) == 1 and len(parts.batches) < 3
     assert multiset(streams.read_clean_stream_table(spark, f"{scratch}/table")) == multiset(clean_orders(raw))
 
 
