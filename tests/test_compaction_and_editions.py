@@ -88,3 +88,11 @@ def test_sums_missing_after_a_stop_are_added_once(spark, scratch, raw):
     editions.publish_editions(spark, raw, root)
     last = editions.read_editions(spark, root).where("edition_month = 5 AND report_name = 'monthly_sales'")
     assert last.agg(F.sum("total_orders")).first()[0] == clean_orders(raw).count()
+
+
+def test_an_empty_export_leaves_both_empty(spark, scratch, raw):
+    none = raw.limit(0)
+    assert compaction.merge_and_compact_by_month(spark, none, f"{scratch}/layer") == []
+    assert storage.log_size(spark, f"{scratch}/layer", incremental.MERGED_SCHEMA) == (0, 0)
+    assert editions.publish_editions(spark, none, f"{scratch}/editions") == []
+    assert editions.read_editions(spark, f"{scratch}/editions").count() == 0
