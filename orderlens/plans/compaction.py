@@ -50,9 +50,9 @@ def merge_and_compact_by_month(
     # The export is cleaned once; each line waits in the folder of the month that first brought it.
     stage = storage.work_location(spark, "months_to_merge")
     first_month = F.year(incremental.FIRST_DAY) * 100 + F.month(incremental.FIRST_DAY)
-    fresh = incremental.fresh_lines(spark, pending, table).withColumn("first_month", first_month)
-    fresh.repartition("first_month").write.partitionBy("first_month").parquet(stage)
-    waiting = spark.read.schema(fresh.schema).parquet(stage)
+    fresh = incremental.fresh_lines(spark, pending, table, f"{stage}/lines").withColumn("first_month", first_month)
+    fresh.repartition("first_month").write.partitionBy("first_month").parquet(f"{stage}/months")
+    waiting = spark.read.schema(fresh.schema).parquet(f"{stage}/months")
 
     sizes, replaced, found = [], [], set(storage.committed_batches(spark, table) + storage.compactions(spark, table))
     for year, month, last_day in sorted(tuple(m) for m in months):
@@ -61,6 +61,7 @@ def merge_and_compact_by_month(
         storage.remove_own_folders(spark, [f for f in replaced if not any(version in f for version in found)])
         replaced = compact_clean_layer(spark, table, rows_per_file)
         sizes.append(LayerSize(year, month, *storage.log_size(spark, table, incremental.MERGED_SCHEMA)))
+    storage.remove_own_folders(spark, [stage])
     return sizes
 
 

@@ -90,13 +90,15 @@ def without_stored(new_lines: DataFrame, stored: DataFrame) -> DataFrame:
     return new_lines.join(existing, present, "left_anti")
 
 
-def fresh_lines(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
-    """The clean lines of raw export rows that the table lacks, each with the day that first brought it."""
+def fresh_lines(spark: SparkSession, raw: DataFrame, table: str, stage: str) -> DataFrame:
+    """The clean lines of raw export rows that the table lacks, each with the day that first brought it.
+
+    Keeps working rows in the new folder ``stage`` for as long as the result is read.
+    """
     lines = drop_incomplete_lines(normalise_lines(raw, keep=["exported_at"]))
     new_lines = lines.groupBy(*CANONICAL_COLUMNS).agg(F.to_date(F.min("exported_at")).alias(FIRST_DAY))
     new_lines = new_lines.withColumns({"order_year": F.year("order_date"), "order_month": F.month("order_date")})
     # The distinct lines feed both the month list and the anti-join; stored on shared storage, they outlive an executor.
-    stage = storage.work_location(spark, "lines_to_merge")
     new_lines.write.parquet(stage)
     new_lines = spark.read.schema(new_lines.schema).parquet(stage)
     return add_clean_columns(without_stored(new_lines, _stored(spark, table))).select(*MERGED_SCHEMA.fieldNames())
@@ -109,7 +111,10 @@ def commit_lines(lines: DataFrame, table: str, tag: str) -> storage.WriteResult:
 
 def merge_rows(spark: SparkSession, raw: DataFrame, table: str, tag: str) -> storage.WriteResult:
     """Merge raw export rows into the table as one commit."""
-    return commit_lines(fresh_lines(spark, raw, table), table, tag)
+    stage = storage.work_location(spark, "lines_to_merge")
+    written = commit_lines(fresh_lines(spark, raw, table, stage), table, tag)
+    storage.remove_own_folders(spark, [stage])
+    return written
 
 
 def exported_from(day: str):
