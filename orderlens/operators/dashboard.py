@@ -73,10 +73,10 @@ def kpi_totals(features: DataFrame) -> DataFrame:
     """One row of headline figures; each reads 0 over an empty selection."""
     return features.agg(
         F.count(F.lit(1)).alias("total_orders"),
-        m.zero_if_null(half_up(F.sum("sales_per_customer"), 2), "total_sales"),
+        m.zero_if_null(half_up(m.exact_sum("sales_per_customer"), 2), "total_sales"),
         m.zero_if_null(half_up(F.avg("late_delivery_risk"), 4), "late_delivery_rate"),
         m.zero_if_null(half_up(F.avg("shipping_delay"), 2), "avg_shipping_delay"),
-        m.zero_if_null(half_up(F.avg("profit_margin"), 4), "avg_profit_margin"),
+        m.zero_if_null(half_up(m.exact_mean("profit_margin"), 4), "avg_profit_margin"),
     ).select(
         "total_orders",
         *[F.col(c).cast("double").alias(c) for c in ("total_sales", "late_delivery_rate", "avg_shipping_delay", "avg_profit_margin")],

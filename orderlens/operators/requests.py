@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import functools
 import itertools
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,6 +35,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.rounding import duckdb_half_up, half_up
 from orderlens.operators.dashboard import PANEL_COLUMNS, PANELS, TOP_LINE_COLUMNS, select_orders, top_line_order
+from orderlens.operators.measures import exact_parts, joined
 from orderlens.sources.storage import shared_dir
 
 SELECTION_KEYS = ["order_country", "category_name", "order_year"]
@@ -97,17 +99,19 @@ CELL_KEYS = SELECTION_KEYS + ["order_month", "delivery_status", "shipping_mode"]
 def _partials() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("n"),
-        F.sum("sales_per_customer").alias("sales_sum"),
+        *exact_parts("sales_per_customer", "sales_sum"),
         F.sum("late_delivery_risk").alias("late_sum"),
         F.count("late_delivery_risk").alias("late_n"),
         F.sum("shipping_delay").alias("delay_sum"),
         F.count("shipping_delay").alias("delay_n"),
-        F.sum("profit_margin").alias("margin_sum"),
+        *exact_parts("profit_margin", "margin_sum"),
         F.count("profit_margin").alias("margin_n"),
     ]
 
 
-_PARTIAL_NAMES = ["n", "sales_sum", "late_sum", "late_n", "delay_sum", "delay_n", "margin_sum", "margin_n"]
+_PARTIAL_NAMES = [
+    "n", "sales_sum", "sales_sum_rest", "late_sum", "late_n", "delay_sum", "delay_n", "margin_sum", "margin_sum_rest", "margin_n"
+]
 
 
 def selection_cells(features: DataFrame) -> DataFrame:
@@ -153,6 +157,10 @@ def _mean(total: str, n: str) -> Column:
     return F.when(F.sum(n) > 0, F.sum(total).cast("double") / F.sum(n))
 
 
+def _exact(total: str) -> Column:
+    return joined(F.sum(total), F.sum(f"{total}_rest"))
+
+
 def _per_request(features, requests, panel_keys, selection_keys=(), prepared=None):
     """Selected cells grouped per request, by the panel's own keys and any selection keys it reports."""
     prepared = prepared or prepare(features, requests)
@@ -163,10 +171,10 @@ def kpis_per_request(features: DataFrame, requests: DataFrame, prepared: Prepare
     """Headline figures and distinct country count per request; an empty selection gives zeros."""
     figures = _per_request(features, requests, [], prepared=prepared).agg(
         F.sum("n").alias("total_orders"),
-        half_up(F.sum("sales_sum"), 2).alias("total_sales"),
+        half_up(_exact("sales_sum"), 2).alias("total_sales"),
         half_up(_mean("late_sum", "late_n"), 4).alias("late_delivery_rate"),
         half_up(_mean("delay_sum", "delay_n"), 2).alias("avg_shipping_delay"),
-        half_up(_mean("margin_sum", "margin_n"), 4).alias("avg_profit_margin"),
+        half_up(_exact("margin_sum") / F.nullif(F.sum("margin_n"), F.lit(0)), 4).alias("avg_profit_margin"),
         F.count_distinct("order_country").alias("country_count"),
     )
     zero = F.lit(0.0)
@@ -193,7 +201,7 @@ def _top_per_request(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
 def top_categories_per_request(features: DataFrame, requests: DataFrame, k: int = 10, prepared: PreparedRequests | None = None) -> DataFrame:
     """Each request's k categories with the highest rounded sales; ties by name."""
     sales = _per_request(features, requests, [], ["category_name"], prepared=prepared).agg(
-        half_up(F.sum("sales_sum"), 2).alias("sales")
+        half_up(_exact("sales_sum"), 2).alias("sales")
     )
     return _top_per_request(sales, k, [F.desc("sales"), F.asc_nulls_first("category_name")]).select(
         "request_id", "category_name", "sales"
@@ -209,7 +217,7 @@ def country_performance_per_request(features: DataFrame, requests: DataFrame, k:
     """Each request's k countries with the most selected lines, with sales and late rate."""
     perf = _per_request(features, requests, [], ["order_country"], prepared=prepared).agg(
         F.sum("n").cast("bigint").alias("orders"),
-        half_up(F.sum("sales_sum"), 2).alias("sales"),
+        half_up(_exact("sales_sum"), 2).alias("sales"),
         half_up(_mean("late_sum", "late_n"), 4).alias("late_delivery_rate"),
     )
     return _top_per_request(perf, k, [F.desc("orders"), F.asc_nulls_first("order_country")])
@@ -218,7 +226,7 @@ def country_performance_per_request(features: DataFrame, requests: DataFrame, k:
 def monthly_trend_per_request(features: DataFrame, requests: DataFrame, prepared: PreparedRequests | None = None) -> DataFrame:
     """Selected lines and sales per order month for each request."""
     return _per_request(features, requests, ["order_month"], ["order_year"], prepared=prepared).agg(
-        F.sum("n").cast("bigint").alias("orders"), half_up(F.sum("sales_sum"), 2).alias("sales")
+        F.sum("n").cast("bigint").alias("orders"), half_up(_exact("sales_sum"), 2).alias("sales")
     ).select("request_id", "order_year", "order_month", "orders", "sales")
 
 
@@ -330,6 +338,24 @@ SELECT request_id, order_date, category_name, order_country, shipping_mode, deli
 """
 
 
+def once_per_selection(panel: Callable[[DataFrame, DataFrame], DataFrame], features: DataFrame, requests: DataFrame) -> DataFrame:
+    """A per-request table whose every distinct selection is worked out once, however many requests repeat it.
+
+    The order and repeats of the values in a list don't matter.  The smallest
+    ``request_id`` of a selection stands for it, and its rows are then given to
+    the others.
+    """
+    lists = {c: F.array_sort(F.array_distinct(c)) for c in _LISTS.values()}
+    asked = requests.select("request_id", *(kept.alias(c) for c, kept in lists.items()))
+    distinct = asked.groupBy(*lists).agg(F.min("request_id").alias("request_id"))
+    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"d.{c}")) for c in lists]
+    answered_by = asked.alias("a").join(distinct.alias("d"), same).select(
+        F.col("a.request_id").alias("_asked"), F.col("d.request_id").alias("request_id")
+    )
+    answers = panel(features, distinct.select("request_id", *lists))
+    return answered_by.join(answers, "request_id").select(F.col("_asked").alias("request_id"), *answers.columns[1:])
+
+
 def panel_order(panel: str) -> list[Column]:
     """Sort order of a panel's rows within a request, as shown on the page."""
     orders = {

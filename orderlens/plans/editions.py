@@ -14,11 +14,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DecimalType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from orderlens.functions.rounding import duckdb_half_up, half_up
 from orderlens.operators.cleaning import CLEAN_ORDERS_SQL, COMPLETE_SQL, DISTINCT_LINES_SQL, normalised_sql
 from orderlens.operators.features import FEATURES_FROM_CLEAN_SQL, order_features
+from orderlens.operators.measures import exact_parts, joined
 from orderlens.operators.reports import report_order
 from orderlens.plans import incremental
 from orderlens.schema import CANONICAL_COLUMNS, CLEAN_SCHEMA
@@ -50,7 +51,8 @@ def _fields(names: list[str], kind: DataType) -> list[StructField]:
 _GROUP = [StructField("report_name", StringType()), *_fields(KEYS[:4], StringType()), *_fields(KEYS[4:], IntegerType())]
 SUMS_SCHEMA = StructType([
     StructField("first_month", IntegerType()), *_GROUP, StructField("total_orders", LongType()),
-    *_fields([f"{c}_sum" for c in SUMMED], DoubleType()), *_fields([f"{c}_known" for c in SUMMED], LongType()),
+    *_fields([f"{c}_sum" for c in SUMMED], DecimalType(38, 14)), *_fields([f"{c}_sum_rest" for c in SUMMED], DoubleType()),
+    *_fields([f"{c}_known" for c in SUMMED], LongType()),
 ])
 EDITIONS_SCHEMA = StructType([
     *_fields(["edition_year", "edition_month"], IntegerType()), *_GROUP, StructField("total_orders", LongType()),
@@ -67,7 +69,7 @@ def report_sums(features: DataFrame) -> DataFrame:
     """The reports' counts and sums over feature rows that carry ``first_month``, in one pass: a row per group and month."""
     sets = [[F.col("first_month"), *map(F.col, keys)] for keys in GROUPED_BY.values()]
     name = F.coalesce(*(F.when(F.grouping(keys[0]) == 0, report) for report, keys in GROUPED_BY.items()))
-    sums = [f(c).alias(f"{c}_{kind}") for c in SUMMED for f, kind in ((F.sum, "sum"), (F.count, "known"))]
+    sums = [figure for c in SUMMED for figure in (*exact_parts(c, f"{c}_sum"), F.count(c).alias(f"{c}_known"))]
     found = features.groupingSets(sets, "first_month", *KEYS).agg(
         name.alias("report_name"), F.count("*").alias("total_orders"), *sums
     )
@@ -76,12 +78,13 @@ def report_sums(features: DataFrame) -> DataFrame:
 
 def reports_from_sums(sums: DataFrame, by: list[str]) -> DataFrame:
     """All four reports as one table, a set for each value of ``by``; columns that a report lacks are NULL."""
-    added = [F.sum(c).alias(c) for c in SUMS_SCHEMA.names if c.endswith(("_sum", "_known", "total_orders"))]
+    added = [F.sum(c).alias(c) for c in SUMS_SCHEMA.names if c.endswith(("_sum", "_rest", "_known", "total_orders"))]
     total = sums.groupBy(*by, "report_name", *KEYS).agg(*added)
 
     def figure(name: str, column: str, mean: bool, digits: int, reports: list[str]) -> Column:
-        value = F.col(f"{column}_sum") / F.col(f"{column}_known") if mean else F.col(f"{column}_sum")
-        shown = F.col("report_name").isin(reports) & (F.col(f"{column}_known") > 0)
+        known = F.col(f"{column}_known")
+        value = joined(F.col(f"{column}_sum"), F.col(f"{column}_sum_rest")) / (F.nullif(known, F.lit(0)) if mean else 1)
+        shown = F.col("report_name").isin(reports) & (known > 0)
         return F.when(shown, half_up(value, digits)).alias(name)
 
     return total.select(*by, "report_name", *KEYS, "total_orders", *(figure(*f) for f in FIGURES))
