@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.parsing import parse_order_time
-from orderlens.operators import cleaning, dashboard, model, quality, reports, requests, trends
+from orderlens.operators import cleaning, customers, dashboard, drift, model, promises, quality, reports, requests, trends
 from orderlens.operators.cleaning import clean_orders
-from orderlens.plans import compaction, editions, incremental, jobs, ledger, refresh, scoring
+from orderlens.plans import compaction, editions, harmonise, incremental, jobs, ledger, line_history, refresh, scoring
 from orderlens.schema import NUMERIC_COLUMNS, TEXT_COLUMNS
 from orderlens.sources import storage
 from orderlens.sources.export import read_order_export as read_export
@@ -187,7 +187,7 @@ def dashboard_requests(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _per_request(spark: SparkSession, source_dir: str, panel) -> DataFrame:
-    return panel(feature_rows(spark, source_dir), dashboard_requests(spark, source_dir))
+    return requests.once_per_selection(panel, feature_rows(spark, source_dir), dashboard_requests(spark, source_dir))
 
 
 def dashboard_kpis_per_request(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -448,6 +448,22 @@ def report_editions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return editions.read_editions(spark, root)
 
 
+def line_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version that the exports showed of every order line, and when it held."""
+    table = storage.work_location(spark, "line_history")
+    line_history.load_line_history(spark, export_rows(spark, source_dir), table)
+    return line_history.read_line_history(spark, table)
+
+
+def harmonise_names_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the clean layer in one spelling per name; returns the spelling map."""
+    root = storage.work_location(spark, "harmonised")
+    jobs.clean_orders_job(spark, f"{source_dir.rstrip('/')}/order_export.parquet", f"{root}/orders_clean")
+    clean = jobs.read_clean_layer(spark, f"{root}/orders_clean")
+    harmonise.harmonise_names(spark, clean, f"{root}/spellings", f"{root}/orders_harmonised")
+    return harmonise.read_spellings(spark, f"{root}/spellings")
+
+
 # --- trends -------------------------------------------------------------------
 
 
@@ -464,3 +480,18 @@ def late_rate_trailing_28_days(spark: SparkSession, source_dir: str) -> DataFram
 def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers who order again, per month of first order and months since."""
     return trends.customer_retention(export_rows(spark, source_dir))
+
+
+def customer_sales_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer by sales, with the share of all sales that it and all larger ones bring."""
+    return customers.sales_concentration(export_rows(spark, source_dir))
+
+
+def delivery_promise_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days within which 95% of the lines arrive, per destination country and shipping mode."""
+    return promises.delivery_promise_days(feature_rows(spark, source_dir))
+
+
+def model_input_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each model input has moved, per order month, from the rows before 2018."""
+    return drift.input_drift(feature_rows(spark, source_dir))
