@@ -77,6 +77,15 @@ def test_forest_clears_quality_floor(spark, features):
     assert set(r[0] for r in preds.select("prediction").distinct().collect()) <= {0, 1}
 
 
+def test_model_rows_are_narrow_and_dealt_in_bounded_tasks(spark, features, monkeypatch):
+    monkeypatch.setattr(model, "ROWS_PER_TASK", 1000)
+    spec = model.ModelSpec(numeric_inputs=["order_month"], categorical_inputs=["shipping_mode"])
+    rows = model.split_rows(features.coalesce(1), spec)
+    assert set(rows.columns) == {"split", "label", *spec.inputs, *model.PREDICTION_COLUMNS}
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == model.training_table(features, spec).count() and max(sizes) < 1500
+
+
 def test_importance_is_shared_out_among_the_inputs(spark, features):
     settings = [
         (1, "late_delivery_risk", ["real_shipping_days", "order_month"], ["shipping_mode", "order_year"], 5, 4, 1, 0.8),
