@@ -86,6 +86,13 @@ def test_model_rows_are_narrow_and_dealt_in_bounded_tasks(spark, features, monke
     assert sum(sizes) == model.training_table(features, spec).count() and max(sizes) < 1500
 
 
+def test_test_rows_are_scored_once(spark, features):
+    spec = model.ModelSpec(numeric_inputs=["order_month"], categorical_inputs=["shipping_mode"], num_trees=2, max_depth=2)
+    run = model.train_and_evaluate(features.limit(2000), spec)
+    assert run.test_scored.inputFiles() and "scored_test_rows" in run.test_scored.inputFiles()[0]
+    assert run.test_scored.count() == run.test_rows
+
+
 def test_importance_is_shared_out_among_the_inputs(spark, features):
     settings = [
         (1, "late_delivery_risk", ["real_shipping_days", "order_month"], ["shipping_mode", "order_year"], 5, 4, 1, 0.8),
