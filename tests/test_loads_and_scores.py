@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens.operators import model
 from orderlens.operators.cleaning import MissingFieldError, clean_orders
 from orderlens.operators.features import order_features
 from orderlens.operators.model import ModelSpec
@@ -139,3 +140,13 @@ def test_scores_are_null_only_where_an_input_is_missing(spark, scratch):
     )
     by_mode = {r[0]: r[1] for r in scored.where(F.col("prediction").isNotNull() & (F.col("payment_type") == "CARD")).select("shipping_mode", "prediction").collect()}
     assert by_mode["First Class"] == 1 and by_mode["Standard Class"] == 0 and "Airship" in by_mode
+
+
+def test_past_lines_are_dealt_over_tasks_for_training(spark, scratch, monkeypatch):
+    past = [{"order_date_dateorders": f"{1 + i % 12}/3/2017 1:00", "late_delivery_risk": str(i % 2), "order_item_total": str(10 + i)} for i in range(60)]
+    monkeypatch.setattr(model, "ROWS_PER_TASK", 10)
+    tasks, fit = [], scoring.fit_late_delivery
+    monkeypatch.setattr(scoring, "fit_late_delivery", lambda rows, spec: tasks.append(rows.rdd.getNumPartitions()) or fit(rows, spec))
+    spec = ModelSpec(scoring.KNOWN_BEFORE_DISPATCH.numeric_inputs, ["shipping_mode"], num_trees=2, max_depth=2)
+    scoring.train_late_risk(order_features(clean_orders(export_rows(spark, past))).coalesce(1), f"{scratch}/model", spec=spec)
+    assert tasks == [7]
