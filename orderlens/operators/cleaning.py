@@ -7,9 +7,9 @@ in surrounding spaces or in number spelling merge into one.
 
 Scale notes: conforming, trimming and typing are one narrow projection that
 Catalyst collapses into the scan (only the 18 needed export fields are read).
-Deduplication is the only shuffle; Spark plans it as a two-phase hash
-aggregate, so repeated lines are merged map-side before the exchange and even a
-line repeated millions of times costs one row per map task.
+Deduplication is the only shuffle.  Nearly all lines are distinct, so merging
+repeats before the exchange would hold a whole input split in memory, many times
+larger than its file, and save little; equal lines are brought together first.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from orderlens.functions.derived import high_risk_delivery, profit_category, shipping_delay
 from orderlens.functions.parsing import lenient_double, lenient_int, parse_order_time, trim_spaces
@@ -80,10 +81,30 @@ def normalise_lines(df: DataFrame, strict: bool = False, keep: Iterable[str] = (
     return parse_order_dates(cast_numeric_columns(trim_text_columns(conformed), strict), strict=strict)
 
 
+#: Lines of one order agree in these, so they stay side by side and pack well.
+ORDER_COLUMNS = ["order_date", "customer_city", "order_city"]
+
+
+def meet_by(df: DataFrame, *columns: str) -> DataFrame:
+    """Deal the rows so that those with equal values meet in one task, for grouping by these and more columns.
+
+    There are as many tasks as ``spark.sql.shuffle.partitions`` says, however well the rows pack.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
+def meet_by_line(df: DataFrame, columns: Iterable[str] = CANONICAL_COLUMNS) -> DataFrame:
+    """Deal the rows so that lines equal in ``columns`` meet in one task."""
+    columns = list(columns)
+    # Grouping takes 0.0 and -0.0 as equal, which dealing by doubles wouldn't.
+    exact = [c for c in ORDER_COLUMNS if c in columns] or [c for c in columns if df.schema[c].dataType != DoubleType()]
+    return meet_by(df, *exact) if exact else df
+
+
 def drop_duplicate_lines(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """One row per distinct line; NULL equals NULL and NaN equals NaN."""
     cols = list(columns) if columns is not None else list(df.columns)
-    return df.dropDuplicates(cols)
+    return meet_by_line(df, cols).dropDuplicates(cols)
 
 
 def drop_incomplete_lines(df: DataFrame, critical: Iterable[str] = CRITICAL_COLUMNS) -> DataFrame:

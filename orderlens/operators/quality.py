@@ -51,7 +51,8 @@ def dataset_profile(df: DataFrame, preview: int = 5) -> Profile:
     return Profile(summary=summary, preview=df.limit(preview))
 
 
-def _is_incomplete(critical: Iterable[str]) -> Column:
+def is_incomplete(critical: Iterable[str] = CRITICAL_COLUMNS) -> Column:
+    """Whether a line lacks any critical value."""
     cond = F.lit(False)
     for c in critical:
         missing = F.col(c).isNull()
@@ -62,20 +63,25 @@ def _is_incomplete(critical: Iterable[str]) -> Column:
 
 
 def line_counts(lines: DataFrame, columns: Iterable[str] = CANONICAL_COLUMNS) -> DataFrame:
-    """Distinct lines with how often each occurs (column ``copies``); one shuffle, combined map-side."""
-    return lines.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Distinct lines with how often each occurs (column ``copies``); one shuffle."""
+    columns = list(columns)
+    return c.meet_by_line(lines, columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def audit_measures(columns: Iterable[str] = CANONICAL_COLUMNS, critical: Iterable[str] = CRITICAL_COLUMNS) -> list[Column]:
-    """Aggregates over ``line_counts`` rows: rows read, distinct rows, incomplete rows and NULLs per column."""
+def distinct_measures(columns: Iterable[str] = CANONICAL_COLUMNS, critical: Iterable[str] = CRITICAL_COLUMNS) -> list[Column]:
+    """Aggregates over distinct lines: rows, incomplete rows and NULLs per column."""
     return [
-        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("rows_before"),
         F.count(F.lit(1)).cast("bigint").alias("rows_after"),
-        F.count_if(_is_incomplete(critical)).cast("bigint").alias("incomplete"),
+        F.count_if(is_incomplete(critical)).cast("bigint").alias("incomplete"),
         *[F.count_if(F.col(c).isNull()).cast("bigint").alias(f"null_{c}") for c in columns],
     ]
 
 
+def audit_measures(columns: Iterable[str] = CANONICAL_COLUMNS, critical: Iterable[str] = CRITICAL_COLUMNS) -> list[Column]:
+    """Aggregates over ``line_counts`` rows: rows read, and those of ``distinct_measures``."""
+    return [F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("rows_before"), *distinct_measures(columns, critical)]
+
+
 def duplicate_audit(lines: DataFrame, columns: Iterable[str] = CANONICAL_COLUMNS) -> DataFrame:
     """One row: rows before, distinct rows after, and the duplicates whole-row dedup removes."""
     counted = line_counts(lines, columns)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from orderlens.operators import dashboard, reports, requests
+from orderlens.operators import cleaning, dashboard, quality, reports, requests
 from orderlens.plans import catalog, jobs
+from tests.helpers import export_rows
 
 
 def plan_of(df) -> str:
@@ -66,3 +67,19 @@ def test_per_cell_top_k_limits_before_the_shuffle(spark, data_dir):
     feats = catalog.feature_rows(spark, f"{data_dir}/sf0.001")
     plan = plan_of(requests.top_line_candidates(feats))
     assert "WindowGroupLimit" in plan
+
+
+def test_lines_are_grouped_only_after_they_meet(spark):
+    lines = cleaning.normalise_lines(export_rows(spark, [{}, {}]))
+    for df in (cleaning.drop_duplicate_lines(lines), quality.line_counts(lines)):
+        plan = plan_of(df)
+        assert plan.count("Exchange") == 1
+        assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_signed_zeros_and_nan_are_the_same_line(spark):
+    # Made up for the test: numbers that differ in their bits only.
+    rows = [{"benefit_per_order": v, "order_date_dateorders": None} for v in ("0", "-0.0", "NaN", "NaN")]
+    lines = cleaning.normalise_lines(export_rows(spark, rows))
+    assert cleaning.drop_duplicate_lines(lines).count() == 2
+    assert cleaning.drop_duplicate_lines(lines.select("benefit_per_order")).count() == 2
