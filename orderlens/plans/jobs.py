@@ -5,9 +5,9 @@ its output through ``orderlens.sources.storage``: a complete new copy becomes
 current only when every file is in place, so a job stopped part-way leaves the
 previous copy (or none) and a rerun simply writes again.
 
-The clean job computes the distinct lines with their copy counts once and
-reads them twice, for the audit figures (duplicates, incomplete lines, NULLs
-per column) and for the write, so the audit costs no extra scan or shuffle.
+The clean job keeps no copy of the distinct lines for its audit figures
+(duplicates, incomplete lines, NULLs per column): it counts over the stored lines
+and over the incomplete ones, which are few.
 """
 
 from __future__ import annotations
@@ -15,16 +15,15 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import model
-from orderlens.operators.cleaning import add_clean_columns, normalise_lines
+from orderlens.operators.cleaning import add_clean_columns, drop_duplicate_lines, drop_incomplete_lines, normalise_lines
 from orderlens.operators.features import order_features, over_features
-from orderlens.operators.quality import audit_measures, line_counts
+from orderlens.operators.quality import distinct_measures, is_incomplete
 from orderlens.operators.order_table import order_table
 from orderlens.operators.reports import REPORT_SQL, REPORTS, report_order
-from orderlens.schema import CANONICAL_COLUMNS, CLEAN_SCHEMA, CRITICAL_COLUMNS, FEATURE_SCHEMA
+from orderlens.schema import CANONICAL_COLUMNS, CLEAN_SCHEMA, FEATURE_SCHEMA
 from orderlens.sources import storage
 from orderlens.sources.export import read_order_export
 
@@ -54,24 +53,24 @@ def clean_orders_job(
 ) -> CleanResult:
     """Raw export -> stored clean layer, returning the rows written and the audit figures.
 
-    The distinct lines with their copy counts are computed once (one shuffle,
-    combined map-side), persisted while two small consumers read them: the
-    audit aggregate and the write of the complete lines.
+    Only complete lines are deduplicated for the write.  The incomplete ones are
+    found by a second scan, whose shuffle holds nothing else.
     """
-    counted = line_counts(normalise_lines(read_order_export(spark, export_path), strict))
-    counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        figures = counted.agg(*audit_measures()).first().asDict()
-        complete = counted.dropna(how="any", subset=CRITICAL_COLUMNS).select(*CANONICAL_COLUMNS)
-        written = storage.write_dataset(add_clean_columns(complete), clean_location, rows_per_file=rows_per_file, tag=tag)
-    finally:
-        counted.unpersist()
+    raw = read_order_export(spark, export_path)
+    lines = normalise_lines(raw, strict)
+    written = storage.write_dataset(
+        add_clean_columns(drop_duplicate_lines(drop_incomplete_lines(lines))), clean_location, rows_per_file=rows_per_file, tag=tag
+    )
+    stored = spark.read.schema(CLEAN_SCHEMA).parquet(f"{clean_location.rstrip('/')}/{written.version}").select(*CANONICAL_COLUMNS)
+    incomplete = drop_duplicate_lines(lines.where(is_incomplete()))
+    figures = stored.unionByName(incomplete).agg(*distinct_measures()).first().asDict()
+    rows_read = raw.count()
     result = CleanResult(
         location=clean_location,
         version=written.version,
         rows_written=written.rows_written,
-        rows_read=int(figures["rows_before"]),
-        duplicates_removed=int(figures["rows_before"] - figures["rows_after"]),
+        rows_read=rows_read,
+        duplicates_removed=rows_read - int(figures["rows_after"]),
         incomplete_dropped=int(figures["incomplete"]),
         null_counts={c: int(figures[f"null_{c}"]) for c in CANONICAL_COLUMNS},
     )
