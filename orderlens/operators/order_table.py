@@ -10,6 +10,7 @@ from orderlens.operators.cleaning import (
     COMPLETE_SQL,
     NORMALISED_LINES_WITH_ORDER_SQL,
     drop_incomplete_lines,
+    meet_by,
     normalise_lines,
 )
 from orderlens.operators.measures import row_count, rounded_sum
@@ -22,8 +23,11 @@ def order_table(raw: DataFrame) -> DataFrame:
     counts.  Equal lines of one order are the same line under a new id.
     """
     latest = Window.partitionBy("order_item_id").orderBy(F.desc("exported_at"))
-    current = raw.withColumn("_place", F.row_number().over(latest)).where("_place = 1")
-    lines = drop_incomplete_lines(normalise_lines(current, keep=["order_id"])).dropDuplicates()
+    # Without this, each task would sort its whole input before the exchange too, to drop the few re-sent lines.
+    current = meet_by(raw, "order_item_id").withColumn("_place", F.row_number().over(latest)).where("_place = 1")
+    lines = drop_incomplete_lines(normalise_lines(current, keep=["order_id"]))
+    # An order's lines meet once, to drop repeats and to be added up.
+    lines = meet_by(lines, "order_id").dropDuplicates()
     late = F.count_if(F.col("late_delivery_risk") == 1)
     return lines.groupBy("order_id").agg(
         F.min("order_date").alias("order_date"),

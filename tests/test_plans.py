@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from orderlens.operators import cleaning, dashboard, quality, reports, requests
+from orderlens.operators.order_table import order_table
 from orderlens.plans import catalog, jobs
 from tests.helpers import export_rows
 
@@ -83,3 +84,9 @@ def test_signed_zeros_and_nan_are_the_same_line(spark):
     lines = cleaning.normalise_lines(export_rows(spark, rows))
     assert cleaning.drop_duplicate_lines(lines).count() == 2
     assert cleaning.drop_duplicate_lines(lines.select("benefit_per_order")).count() == 2
+
+
+def test_order_table_shuffles_once_by_line_and_once_by_order(spark):
+    plan = plan_of(order_table(export_rows(spark, [{}])))
+    assert plan.count("Exchange") == 2
+    assert "Sort [" not in plan[plan.rindex("Exchange"):]
