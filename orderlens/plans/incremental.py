@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
-from orderlens.operators.cleaning import add_clean_columns, drop_incomplete_lines, normalise_lines
+from orderlens.operators.cleaning import add_clean_columns, drop_incomplete_lines, meet_by_line, normalise_lines
 from orderlens.schema import CANONICAL_COLUMNS, CLEAN_SCHEMA
 from orderlens.sources import storage
 
@@ -86,6 +86,8 @@ def without_stored(new_lines: DataFrame, stored: DataFrame) -> DataFrame:
     month_key = F.col("order_year") * 100 + F.col("order_month")
     months = [r["m"] for r in new_lines.select(month_key.alias("m")).distinct().collect()]
     existing = stored.filter(month_key.isin(months)).select(*[F.col(c).alias(f"_old_{c}") for c in CANONICAL_COLUMNS])
+    if existing.isEmpty():  # a first load needn't shuffle its lines to compare them with nothing
+        return new_lines
     present = [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in CANONICAL_COLUMNS]
     return new_lines.join(existing, present, "left_anti")
 
@@ -96,7 +98,7 @@ def fresh_lines(spark: SparkSession, raw: DataFrame, table: str, stage: str) ->
     Keeps working rows in the new folder ``stage`` for as long as the result is read.
     """
     lines = drop_incomplete_lines(normalise_lines(raw, keep=["exported_at"]))
-    new_lines = lines.groupBy(*CANONICAL_COLUMNS).agg(F.to_date(F.min("exported_at")).alias(FIRST_DAY))
+    new_lines = meet_by_line(lines).groupBy(*CANONICAL_COLUMNS).agg(F.to_date(F.min("exported_at")).alias(FIRST_DAY))
     new_lines = new_lines.withColumns({"order_year": F.year("order_date"), "order_month": F.month("order_date")})
     # The distinct lines feed both the month list and the anti-join; stored on shared storage, they outlive an executor.
     new_lines.write.parquet(stage)
