@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 
-from orderlens.operators.cleaning import COMPLETE_SQL, add_clean_columns, normalise_lines, normalised_sql
+from orderlens.operators.cleaning import COMPLETE_SQL, add_clean_columns, meet_by_line, normalise_lines, normalised_sql
 from orderlens.plans.incremental import MONTH_COLUMNS, without_stored
 from orderlens.schema import CANONICAL_COLUMNS, CLEAN_SCHEMA, CRITICAL_COLUMNS
 from orderlens.sources import storage
@@ -74,13 +74,13 @@ def merge_loads(spark: SparkSession, raw: DataFrame, table: str, most: int | Non
     )
     chosen = F.broadcast(spark.createDataFrame(loads, "export_day date, load_no int"))
     lines = normalise_lines(with_load(raw.where(days)).join(chosen, LOAD, "left_semi"), keep=LOAD)
-    counted = lines.groupBy(*LOAD, *CANONICAL_COLUMNS).agg(F.count("*").alias("copies"))
+    counted = meet_by_line(lines).groupBy(*LOAD, *CANONICAL_COLUMNS).agg(F.count("*").alias("copies"))
     stage = storage.work_location(spark, "ledger_loads")
     counted.write.parquet(stage)
     counted = spark.read.schema(counted.schema).parquet(stage)
 
     complete = counted.dropna(how="any", subset=CRITICAL_COLUMNS)
-    new = complete.groupBy(*CANONICAL_COLUMNS).agg(F.min(F.struct(*LOAD)).alias("first_load"))
+    new = meet_by_line(complete).groupBy(*CANONICAL_COLUMNS).agg(F.min(F.struct(*LOAD)).alias("first_load"))
     new = new.withColumns({"order_year": F.year("order_date"), "order_month": F.month("order_date")})
     fresh = f"{stage}_fresh"
     without_stored(new, _layer(spark, table)).write.parquet(fresh)
