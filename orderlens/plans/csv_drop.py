@@ -19,7 +19,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators.cleaning import add_clean_columns, cast_numeric_columns, parse_order_dates, trim_text_columns
+from orderlens.operators.cleaning import (
+    add_clean_columns,
+    cast_numeric_columns,
+    drop_duplicate_lines,
+    meet_by_line,
+    parse_order_dates,
+    trim_text_columns,
+)
 from orderlens.schema import CANONICAL_COLUMNS, CRITICAL_COLUMNS, EXPORT_TO_CANONICAL
 from orderlens.sources import storage
 from orderlens.sources.export import by_field_name, csv_layouts, read_csv_layout
@@ -70,7 +77,7 @@ def load_csv_drop(
                 group.append(by_field_name(raw, headers, keep=MONTH) if ready else raw.select(*MONTH))
     empty = spark.createDataFrame([], ", ".join([*(f"{c} int" for c in MONTH), *(f"{c} string" for c in CANONICAL_COLUMNS)]))
     typed = parse_order_dates(cast_numeric_columns(trim_text_columns(reduce(DataFrame.unionByName, lines, empty))))
-    counted = typed.groupBy(*MONTH, *CANONICAL_COLUMNS).agg(F.count("*").alias("copies"))
+    counted = meet_by_line(typed).groupBy(*MONTH, *CANONICAL_COLUMNS).agg(F.count("*").alias("copies"))
     stage = storage.work_location(spark, "csv_drop")
     counted.write.parquet(stage)
     counted = spark.read.schema(counted.schema).parquet(stage)
@@ -88,7 +95,7 @@ def load_csv_drop(
         *MONTH, F.lit("quarantined").alias("status"), "missing_field", "rows_read",
         F.lit(0).cast("long").alias("clean_lines"), F.lit(0.0).alias("total_sales"),
     )
-    clean = add_clean_columns(complete.select(*CANONICAL_COLUMNS).distinct())
+    clean = add_clean_columns(drop_duplicate_lines(complete.select(*CANONICAL_COLUMNS)))
     ledger = loaded.unionByName(quarantined).coalesce(1).sortWithinPartitions(*MONTH)
     storage.write_together({"orders_clean": clean, "ledger": ledger}, location)
     return storage.read_together(spark, location, "ledger")
