@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from orderlens.operators.cleaning import normalise_lines, normalised_sql
+from orderlens.operators.cleaning import meet_by, normalise_lines, normalised_sql
 from orderlens.schema import CANONICAL_COLUMNS, CLEAN_SCHEMA
 from orderlens.sources import storage
 
@@ -59,9 +59,11 @@ def load_line_history(spark: SparkSession, raw: DataFrame, table: str) -> int:
     at a time may write.
     """
     seen = normalise_lines(raw.dropna(subset=["order_item_id", "exported_at"]), keep=["order_item_id", "exported_at", "order_id"])
-    known = storage.read_append_log(spark, f"{table}/sightings", SIGHTINGS_SCHEMA).select("order_item_id", "exported_at")
     seen = seen.withColumns({"order_id": F.col("order_id").cast("long"), "exported_at": F.col("exported_at").cast("timestamp_ntz")})
-    new = seen.dropDuplicates(["order_item_id", "exported_at"]).join(known, ["order_item_id", "exported_at"], "left_anti")
+    new = meet_by(seen, "order_item_id").dropDuplicates(["order_item_id", "exported_at"])
+    if storage.committed_batches(spark, f"{table}/sightings"):
+        known = storage.read_append_log(spark, f"{table}/sightings", SIGHTINGS_SCHEMA).select("order_item_id", "exported_at")
+        new = new.join(known, ["order_item_id", "exported_at"], "left_anti")
     stage = storage.work_location(spark, "sightings")
     new.select(*SIGHTINGS_SCHEMA.names).write.parquet(stage)
     new = spark.read.schema(SIGHTINGS_SCHEMA).parquet(stage)
