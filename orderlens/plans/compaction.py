@@ -39,6 +39,10 @@ def compact_clean_layer(spark: SparkSession, table: str, rows_per_file: int = st
     return storage.compact_append_log(spark, table, incremental.MERGED_SCHEMA, rows_per_file, tag)
 
 
+def _added(one: tuple[int, int], other: tuple[int, int]) -> tuple[int, int]:
+    return one[0] + other[0], one[1] + other[1]
+
+
 def merge_and_compact_by_month(
     spark: SparkSession, raw: DataFrame, table: str, rows_per_file: int = storage.DEFAULT_ROWS_PER_FILE
 ) -> list[LayerSize]:
@@ -51,16 +55,24 @@ def merge_and_compact_by_month(
     stage = storage.work_location(spark, "months_to_merge")
     first_month = F.year(incremental.FIRST_DAY) * 100 + F.month(incremental.FIRST_DAY)
     fresh = incremental.fresh_lines(spark, pending, table, f"{stage}/lines").withColumn("first_month", first_month)
-    fresh.repartition("first_month").write.partitionBy("first_month").parquet(f"{stage}/months")
+    # A month with many lines is written by several tasks, and so read by several.
+    fresh.hint("rebalance", "first_month").write.partitionBy("first_month").parquet(f"{stage}/months")
     waiting = spark.read.schema(fresh.schema).parquet(f"{stage}/months")
 
-    sizes, replaced, found = [], [], set(storage.committed_batches(spark, table) + storage.compactions(spark, table))
+    sizes, replaced, counted, full_size = [], [], set(), (0, 0)
+    found = set(storage.committed_batches(spark, table) + storage.compactions(spark, table))
     for year, month, last_day in sorted(tuple(m) for m in months):
         lines = waiting.where(F.col("first_month") == year * 100 + month).drop("first_month")
         incremental.commit_lines(lines, table, incremental.day_tag(str(last_day)))
         storage.remove_own_folders(spark, [f for f in replaced if not any(version in f for version in found)])
         replaced = compact_clean_layer(spark, table, rows_per_file)
-        sizes.append(LayerSize(year, month, *storage.log_size(spark, table, incremental.MERGED_SCHEMA)))
+        # Full files never change, so each is counted once, in the month that wrote it.
+        parts = storage.log_parts(spark, table)
+        full = storage.LogParts(full=[f for f in parts.full if f not in counted])
+        rest = storage.LogParts(rest=parts.rest, batches=parts.batches)
+        full_size = _added(full_size, storage.log_size(spark, table, incremental.MERGED_SCHEMA, full))
+        counted.update(full.full)
+        sizes.append(LayerSize(year, month, *_added(full_size, storage.log_size(spark, table, incremental.MERGED_SCHEMA, rest))))
     storage.remove_own_folders(spark, [stage])
     return sizes
 

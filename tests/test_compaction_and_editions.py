@@ -40,6 +40,18 @@ def test_compaction_keeps_every_line_once_in_as_few_files_as_the_cap_allows(spar
     assert len([name for name in os.listdir(table) if name.startswith("batch=")]) == 2
 
 
+def test_full_files_are_counted_once(spark, scratch, raw, monkeypatch):
+    read, log_size = [], storage.log_size
+
+    def noted(spark, location, schema, parts=None):
+        read.extend((parts or storage.log_parts(spark, location)).full)
+        return log_size(spark, location, schema, parts)
+
+    monkeypatch.setattr(storage, "log_size", noted)
+    compaction.merge_and_compact_by_month(spark, raw, f"{scratch}/layer", rows_per_file=4)
+    assert len(read) == len(set(read)) == 3
+
+
 def test_layer_sizes_match_reference_sql(spark, data_dir):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW order_export AS SELECT * FROM read_parquet('{data_dir}/odd/order_export.parquet')")
