@@ -3,20 +3,21 @@
 The stored table is an append log (``orderlens.sources.storage``): every merge
 commits one batch folder, tagged with the last export day it covers, and the
 table is the union of all committed batches.  A merge normalises and filters the new
-rows exactly as the clean job does, removes lines already in the table with a
-null-safe anti-join on the 18 canonical columns, and commits the rest.  So:
+rows exactly as the clean job does, removes lines already in the table by a
+128-bit key of their 18 canonical columns, and commits the rest.  So:
 
 * after the last day the table equals a full rebuild, because a line is added
   the first time it appears and never again;
-* merging a day that is already merged adds nothing (the anti-join removes
-  every line), so a rerun after a stop is harmless;
+* merging a day that is already merged adds nothing (every line is known), so
+  a rerun after a stop is harmless;
 * a restart resumes at the last merged day, so rows exported later on that day
   are merged too.
 
 Each commit is partitioned by order year and month.  A re-sent line keeps its
-order date, so a batch can only repeat lines of the months it touches; the
-anti-join reads just those partitions of the stored table (the month list is
-bounded by the calendar), so a daily merge does not rescan years of history.
+order date, so a batch can only repeat lines of the months it touches; a merge
+reads just those partitions of the stored table (the month list is bounded by the
+calendar), so a daily merge does not rescan years of history.  New lines and the
+keys of stored ones are shuffled once, by order month, and written where they are.
 
 All pending days are merged in one commit.  Each line keeps the export day that
 first brought it, so the additions of every day are known as if the days had
@@ -28,12 +29,12 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
-from orderlens.operators.cleaning import add_clean_columns, drop_incomplete_lines, meet_by_line, normalise_lines
-from orderlens.schema import CANONICAL_COLUMNS, CLEAN_SCHEMA
+from orderlens.operators.cleaning import ORDER_COLUMNS, add_clean_columns, drop_incomplete_lines, normalise_lines
+from orderlens.schema import CANONICAL_COLUMNS, CLEAN_SCHEMA, CRITICAL_COLUMNS
 from orderlens.sources import storage
 
 log = logging.getLogger("orderlens.incremental")
@@ -81,42 +82,55 @@ def merged_through(spark: SparkSession, table: str) -> str | None:
     return max(days) if days else None
 
 
-def without_stored(new_lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """The new lines that the stored table lacks; reads only its partitions of their order months."""
-    month_key = F.col("order_year") * 100 + F.col("order_month")
-    months = [r["m"] for r in new_lines.select(month_key.alias("m")).distinct().collect()]
-    existing = stored.filter(month_key.isin(months)).select(*[F.col(c).alias(f"_old_{c}") for c in CANONICAL_COLUMNS])
-    if existing.isEmpty():  # a first load needn't shuffle its lines to compare them with nothing
-        return new_lines
-    present = [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in CANONICAL_COLUMNS]
-    return new_lines.join(existing, present, "left_anti")
+#: The lines of a month are dealt over at most this many tasks, and so written as few files.
+PARTS_PER_MONTH = 8
 
 
-def fresh_lines(spark: SparkSession, raw: DataFrame, table: str, stage: str) -> DataFrame:
-    """The clean lines of raw export rows that the table lacks, each with the day that first brought it.
+def _line_key() -> list[Column]:
+    """128 bits that tell lines apart, as two hashes with different seeds.  Hashes skip NULLs, so their places count too."""
+    line = F.struct(*CANONICAL_COLUMNS, *(F.isnull(c).alias(f"no_{c}") for c in CANONICAL_COLUMNS if c not in CRITICAL_COLUMNS))
+    return [F.xxhash64(line), F.xxhash64(F.lit(1), line)]
 
-    Keeps working rows in the new folder ``stage`` for as long as the result is read.
-    """
-    lines = drop_incomplete_lines(normalise_lines(raw, keep=["exported_at"]))
-    new_lines = meet_by_line(lines).groupBy(*CANONICAL_COLUMNS).agg(F.to_date(F.min("exported_at")).alias(FIRST_DAY))
-    new_lines = new_lines.withColumns({"order_year": F.year("order_date"), "order_month": F.month("order_date")})
-    # The distinct lines feed both the month list and the anti-join; stored on shared storage, they outlive an executor.
-    new_lines.write.parquet(stage)
-    new_lines = spark.read.schema(new_lines.schema).parquet(stage)
-    return add_clean_columns(without_stored(new_lines, _stored(spark, table))).select(*MERGED_SCHEMA.fieldNames())
 
+def unseen_lines(lines: DataFrame, stored: DataFrame, since: list[str]) -> DataFrame:
+    """The distinct complete lines that the stored table lacks, each with its least values of ``since``.
 
-def commit_lines(lines: DataFrame, table: str, tag: str) -> storage.WriteResult:
-    """Add lines that the table lacks as one commit."""
-    return storage.append_batch(lines, table, tag=tag, partition_by=MONTH_COLUMNS)
+    Reads only the stored partitions of the order months that occur, and of their lines
+    moves only the keys.  The result lies together by order month.
+    """
+    month = F.col("order_year") * 100 + F.col("order_month")
+    part = F.pmod(F.xxhash64(*ORDER_COLUMNS), F.lit(PARTS_PER_MONTH)).alias("_part")
+    lines = lines.withColumns({"order_year": F.year("order_date"), "order_month": F.month("order_date")})
+    found = drop_incomplete_lines(lines).select(*CANONICAL_COLUMNS, *since, *MONTH_COLUMNS, part)
+    here, there = _line_key()
+    known = stored.select(*MONTH_COLUMNS, part, here.alias("_here"), there.alias("_there"))
+    if stored.isEmpty():  # a first load has nothing to be compared with
+        known = known.limit(0)
+    else:
+        known = known.where(month.isin([r["m"] for r in lines.select(month.alias("m")).distinct().dropna().collect()]))
+    together = found.unionByName(known, allowMissingColumns=True).repartition(*MONTH_COLUMNS, "_part")
+    keyed = together.withColumns({
+        "_known": F.col("_here").isNotNull(), "_here": F.coalesce("_here", here), "_there": F.coalesce("_there", there)
+    })
+    same_line = Window.partitionBy(*MONTH_COLUMNS, "_part", "_here", "_there")
+    place = F.row_number().over(same_line.orderBy(F.desc("_known"), *(F.asc_nulls_last(c) for c in since)))
+    return keyed.withColumn("_place", place).where("_place = 1 AND NOT _known").select(*CANONICAL_COLUMNS, *since, *MONTH_COLUMNS)
+
+
+def fresh_lines(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
+    """The clean lines of raw export rows that the table lacks, each with the day that first brought it."""
+    new_lines = unseen_lines(normalise_lines(raw, keep=["exported_at"]), _stored(spark, table), ["exported_at"])
+    return add_clean_columns(new_lines.withColumn(FIRST_DAY, F.to_date("exported_at"))).select(*MERGED_SCHEMA.fieldNames())
+
+
+def commit_lines(lines: DataFrame, table: str, tag: str, gathered: bool = False) -> storage.WriteResult:
+    """Add lines that the table lacks as one commit; ``gathered`` lines already lie together by order month."""
+    return storage.append_batch(lines, table, tag=tag, partition_by=MONTH_COLUMNS, gathered=gathered)
 
 
 def merge_rows(spark: SparkSession, raw: DataFrame, table: str, tag: str) -> storage.WriteResult:
     """Merge raw export rows into the table as one commit."""
-    stage = storage.work_location(spark, "lines_to_merge")
-    written = commit_lines(fresh_lines(spark, raw, table, stage), table, tag)
-    storage.remove_own_folders(spark, [stage])
-    return written
+    return commit_lines(fresh_lines(spark, raw, table), table, tag, gathered=True)
 
 
 def exported_from(day: str):

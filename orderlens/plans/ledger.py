@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 
 from orderlens.operators.cleaning import COMPLETE_SQL, add_clean_columns, meet_by_line, normalise_lines, normalised_sql
-from orderlens.plans.incremental import MONTH_COLUMNS, without_stored
+from orderlens.plans.incremental import MONTH_COLUMNS, unseen_lines
 from orderlens.schema import CANONICAL_COLUMNS, CLEAN_SCHEMA, CRITICAL_COLUMNS
 from orderlens.sources import storage
 
@@ -80,16 +80,15 @@ def merge_loads(spark: SparkSession, raw: DataFrame, table: str, most: int | Non
     counted = spark.read.schema(counted.schema).parquet(stage)
 
     complete = counted.dropna(how="any", subset=CRITICAL_COLUMNS)
-    new = meet_by_line(complete).groupBy(*CANONICAL_COLUMNS).agg(F.min(F.struct(*LOAD)).alias("first_load"))
-    new = new.withColumns({"order_year": F.year("order_date"), "order_month": F.month("order_date")})
     fresh = f"{stage}_fresh"
-    without_stored(new, _layer(spark, table)).write.parquet(fresh)
+    new = unseen_lines(counted, _layer(spark, table), LOAD)
+    new.write.parquet(fresh)
     new = spark.read.schema(new.schema).parquet(fresh)
 
     version = storage.version_name()
     layer = add_clean_columns(new).select(*LAYER_SCHEMA.fieldNames())
     storage.append_batch(layer, f"{table}/orders_clean", partition_by=MONTH_COLUMNS, version=version)
-    added = new.select("first_load.*").groupBy(*LOAD).agg(F.count("*").alias("lines_added"))
+    added = new.groupBy(*LOAD).agg(F.count("*").alias("lines_added"))
     read = counted.groupBy(*LOAD).agg(F.sum("copies").alias("rows_read"))
     usable = complete.groupBy(*LOAD).agg(F.count("*").alias("complete_lines"))
     ledger = read.join(usable, LOAD, "left").join(added, LOAD, "left").fillna(0, ["complete_lines", "lines_added"])

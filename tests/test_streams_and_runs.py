@@ -80,6 +80,26 @@ def test_day_by_day_merge_equals_full_rebuild_and_is_idempotent(spark, scratch):
     assert multiset(incremental.read_merged_table(spark, table)) == multiset(full)
 
 
+def test_merge_shuffles_once_and_moves_no_stored_line_whole(spark, scratch):
+    raw = _history(spark)
+    incremental.merge_rows(spark, raw, f"{scratch}/table", "first")
+    again = incremental.fresh_lines(spark, raw, f"{scratch}/table")
+    plan = again._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == plan.count("Exchange") == 1
+    assert "Join" not in plan
+    assert again.isEmpty()
+
+
+def test_merge_tells_lines_apart_by_the_place_of_a_missing_value(spark, scratch):
+    when = {"exported_at": datetime.datetime(2018, 8, 1)}
+    one = {"customer_city": "Alder", "order_city": None, "order_item_total": "0", **when}
+    other = {"customer_city": None, "order_city": "Alder", "order_item_total": "0", **when}
+    table = f"{scratch}/table"
+    assert incremental.merge_rows(spark, export_rows(spark, [one]), table, "a").rows_written == 1
+    assert incremental.merge_rows(spark, export_rows(spark, [one, other]), table, "b").rows_written == 1
+    assert incremental.merge_rows(spark, export_rows(spark, [dict(one, order_item_total="-0")]), table, "c").rows_written == 0
+
+
 def test_replay_reports_the_additions_of_each_day(spark, scratch):
     raw = _history(spark)
     at_once = incremental.merge_export_by_day(spark, raw, f"{scratch}/at_once")
