@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from orderlens.operators.cleaning import ORDER_COLUMNS, add_clean_columns, drop_incomplete_lines, normalise_lines
-from orderlens.schema import CANONICAL_COLUMNS, CLEAN_SCHEMA, CRITICAL_COLUMNS
+from orderlens.schema import CANONICAL_COLUMNS, CLEAN_SCHEMA, CRITICAL_COLUMNS, DOUBLE_COLUMNS
 from orderlens.sources import storage
 
 log = logging.getLogger("orderlens.incremental")
@@ -114,7 +114,10 @@ def unseen_lines(lines: DataFrame, stored: DataFrame, since: list[str]) -> DataF
     })
     same_line = Window.partitionBy(*MONTH_COLUMNS, "_part", "_here", "_there")
     place = F.row_number().over(same_line.orderBy(F.desc("_known"), *(F.asc_nulls_last(c) for c in since)))
-    return keyed.withColumn("_place", place).where("_place = 1 AND NOT _known").select(*CANONICAL_COLUMNS, *since, *MONTH_COLUMNS)
+    unseen = keyed.withColumn("_place", place).where("_place = 1 AND NOT _known")
+    # 0.0 and -0.0 make equal lines, which are kept as 0.0.
+    zeros = {c: F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) for c in DOUBLE_COLUMNS}
+    return unseen.withColumns(zeros).select(*CANONICAL_COLUMNS, *since, *MONTH_COLUMNS)
 
 
 def fresh_lines(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:

@@ -100,6 +100,13 @@ def test_merge_tells_lines_apart_by_the_place_of_a_missing_value(spark, scratch)
     assert incremental.merge_rows(spark, export_rows(spark, [dict(one, order_item_total="-0")]), table, "c").rows_written == 0
 
 
+def test_merge_stores_a_negative_zero_as_zero(spark, scratch):
+    raw = export_rows(spark, [{"benefit_per_order": "-0"}])
+    incremental.merge_rows(spark, raw, f"{scratch}/table", "a")
+    stored = incremental.read_merged_table(spark, f"{scratch}/table").select(F.col("benefit_per_order").cast("string"))
+    assert [r[0] for r in stored.collect()] == ["0.0"]
+
+
 def test_replay_reports_the_additions_of_each_day(spark, scratch):
     raw = _history(spark)
     at_once = incremental.merge_export_by_day(spark, raw, f"{scratch}/at_once")
